@@ -66,7 +66,7 @@ def matched_source_duplicates(target: DataFrame, source: DataFrame, key: str) ->
 def latest_per_key(source: DataFrame, key: str, order_by: list[str]) -> DataFrame:
     """One batch row per key: the greatest by ``order_by`` (nulls lowest), then by value."""
     order: list[Column] = []
-    for c in order_by:
+    for c in (c for c in order_by if c in source.columns):
         order += [F.col(c).isNotNull().alias(f"_has_{c}"), F.col(c).alias(f"_by_{c}")]
     payload = [c for c in source.columns if c != key]
     best = F.max(F.struct(*order, *[F.col(c) for c in payload])).alias("_best")
