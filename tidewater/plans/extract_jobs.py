@@ -139,3 +139,71 @@ def stratified_transaction_sample(
     return df.withColumn("status_norm", normalized_status()).where(
         keep_with_probability(F.col("id"), settings.sample_fraction, settings.sample_seed)
     )
+
+
+# Reference SQL (DuckDB, over views named after the source tables) for the jobs above, at the
+# default settings; the tests compare each job with it.
+_W = "TIMESTAMP '2026-03-01 00:00:00'"
+
+SOURCE_TABLE_SCAN_SQL = "SELECT * FROM product_transactions"
+USERS_CREATED_SINCE_SQL = f"SELECT * FROM users WHERE created_at >= {_W}"
+CHECKOUTS_UPDATED_SINCE_SQL = f"SELECT * FROM product_transactions WHERE updated_at >= {_W}"
+LIVE_EVENTS_SQL = "SELECT * FROM ticketed_events WHERE deleted_at IS NULL"
+USERS_CHANGE_FILTER_SQL = (
+    f"SELECT * FROM users WHERE created_at >= {_W} OR updated_at >= {_W} OR deleted_at IS NULL"
+)
+CHECKOUTS_INCREMENTAL_SQL = f"SELECT * FROM product_transactions WHERE created_at >= {_W} OR updated_at >= {_W}"
+PURCHASES_BOOTSTRAP_SQL = "SELECT * FROM event_transactions WHERE created_at >= TIMESTAMP '2026-06-11 00:00:00'"
+CHANGED_MODE_COUNTS_SQL = f"""
+SELECT 'users' AS table_name, count(*) AS rows_selected FROM users
+  WHERE created_at >= {_W} OR updated_at >= {_W} OR deleted_at >= {_W}
+UNION ALL SELECT 'user_addresses', count(*) FROM user_addresses
+  WHERE created_at >= {_W} OR updated_at >= {_W} OR deleted_at >= {_W}
+UNION ALL SELECT 'products', count(*) FROM products
+  WHERE created_at >= {_W} OR updated_at >= {_W} OR deleted_at >= {_W}
+UNION ALL SELECT 'product_variants', count(*) FROM product_variants
+  WHERE created_at >= {_W} OR updated_at >= {_W}
+UNION ALL SELECT 'product_transactions', count(*) FROM product_transactions
+  WHERE created_at >= {_W} OR updated_at >= {_W}
+UNION ALL SELECT 'cart_items', count(*) FROM cart_items
+UNION ALL SELECT 'product_reviews', count(*) FROM product_reviews WHERE created_at >= {_W}
+UNION ALL SELECT 'ticketed_events', count(*) FROM ticketed_events
+  WHERE created_at >= {_W} OR updated_at >= {_W} OR deleted_at >= {_W}
+UNION ALL SELECT 'event_prices', count(*) FROM event_prices WHERE updated_at >= {_W} OR deleted_at >= {_W}
+UNION ALL SELECT 'event_transactions', count(*) FROM event_transactions WHERE created_at >= {_W}
+UNION ALL SELECT 'event_locations', count(*) FROM event_locations WHERE created_at >= {_W} OR deleted_at >= {_W}
+"""
+EXTRACT_COUNTS_SQL = f"""
+SELECT table_name, row_count, row_count = 0 AS skipped FROM (
+SELECT 'users' AS table_name, count(*) AS row_count FROM users
+  WHERE created_at >= {_W} OR updated_at >= {_W} OR deleted_at IS NULL
+UNION ALL SELECT 'user_addresses', count(*) FROM user_addresses
+  WHERE created_at >= {_W} OR updated_at >= {_W} OR deleted_at IS NULL
+UNION ALL SELECT 'products', count(*) FROM products
+  WHERE created_at >= {_W} OR updated_at >= {_W} OR deleted_at IS NULL
+UNION ALL SELECT 'product_variants', count(*) FROM product_variants
+  WHERE created_at >= {_W} OR updated_at >= {_W}
+UNION ALL SELECT 'product_transactions', count(*) FROM product_transactions
+  WHERE created_at >= {_W} OR updated_at >= {_W}
+UNION ALL SELECT 'cart_items', count(*) FROM cart_items
+UNION ALL SELECT 'product_reviews', count(*) FROM product_reviews WHERE created_at >= {_W}
+UNION ALL SELECT 'ticketed_events', count(*) FROM ticketed_events
+  WHERE created_at >= {_W} OR updated_at >= {_W} OR deleted_at IS NULL
+UNION ALL SELECT 'event_prices', count(*) FROM event_prices WHERE updated_at >= {_W} OR deleted_at IS NULL
+UNION ALL SELECT 'event_transactions', count(*) FROM event_transactions WHERE created_at >= {_W}
+UNION ALL SELECT 'event_locations', count(*) FROM event_locations WHERE created_at >= {_W} OR deleted_at IS NULL
+)
+"""
+FULL_TABLE_COUNTS_SQL = """
+SELECT 'users' AS table_name, count(*) AS rows_extracted FROM users
+UNION ALL SELECT 'user_addresses', count(*) FROM user_addresses
+UNION ALL SELECT 'products', count(*) FROM products
+UNION ALL SELECT 'product_variants', count(*) FROM product_variants
+UNION ALL SELECT 'product_transactions', count(*) FROM product_transactions
+UNION ALL SELECT 'cart_items', count(*) FROM cart_items
+UNION ALL SELECT 'product_reviews', count(*) FROM product_reviews
+UNION ALL SELECT 'ticketed_events', count(*) FROM ticketed_events
+UNION ALL SELECT 'event_prices', count(*) FROM event_prices
+UNION ALL SELECT 'event_transactions', count(*) FROM event_transactions
+UNION ALL SELECT 'event_locations', count(*) FROM event_locations
+"""

@@ -167,3 +167,145 @@ def product_recommendations(spark: SparkSession, source_dir: str, settings: RunS
         s.read("product_transactions"), s.read("cart_items"), s.read("product_variants"),
         s.read("product_reviews"), settings.recommendations,
     )
+
+
+# Reference SQL (DuckDB, over views named after the source tables) for the exact reports above;
+# the tests compare each report with it.
+_NORM = "lower(regexp_replace(transaction_status, '^\\s+|\\s+$', '', 'g'))"
+_PAID = f"(SELECT * FROM product_transactions WHERE {_NORM} = 'paid')"
+_SUCCESS = f"(SELECT DISTINCT * FROM event_transactions WHERE {_NORM} = 'success')"
+_PURCHASES = "(SELECT DISTINCT * FROM event_transactions)"
+
+DAILY_PRODUCT_REVENUE_SQL = f"""
+SELECT CAST(tracsaction_date AS DATE) AS sale_date, count(DISTINCT id) AS checkouts, sum(total_amount) AS revenue
+FROM {_PAID} WHERE tracsaction_date IS NOT NULL GROUP BY 1
+"""
+DAILY_TICKET_REVENUE_SQL = f"""
+SELECT CAST(transaction_date AS DATE) AS sale_date, count(*) AS purchases, sum(quantity) AS tickets,
+       sum(total_amount) AS revenue
+FROM {_SUCCESS} GROUP BY 1
+"""
+RUNNING_DAILY_REVENUE_SQL = f"""
+SELECT sale_date, revenue, sum(revenue) OVER (ORDER BY sale_date) AS cumulative_revenue FROM (
+  SELECT CAST(tracsaction_date AS DATE) AS sale_date, sum(total_amount) AS revenue
+  FROM {_PAID} WHERE tracsaction_date IS NOT NULL GROUP BY 1)
+"""
+REVENUE_BY_PAYMENT_METHOD_SQL = f"""
+SELECT 'product' AS channel, transaction_method, count(*) AS transactions, sum(total_amount) AS revenue
+FROM {_PAID} GROUP BY 2
+UNION ALL
+SELECT 'ticket', transaction_method, count(*), sum(total_amount) FROM {_SUCCESS} GROUP BY 2
+"""
+STATUS_SUMMARY_SQL = f"""
+SELECT 'product' AS channel, {_NORM} AS status, count(*) AS transactions, sum(total_amount) AS amount
+FROM product_transactions GROUP BY 2
+UNION ALL
+SELECT 'ticket', {_NORM}, count(*), sum(total_amount) FROM {_PURCHASES} GROUP BY 2
+"""
+LATE_ARRIVAL_SQL = f"""
+SELECT channel, CAST(floor(epoch_us(created_at - sold_at) / 86400000000.0) AS INTEGER) AS lateness_days,
+       count(*) AS records
+FROM (
+  SELECT 'product' AS channel, tracsaction_date AS sold_at, created_at FROM product_transactions
+  UNION ALL SELECT 'ticket', transaction_date, created_at FROM {_PURCHASES}
+) WHERE sold_at IS NOT NULL GROUP BY 1, 2
+"""
+SALES_BY_PROVINCE_SQL = f"""
+WITH p AS (
+  SELECT user_id, province FROM user_addresses WHERE is_primary AND deleted_at IS NULL
+  QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY updated_at DESC NULLS LAST, created_at DESC, id DESC) = 1
+)
+SELECT p.province, count(*) AS checkouts, count(DISTINCT t.user_id) AS buyers, sum(t.total_amount) AS revenue
+FROM {_PAID} t LEFT JOIN p ON t.user_id = p.user_id GROUP BY 1
+"""
+PRODUCT_RATING_SUMMARY_SQL = """
+SELECT product_id, count(id) AS reviews, count(rating) AS rated, avg(rating) AS avg_rating,
+       count(*) FILTER (WHERE rating = 5) AS five_star,
+       count(*) FILTER (WHERE review IS NULL OR regexp_matches(review, '^\\s*$')) AS empty_reviews
+FROM product_reviews GROUP BY 1
+"""
+TIER_SELLTHROUGH_SQL = f"""
+SELECT e.id AS price_id, e.event_id, e.quota, coalesce(s.sold, 0) AS tickets_sold,
+       CASE WHEN e.quota IS NULL OR e.quota = 0 THEN NULL ELSE coalesce(s.sold, 0) / e.quota END AS sellthrough
+FROM event_prices e
+LEFT JOIN (SELECT event_price_id, sum(quantity) AS sold FROM {_SUCCESS} GROUP BY 1) s ON e.id = s.event_price_id
+"""
+_PAID_ITEMS = f"""
+(SELECT DISTINCT c.* FROM cart_items c
+ WHERE c.cart_id IN (SELECT cart_id FROM {_PAID} WHERE cart_id IS NOT NULL) AND c.quantity > 0)
+"""
+CATEGORY_UNIT_SHARE_SQL = f"""
+WITH u AS (
+  SELECT p.category_id, sum(i.quantity) AS units
+  FROM {_PAID_ITEMS} i JOIN product_variants v ON i.product_variant_id = v.id JOIN products p ON v.product_id = p.id
+  GROUP BY 1 HAVING sum(i.quantity) > 0)
+SELECT category_id, units, units / sum(units) OVER () AS share FROM u
+"""
+CART_SIZE_DISTRIBUTION_SQL = f"""
+SELECT coalesce(s.items, 0) AS items, count(*) AS checkouts
+FROM (SELECT * FROM {_PAID} WHERE cart_id IS NOT NULL) t
+LEFT JOIN (SELECT cart_id, count(DISTINCT id) AS items FROM cart_items GROUP BY 1) s ON t.cart_id = s.cart_id
+GROUP BY 1
+"""
+TOP_PRODUCTS_BY_UNITS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY units DESC, product_id) AS INTEGER) AS rank, product_id, units FROM (
+  SELECT v.product_id, sum(i.quantity) AS units
+  FROM {_PAID_ITEMS} i JOIN product_variants v ON i.product_variant_id = v.id GROUP BY 1)
+ORDER BY units DESC, product_id LIMIT 10
+"""
+TOP_EVENTS_BY_TICKETS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY tickets DESC, event_id) AS INTEGER) AS rank, event_id, tickets, revenue FROM (
+  SELECT e.event_id, sum(t.quantity) AS tickets, sum(t.total_amount) AS revenue
+  FROM {_SUCCESS} t JOIN event_prices e ON t.event_price_id = e.id GROUP BY 1)
+ORDER BY tickets DESC, event_id LIMIT 10
+"""
+VENUE_TICKET_SALES_SQL = f"""
+SELECT l.id AS location_id, l.name AS venue_name, l.province, sum(t.quantity) AS tickets, sum(t.total_amount) AS revenue
+FROM {_SUCCESS} t JOIN event_prices e ON t.event_price_id = e.id JOIN ticketed_events ev ON e.event_id = ev.id
+JOIN event_locations l ON ev.location_id = l.id GROUP BY 1, 2, 3
+"""
+_SALES = f"""
+(SELECT 'product' AS channel, id, user_id, tracsaction_date AS sold_at, total_amount FROM {_PAID}
+ UNION ALL SELECT 'ticket', id, user_id, transaction_date, total_amount FROM {_SUCCESS})
+"""
+CUSTOMER_LIFETIME_VALUE_SQL = f"""
+SELECT user_id,
+       coalesce(sum(total_amount) FILTER (WHERE channel = 'product'), 0) AS product_revenue,
+       coalesce(sum(total_amount) FILTER (WHERE channel = 'ticket'), 0) AS ticket_revenue,
+       coalesce(sum(total_amount) FILTER (WHERE channel = 'product'), 0)
+         + coalesce(sum(total_amount) FILTER (WHERE channel = 'ticket'), 0) AS total_revenue,
+       count(*) AS purchases, min(sold_at) AS first_purchase_at, max(sold_at) AS last_purchase_at
+FROM {_SALES} WHERE user_id IS NOT NULL GROUP BY 1
+"""
+MONTHLY_ACTIVE_BUYERS_SQL = f"""
+SELECT CAST(date_trunc('month', sold_at) AS DATE) AS month, count(DISTINCT user_id) AS buyers,
+       count(DISTINCT user_id) FILTER (WHERE channel = 'product') AS product_buyers,
+       count(DISTINCT user_id) FILTER (WHERE channel = 'ticket') AS ticket_buyers
+FROM {_SALES} WHERE user_id IS NOT NULL AND sold_at IS NOT NULL GROUP BY 1
+"""
+FIRST_PURCHASE_COHORTS_SQL = f"""
+WITH a AS (SELECT DISTINCT user_id, CAST(date_trunc('month', tracsaction_date) AS DATE) AS month
+           FROM {_PAID} WHERE tracsaction_date IS NOT NULL),
+c AS (SELECT user_id, min(month) AS cohort_month FROM a GROUP BY 1),
+s AS (SELECT cohort_month, count(*) AS cohort_size FROM c GROUP BY 1)
+SELECT c.cohort_month, CAST(date_diff('month', c.cohort_month, a.month) AS INTEGER) AS months_since,
+       count(*) AS active_users, any_value(s.cohort_size) AS cohort_size
+FROM a JOIN c USING (user_id) JOIN s USING (cohort_month) GROUP BY 1, 2
+"""
+DUPLICATE_USER_EMAILS_SQL = """
+WITH e AS (SELECT DISTINCT lower(regexp_replace(email, '^\\s+|\\s+$', '', 'g')) AS email_norm, id FROM users)
+SELECT email_norm, count(*) AS user_count, list_sort(list(id)) AS user_ids
+FROM e WHERE email_norm IS NOT NULL AND email_norm <> '' GROUP BY 1 HAVING count(*) >= 2
+"""
+CUSTOMER_RFM_SQL = f"""
+WITH u AS (
+  SELECT user_id, CAST(date_diff('day', max(CAST(tracsaction_date AS DATE)), DATE '2026-07-01') AS INTEGER) AS recency_days,
+         count(*) AS frequency, sum(total_amount) AS monetary
+  FROM {_PAID} GROUP BY 1),
+n AS (SELECT count(*) AS n FROM u)
+SELECT user_id, recency_days, frequency, monetary,
+  CAST(floor(5 * (row_number() OVER (ORDER BY recency_days DESC NULLS FIRST, user_id) - 1) / n) + 1 AS INTEGER) AS r_score,
+  CAST(floor(5 * (row_number() OVER (ORDER BY frequency, user_id) - 1) / n) + 1 AS INTEGER) AS f_score,
+  CAST(floor(5 * (row_number() OVER (ORDER BY monetary, user_id) - 1) / n) + 1 AS INTEGER) AS m_score
+FROM u, n
+"""
