@@ -10,7 +10,9 @@
    column is an error.
 4. Null keys never match, so such source rows are inserted every time.
 5. Duplicate source keys are all inserted when unmatched, and make the merge ambiguous
-   (an error) when matched, unless ``on_duplicate="latest"`` picks one source row per key.
+   (an error) when matched, unless ``on_duplicate`` says how to resolve it: ``"latest"``
+   updates from one source row per key, ``"replace"`` replaces that key's target rows by its
+   batch rows (so loading the same batch twice gives what loading it once gave).
 6. Duplicate target keys are all updated.
 
 The plan touches the (large) target only through joins whose build side is the (small)
@@ -119,11 +121,19 @@ def merge_upsert(
 
     ``on_duplicate``: ``"error"`` raises :class:`MergeConflictError` before anything is
     computed when a matched key repeats in the batch; ``"latest"`` updates matched keys from
-    the batch row that is greatest by ``order_by`` (unmatched repeats are still all inserted).
+    the batch row that is greatest by ``order_by`` (unmatched repeats are still all inserted);
+    ``"replace"`` removes the target rows of such keys and inserts all their batch rows, and
+    merges every other key as usual.
     """
     if target is None:
         return source
     source = align_to_target(source, target)
+    if on_duplicate == "replace":
+        ambiguous = matched_source_duplicates(target, source, key).select(key)
+        target = target.join(ambiguous, key, "left_anti").select(*target.columns)
+        updated = merge_update_matched(target, source.join(ambiguous, key, "left_anti"), key)
+        inserted = source.join(_matched_keys(target, source, key), key, "left_anti")
+        return updated.unionByName(inserted, allowMissingColumns=True).select(*target.columns)
     if on_duplicate == "error":
         if matched_source_duplicates(target, source, key).limit(1).count():
             raise MergeConflictError(f"several batch rows match one target row on {key!r}")

@@ -38,15 +38,17 @@ from tidewater.sources.schema_check import require_valid_sources
 from tidewater.sources.tables import SOURCE_TABLES, ParquetSource, Source
 from tidewater.sources.watermark import DEFAULT_LOOKBACK, WatermarkStore, resolve_watermark
 
-# (warehouse table, how it is loaded, on_duplicate) in load order.
+# (warehouse table, how it is loaded, on_duplicate) in load order. Dimensions and copies are
+# merged by id; a customer id extracted in several versions replaces its rows as a group, so a
+# rerun of the same delta leaves the table as it was. Facts replace all rows of a transaction.
 LOADS = (
-    ("users", "upsert", "latest"),
-    ("user_addresses", "upsert", "latest"),
-    ("products", "upsert", "latest"),
-    ("ticketed_events", "upsert", "latest"),
-    ("product_reviews", "upsert", "latest"),
-    ("event_prices", "upsert", "latest"),
-    ("event_locations", "upsert", "latest"),
+    ("users", "upsert", "replace"),
+    ("user_addresses", "upsert", "replace"),
+    ("products", "upsert", "replace"),
+    ("ticketed_events", "upsert", "replace"),
+    ("product_reviews", "upsert", "replace"),
+    ("event_prices", "upsert", "replace"),
+    ("event_locations", "upsert", "replace"),
     ("product_transactions", "replace_groups", None),
     ("event_transactions", "replace_groups", None),
 )
