@@ -146,21 +146,28 @@ def test_streaming_upsert_survives_restart(spark, sf0001):
 
 def test_hourly_ticket_sales_counts_each_purchase_once_across_batches(spark, sf0001):
     root = new_scratch_dir(spark, "stream-test")
-    incoming = f"{root}/incoming"
-    os.makedirs(incoming)
-    files = _split_into_files(spark, sf0001, "event_transactions", root, 2)
-    # The same file delivered again later: every purchase in it is a repeat.
-    files.append((files[0][0], f"{incoming}/event_transactions-again.parquet"))
+    os.makedirs(f"{root}/incoming")
+    purchases = spark.read.parquet(f"{sf0001}/event_transactions.parquet")
+    bounds = [datetime(2000, 1, 1), datetime(2026, 3, 1), datetime(2026, 5, 1), datetime(2100, 1, 1)]
+    files = []
+    for i, (lo, hi) in enumerate(zip(bounds, bounds[1:])):
+        tmp = f"{root}/made/part{i}"
+        purchases.where((F.col("created_at") >= F.lit(lo)) & (F.col("created_at") < F.lit(hi))).coalesce(1).write.parquet(tmp)
+        name = next(f for f in os.listdir(tmp) if f.endswith(".parquet"))
+        files.append((f"{tmp}/{name}", f"{root}/incoming/event_transactions-{i}.parquet"))
+    # Files arrive in creation order; then the middle one is delivered a second time.
+    files.append((files[1][0], f"{root}/incoming/event_transactions-again.parquet"))
     target = VersionedTable(spark, f"{root}/target")
     for src, dst in files:
         os.link(src, dst)
-        streams.run_available(streams.start_hourly_ticket_sales(spark, incoming, target, f"{root}/cp"))
+        streams.run_available(streams.start_hourly_ticket_sales(spark, f"{root}/incoming", target, f"{root}/cp"))
     expected, _ = duck(
         sf0001,
         "SELECT date_trunc('hour', transaction_date), count(*), sum(quantity), sum(total_amount) FROM "
         "(SELECT DISTINCT * FROM event_transactions WHERE lower(trim(transaction_status)) = 'success') GROUP BY 1",
     )
-    assert sorted(rows(target.read()), key=str) == sorted([tuple(float(x) if hasattr(x, 'as_tuple') else x for x in r) for r in expected], key=str)
+    want = sorted([tuple(float(x) if hasattr(x, "as_tuple") else x for x in r) for r in expected], key=str)
+    assert sorted(rows(target.read()), key=str) == want
 
 
 def test_stage_and_csv_jobs_return_the_batch(spark, sf001):

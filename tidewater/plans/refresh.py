@@ -21,6 +21,7 @@ staged copies it wrote itself, so the rerun leaves the warehouse as one clean ru
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta
 
@@ -116,18 +117,25 @@ def refresh_warehouse(
     mode: str = "reference",
     lookups: str = "full",
     on_loaded: Callable[[str], None] | None = None,
+    parallelism: int = 4,
 ) -> RefreshResult:
     """Run the whole job once. ``clock`` is the run's start time (UTC, zone-less); it becomes
     the stored watermark when every load has succeeded. ``on_loaded`` is called with each
-    table name right after its load (for progress reporting)."""
+    table name right after its load (for progress reporting).
+
+    Tables are independent, so up to ``parallelism`` stagings (and then loads) are submitted
+    at once; Spark shares the cluster between them. When one fails, loads not yet started are
+    cancelled, the error is raised and the watermark stays.
+    """
     require_valid_sources(source, list(SOURCE_TABLES))
     watermark = resolve_watermark(store, clock, lookback)
     batch_id = _batch_id(watermark)
 
-    staged: dict[str, StagedBatch] = {}
-    for name in SOURCE_TABLES:
-        staged[name] = staging.stage(extract_table(source, name, watermark, mode), name, batch_id)
-    counts = _staged_counts(staged)
+    staged: dict[str, StagedBatch] = _run_concurrently(
+        {name: (lambda n=name: staging.stage(extract_table(source, n, watermark, mode), n, batch_id)) for name in SOURCE_TABLES},
+        parallelism,
+    )
+    counts = {name: staged[name].rows for name in SOURCE_TABLES}
     extracts = {name: staged[name].read() for name, n in counts.items() if n > 0}
     if not extracts:
         for batch in staged.values():
@@ -135,30 +143,41 @@ def refresh_warehouse(
         return RefreshResult(False, watermark, None, counts)
 
     outputs = build_outputs(extracts, source, lookups)
-    loaded = []
-    for name, how, on_duplicate in LOADS:
-        if name not in outputs:
-            continue
+
+    def load(name: str, how: str, on_duplicate: str | None) -> str:
         target = warehouse.table(name)
         merged = apply_batch(target.read(), outputs[name], "id", how, on_duplicate or "error", _VERSION_ORDER)
         target.write(merged)
-        loaded.append(name)
         if on_loaded is not None:
             on_loaded(name)
+        return name
 
+    done = _run_concurrently(
+        {name: (lambda n=name, h=how, d=dup: load(n, h, d)) for name, how, dup in LOADS if name in outputs},
+        parallelism,
+    )
     store.write(clock)
     for batch in staged.values():
         batch.clear()
-    return RefreshResult(True, watermark, clock, counts, loaded)
-
-
-def _staged_counts(staged: dict[str, StagedBatch]) -> dict[str, int]:
-    """Row counts of the staged extracts in one job (11 numbers reach the driver)."""
-    parts = [b.read().agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("t"), "n") for name, b in staged.items()]
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    return {r["t"]: int(r["n"]) for r in union.collect()}
+    return RefreshResult(True, watermark, clock, counts, [n for n, _, _ in LOADS if n in done])
+
+
+def _run_concurrently(tasks: dict[str, Callable[[], object]], parallelism: int) -> dict[str, object]:
+    """Run independent Spark actions from a small thread pool; on the first failure cancel what
+    has not started, wait for what has, and raise that failure."""
+    pool = ThreadPoolExecutor(max_workers=max(1, parallelism))
+    try:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        finished, pending = wait(futures.values(), return_when=FIRST_EXCEPTION)
+        failed = [f for f in finished if f.exception() is not None]
+        if failed:
+            for f in pending:
+                f.cancel()
+            wait(pending)
+            raise failed[0].exception()
+        return {name: f.result() for name, f in futures.items()}
+    finally:
+        pool.shutdown(wait=True, cancel_futures=True)
 
 
 def warehouse_row_counts(spark: SparkSession, warehouse: Warehouse, tables=LOADED_TABLES) -> DataFrame:

@@ -8,9 +8,11 @@ simply never read: each run reads and clears only the copy it wrote itself.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tidewater.sinks import fs
 from tidewater.sinks.versioned import Version, VersionedTable
@@ -22,6 +24,7 @@ class StagedBatch:
     table: str
     batch_id: str
     version: Version
+    rows: int
 
     def read(self) -> DataFrame:
         return self.spark.read.parquet(self.version.path)
@@ -40,9 +43,13 @@ class StagingArea:
         return VersionedTable(self.spark, f"{self.root.rstrip('/')}/{table}/batch={batch_id}")
 
     def stage(self, df: DataFrame, table: str, batch_id: str | int) -> StagedBatch:
-        """Write ``df`` as the batch's newest copy, typed Parquet with the batch's own schema."""
-        version = self.batch_table(table, batch_id).write(df)
-        return StagedBatch(self.spark, table, str(batch_id), version)
+        """Write ``df`` as the batch's newest copy, typed Parquet with the batch's own schema.
+
+        The row count is observed while writing, so no second pass over the batch is needed.
+        """
+        seen = Observation(f"staged_{table}_{uuid.uuid4().hex[:8]}")
+        version = self.batch_table(table, batch_id).write(df.observe(seen, F.count(F.lit(1)).alias("rows")))
+        return StagedBatch(self.spark, table, str(batch_id), version, int(seen.get["rows"]))
 
     def read(self, table: str, batch_id: str | int) -> DataFrame | None:
         """The newest complete copy of a batch, or ``None``."""

@@ -44,8 +44,11 @@ class VersionedTable:
         return [v for v in self._versions() if fs.exists(self.spark, f"{v.path}/_SUCCESS")]
 
     def current_version(self) -> Version | None:
-        done = self.committed()
-        return done[-1] if done else None
+        """The newest version whose write finished (checked newest first)."""
+        for version in reversed(self._versions()):
+            if fs.exists(self.spark, f"{version.path}/_SUCCESS"):
+                return version
+        return None
 
     def exists(self) -> bool:
         return self.current_version() is not None

@@ -42,17 +42,24 @@ class Source:
 
 @dataclass
 class ParquetSource(Source):
-    """Tables stored as ``<root>/<name>.parquet`` (a file or a folder of files)."""
+    """Tables stored as ``<root>/<name>.parquet`` (a file or a folder of files).
+
+    Each table is listed and its schema read once per source object, so every step of a run
+    sees the same files (a consistent snapshot) and the footers are not read again.
+    """
 
     spark: SparkSession
     root: str
     suffix: str = ".parquet"
+    _frames: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}{self.suffix}"
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        if name not in self._frames:
+            self._frames[name] = self.spark.read.parquet(self.path(name))
+        return self._frames[name]
 
 
 @dataclass
