@@ -5,8 +5,9 @@ Order of a run:
 
 1. check the source schemas; stop before any write when a column is missing;
 2. take the watermark from the store (first run: ``clock - lookback``);
-3. extract each table and stage it under the run's batch id; count from the staged copies;
-   if every extract is empty, clear the staging and stop without writing anything;
+3. extract each table and stage it under the run's batch id, counting rows on the way (the
+   lookup-only tables are just counted); if every extract is empty, clear the staging and stop
+   without writing anything;
 4. shape dimensions from the staged extracts and build the facts from the staged checkouts
    and purchases joined to the *whole* lookup tables (``lookups="full"``), so a new sale of an
    unchanged variant is not lost; ``lookups="extracted"`` joins the extracts instead;
@@ -54,6 +55,7 @@ LOADS = (
     ("event_transactions", "replace_groups", None),
 )
 LOADED_TABLES = tuple(name for name, _, _ in LOADS)
+LOOKUP_ONLY_TABLES = ("cart_items", "product_variants")
 _VERSION_ORDER = ["updated_at", "created_at"]
 
 
@@ -131,17 +133,24 @@ def refresh_warehouse(
     watermark = resolve_watermark(store, clock, lookback)
     batch_id = _batch_id(watermark)
 
-    staged: dict[str, StagedBatch] = _run_concurrently(
-        {name: (lambda n=name: staging.stage(extract_table(source, n, watermark, mode), n, batch_id)) for name in SOURCE_TABLES},
-        parallelism,
-    )
-    counts = {name: staged[name].rows for name in SOURCE_TABLES}
-    extracts = {name: staged[name].read() for name, n in counts.items() if n > 0}
-    if not extracts:
+    # Cart items and variants are only lookups: with full lookups their extract is counted
+    # (a scan of the audit columns) but never copied, which matters for the largest table.
+    lookup_only = set(LOOKUP_ONLY_TABLES) if lookups == "full" else set()
+
+    def extract(name: str):
+        df = extract_table(source, name, watermark, mode)
+        if name in lookup_only:
+            return df.agg(F.count(F.lit(1))).first()[0]
+        return staging.stage(df, name, batch_id)
+
+    results = _run_concurrently({name: (lambda n=name: extract(n)) for name in SOURCE_TABLES}, parallelism)
+    staged: dict[str, StagedBatch] = {n: r for n, r in results.items() if n not in lookup_only}
+    counts = {n: (int(r) if n in lookup_only else r.rows) for n, r in results.items()}
+    extracts = {name: staged[name].read() for name in staged if counts[name] > 0}
+    if not any(counts.values()):
         for batch in staged.values():
             batch.clear()
         return RefreshResult(False, watermark, None, counts)
-
     outputs = build_outputs(extracts, source, lookups)
 
     def load(name: str, how: str, on_duplicate: str | None) -> str:
