@@ -256,3 +256,51 @@ def venue_ticket_sales(
         "location_id", "venue_name", "province", "tickets",
         F.col("revenue").cast("decimal(26,2)").alias("revenue"),
     )
+
+
+def abandoned_carts(transactions: DataFrame, cart_items: DataFrame) -> DataFrame:
+    """Carts with items whose checkouts never got paid, per day of the cart's latest attempt.
+
+    The latest attempt is the checkout with the latest ``tracsaction_date`` (then the greatest
+    id), picked with a struct ``max`` so a cart with many attempts combines on the map side.
+    ``open_value`` sums the latest attempt's amount of each abandoned cart.
+    """
+    attempts = transactions.where(F.col("cart_id").isNotNull())
+    latest = F.struct(
+        F.col("tracsaction_date").isNotNull().alias("_dated"), "tracsaction_date", "id", "total_amount"
+    )
+    per_cart = attempts.groupBy("cart_id").agg(
+        F.max(status_is("paid")).alias("_paid"), F.max(latest).alias("_last")
+    )
+    open_carts = per_cart.where(~F.col("_paid") & F.col("_last.tracsaction_date").isNotNull())
+    items = (
+        cart_items.join(open_carts.select("cart_id"), "cart_id", "left_semi")
+        .groupBy("cart_id")
+        .agg(F.countDistinct("id").alias("items"))
+    )
+    return (
+        open_carts.join(items, "cart_id")
+        .groupBy(F.to_date("_last.tracsaction_date").alias("attempt_date"))
+        .agg(
+            F.count(F.lit(1)).alias("carts"),
+            F.sum("items").cast("bigint").alias("items"),
+            F.sum("_last.total_amount").alias("open_value"),
+        )
+    )
+
+
+def event_capacity_fill(
+    purchases: DataFrame, prices: DataFrame, events: DataFrame, locations: DataFrame
+) -> DataFrame:
+    """Per ticketed event: successful tickets sold against its venue's capacity (0 sold when
+    none; the fill rate is null when the venue or its capacity is unknown or zero)."""
+    sold = tickets_by_event(purchases, prices).select(F.col("event_id").alias("_eid"), "tickets")
+    ev = events.select(F.col("id").alias("event_id"), "location_id")
+    loc = locations.select(F.col("id").alias("_lid"), "capacity")
+    joined = ev.join(sold, ev["event_id"] == sold["_eid"], "left").join(loc, ev["location_id"] == loc["_lid"], "left")
+    tickets = F.coalesce(F.col("tickets"), F.lit(0).cast("bigint"))
+    usable = F.col("capacity").isNotNull() & (F.col("capacity") != 0)
+    return joined.select(
+        "event_id", "location_id", "capacity", tickets.alias("tickets_sold"),
+        F.when(usable, tickets / F.col("capacity")).cast("double").alias("fill_rate"),
+    )

@@ -86,6 +86,18 @@ def venue_ticket_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def abandoned_carts(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _src(spark, source_dir)
+    return sales.abandoned_carts(s.read("product_transactions"), s.read("cart_items"))
+
+
+def event_capacity_fill(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _src(spark, source_dir)
+    return sales.event_capacity_fill(
+        s.read("event_transactions"), s.read("event_prices"), s.read("ticketed_events"), s.read("event_locations")
+    )
+
+
 def customer_lifetime_value(spark: SparkSession, source_dir: str) -> DataFrame:
     s = _src(spark, source_dir)
     return customers.customer_lifetime_value(s.read("product_transactions"), s.read("event_transactions"))
@@ -309,3 +321,22 @@ SELECT user_id, recency_days, frequency, monetary,
   CAST(floor(5 * (row_number() OVER (ORDER BY monetary, user_id) - 1) / n) + 1 AS INTEGER) AS m_score
 FROM u, n
 """
+ABANDONED_CARTS_SQL = f"""
+WITH latest AS (
+  SELECT cart_id, tracsaction_date, total_amount FROM product_transactions WHERE cart_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY cart_id ORDER BY tracsaction_date DESC NULLS LAST, id DESC) = 1),
+paid AS (SELECT DISTINCT cart_id FROM {_PAID} WHERE cart_id IS NOT NULL),
+items AS (SELECT cart_id, count(DISTINCT id) AS items FROM cart_items GROUP BY 1)
+SELECT CAST(l.tracsaction_date AS DATE) AS attempt_date, count(*) AS carts, sum(i.items) AS items,
+       sum(l.total_amount) AS open_value
+FROM latest l JOIN items i ON l.cart_id = i.cart_id
+WHERE l.cart_id NOT IN (SELECT cart_id FROM paid) AND l.tracsaction_date IS NOT NULL
+GROUP BY 1
+"""
+EVENT_CAPACITY_FILL_SQL = f"""
+WITH sold AS (
+  SELECT e.event_id, sum(t.quantity) AS tickets FROM {_SUCCESS} t JOIN event_prices e ON t.event_price_id = e.id GROUP BY 1)
+SELECT ev.id AS event_id, ev.location_id, l.capacity, coalesce(s.tickets, 0) AS tickets_sold,
+       CASE WHEN l.capacity IS NULL OR l.capacity = 0 THEN NULL ELSE coalesce(s.tickets, 0) / l.capacity END AS fill_rate
+FROM ticketed_events ev LEFT JOIN sold s ON ev.id = s.event_id LEFT JOIN event_locations l ON ev.location_id = l.id
+"""
