@@ -216,3 +216,24 @@ def warehouse_refresh_job(spark: SparkSession, source_dir: str, settings: RunSet
         clock=settings.clock, lookback=settings.lookback,
     )
     return warehouse_row_counts(spark, warehouse)
+
+
+# Reference SQL (DuckDB, over views named after the source tables): rows per warehouse table
+# after one run into an empty warehouse at the default settings.
+_W = "TIMESTAMP '2026-03-01 00:00:00'"
+_LIVE_OR_CHANGED = f"(created_at >= {_W} OR updated_at >= {_W} OR deleted_at IS NULL)"
+WAREHOUSE_ROW_COUNTS_SQL = f"""
+SELECT 'users' AS table_name, count(*) AS rows_after FROM users WHERE {_LIVE_OR_CHANGED}
+UNION ALL SELECT 'user_addresses', count(*) FROM user_addresses WHERE {_LIVE_OR_CHANGED}
+UNION ALL SELECT 'products', count(*) FROM products WHERE {_LIVE_OR_CHANGED}
+UNION ALL SELECT 'ticketed_events', count(*) FROM ticketed_events WHERE {_LIVE_OR_CHANGED}
+UNION ALL SELECT 'product_reviews', count(*) FROM product_reviews WHERE created_at >= {_W}
+UNION ALL SELECT 'event_prices', count(*) FROM event_prices WHERE updated_at >= {_W} OR deleted_at IS NULL
+UNION ALL SELECT 'event_locations', count(*) FROM event_locations WHERE created_at >= {_W} OR deleted_at IS NULL
+UNION ALL SELECT 'product_transactions', count(*) FROM product_transactions t
+  JOIN cart_items c ON t.cart_id = c.cart_id JOIN product_variants v ON c.product_variant_id = v.id
+  JOIN products p ON v.product_id = p.id WHERE t.created_at >= {_W} OR t.updated_at >= {_W}
+UNION ALL SELECT 'event_transactions', count(*) FROM event_transactions t
+  JOIN event_prices e ON t.event_price_id = e.id JOIN ticketed_events ev ON e.event_id = ev.id
+  WHERE t.created_at >= {_W}
+"""

@@ -340,3 +340,20 @@ SELECT ev.id AS event_id, ev.location_id, l.capacity, coalesce(s.tickets, 0) AS
        CASE WHEN l.capacity IS NULL OR l.capacity = 0 THEN NULL ELSE coalesce(s.tickets, 0) / l.capacity END AS fill_rate
 FROM ticketed_events ev LEFT JOIN sold s ON ev.id = s.event_id LEFT JOIN event_locations l ON ev.location_id = l.id
 """
+CUSTOMER_360_SQL = f"""
+WITH latest AS (
+  SELECT id, first_name || ' ' || last_name AS fullname, email, deleted_at FROM (SELECT DISTINCT * FROM users)
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY updated_at DESC NULLS LAST, created_at DESC) = 1),
+addr AS (
+  SELECT user_id, city, province FROM user_addresses WHERE is_primary AND deleted_at IS NULL
+  QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY updated_at DESC NULLS LAST, created_at DESC, id DESC) = 1),
+sales AS (
+  SELECT user_id, coalesce(sum(total_amount) FILTER (WHERE channel = 'product'), 0) AS product_revenue,
+         coalesce(sum(total_amount) FILTER (WHERE channel = 'ticket'), 0) AS ticket_revenue,
+         count(*) AS purchases, max(sold_at) AS last_purchase_at
+  FROM {_SALES} WHERE user_id IS NOT NULL GROUP BY 1)
+SELECT l.id, l.fullname, l.email, l.deleted_at, a.city, a.province,
+       coalesce(s.product_revenue, 0) AS product_revenue, coalesce(s.ticket_revenue, 0) AS ticket_revenue,
+       coalesce(s.purchases, 0) AS purchases, s.last_purchase_at
+FROM latest l LEFT JOIN addr a ON l.id = a.user_id LEFT JOIN sales s ON l.id = s.user_id
+"""
