@@ -214,3 +214,25 @@ def test_merge_replace_mode_is_idempotent_with_repeated_batch_keys(spark):
 
     assert sorted(map(tuple, first.where("id IS NOT NULL").collect()), key=key) == expected
     assert sorted(map(tuple, second.where("id IS NOT NULL").collect()), key=key) == expected
+
+
+def test_identity_clusters_follow_long_chains_and_shared_contacts(spark):
+    from tidewater.operators.customers import identity_clusters
+
+    # Made-up accounts: ids 100..139 form one chain, each linked to the next through an e-mail or
+    # a phone number (in all three stored phone forms); ids 200..259 share one address; 300 is alone.
+    rows = []
+    for i in range(40):
+        uid = 100 + i
+        email = f"chain{i // 2}@mail.test" if i % 2 == 0 else f"CHAIN{(i - 1) // 2}@mail.test "
+        phone = ["0812000%04d", "+62812000%04d", "812000%04d"][i % 3] % ((i + 1) // 2) if i % 2 == 1 else None
+        if i % 2 == 0 and i > 0:
+            phone = "0812000%04d" % (i // 2)
+        rows.append((uid, email, phone))
+    rows += [(200 + i, " Shared@Mail.test", None) for i in range(60)]
+    rows.append((300, None, "12"))
+    users = spark.createDataFrame(rows, "id bigint, email string, phone string")
+    got = {r.user_id: (r.cluster_id, r.cluster_size) for r in identity_clusters(users).collect()}
+    assert {got[100 + i] for i in range(40)} == {(100, 40)}
+    assert {got[200 + i] for i in range(60)} == {(200, 60)}
+    assert got[300] == (300, 1)

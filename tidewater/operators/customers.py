@@ -144,10 +144,11 @@ def identity_clusters(users: DataFrame) -> DataFrame:
 
     Min-label propagation on the bipartite graph customer <-> contact: every contact takes the
     smallest label of its customers, then every customer the smallest label of its contacts,
-    until no label changes. Both steps are partial aggregates, so a contact shared by a huge
-    number of accounts costs one row per task. The labels are checkpointed every round to cut
-    the growing lineage. Labels only fall and are bounded below, so the loop ends; it runs
-    about as many rounds as the longest chain of links.
+    then every customer jumps to its label's own label (pointer jumping, which shortens long
+    chains of links geometrically). The loop ends when a round changes no label: labels only
+    fall and are always ids of the same component, so it ends with the component's smallest id.
+    Propagation steps are partial aggregates, so a contact shared by a huge number of accounts
+    costs one row per task; the labels are checkpointed every round to cut the lineage.
     """
     work_root(users.sparkSession)
     edges = identity_links(users).checkpoint()
@@ -155,9 +156,19 @@ def identity_clusters(users: DataFrame) -> DataFrame:
     while True:
         contact_label = edges.join(labels, "id").groupBy("contact").agg(F.min("label").alias("label"))
         proposed = edges.join(contact_label, "contact").groupBy("id").agg(F.min("label").alias("new_label"))
+        spread = labels.join(proposed, "id", "left").select(
+            "id", F.col("label").alias("old"), F.least("label", F.coalesce("new_label", "label")).alias("label")
+        )
+        parent = labels.select(F.col("id").alias("_pid"), F.col("label").alias("_plabel"))
         nxt = (
-            labels.join(proposed, "id", "left")
-            .select("id", F.least("label", F.coalesce("new_label", "label")).alias("label"), (F.col("new_label") < F.col("label")).alias("_moved"))
+            spread.join(parent, spread["label"] == parent["_pid"], "left")
+            .select(
+                "id",
+                F.least("label", F.coalesce("_plabel", "label")).alias("label"),
+                "old",
+            )
+            .withColumn("_moved", F.col("label") < F.col("old"))
+            .drop("old")
             .checkpoint()
         )
         moved = nxt.where(F.col("_moved")).limit(1).count()

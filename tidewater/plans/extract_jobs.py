@@ -19,6 +19,7 @@ from tidewater.functions.predicates import (
 )
 from tidewater.functions.sampling import keep_with_probability
 from tidewater.functions.text import normalized_status
+from tidewater.plans.parallel import run_concurrently
 from tidewater.plans.settings import DEFAULT_SETTINGS, RunSettings
 from tidewater.session import new_scratch_dir
 from tidewater.sources.extract import count_report, extract_report, extract_table, extract_tables
@@ -108,10 +109,11 @@ def full_backfill_extract_job(spark: SparkSession, source_dir: str) -> DataFrame
     source = ParquetSource(spark, source_dir)
     staging = StagingArea(spark, new_scratch_dir(spark, "backfill"))
     run_id = datetime.now().strftime("%Y%m%dT%H%M%S")
-    staged = {}
-    for name, df in extract_tables(source, SOURCE_TABLES, None).items():
-        staged[name] = staging.stage(df, name, run_id).read()
-    return count_report(staged, "rows_extracted")
+    frames = extract_tables(source, SOURCE_TABLES, None)
+    staged = run_concurrently(
+        {name: (lambda n=name: staging.stage(frames[n], n, run_id)) for name in SOURCE_TABLES}, parallelism=4
+    )
+    return count_report({name: staged[name].read() for name in SOURCE_TABLES}, "rows_extracted")
 
 
 def multi_table_extract_job(

@@ -22,7 +22,6 @@ staged copies it wrote itself, so the rerun leaves the warehouse as one clean ru
 from __future__ import annotations
 
 from collections.abc import Callable
-from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta
 
@@ -31,6 +30,7 @@ from pyspark.sql import functions as F
 
 from tidewater.operators import dimensions as dims
 from tidewater.operators import facts
+from tidewater.plans.parallel import run_concurrently
 from tidewater.plans.settings import DEFAULT_SETTINGS, RunSettings
 from tidewater.session import new_scratch_dir
 from tidewater.sinks.loads import Warehouse, apply_batch
@@ -143,7 +143,7 @@ def refresh_warehouse(
             return df.agg(F.count(F.lit(1))).first()[0]
         return staging.stage(df, name, batch_id)
 
-    results = _run_concurrently({name: (lambda n=name: extract(n)) for name in SOURCE_TABLES}, parallelism)
+    results = run_concurrently({name: (lambda n=name: extract(n)) for name in SOURCE_TABLES}, parallelism)
     staged: dict[str, StagedBatch] = {n: r for n, r in results.items() if n not in lookup_only}
     counts = {n: (int(r) if n in lookup_only else r.rows) for n, r in results.items()}
     extracts = {name: staged[name].read() for name in staged if counts[name] > 0}
@@ -161,7 +161,7 @@ def refresh_warehouse(
             on_loaded(name)
         return name
 
-    done = _run_concurrently(
+    done = run_concurrently(
         {name: (lambda n=name, h=how, d=dup: load(n, h, d)) for name, how, dup in LOADS if name in outputs},
         parallelism,
     )
@@ -171,24 +171,6 @@ def refresh_warehouse(
     return RefreshResult(True, watermark, clock, counts, [n for n, _, _ in LOADS if n in done])
 
 
-def _run_concurrently(tasks: dict[str, Callable[[], object]], parallelism: int) -> dict[str, object]:
-    """Run independent Spark actions from a small thread pool; on the first failure cancel what
-    has not started, wait for what has, and raise that failure."""
-    pool = ThreadPoolExecutor(max_workers=max(1, parallelism))
-    try:
-        futures = {name: pool.submit(task) for name, task in tasks.items()}
-        finished, pending = wait(futures.values(), return_when=FIRST_EXCEPTION)
-        failed = [f for f in finished if f.exception() is not None]
-        if failed:
-            for f in pending:
-                f.cancel()
-            wait(pending)
-            raise failed[0].exception()
-        return {name: f.result() for name, f in futures.items()}
-    finally:
-        pool.shutdown(wait=True, cancel_futures=True)
-
-
 def warehouse_row_counts(spark: SparkSession, warehouse: Warehouse, tables=LOADED_TABLES) -> DataFrame:
     """``(table_name, rows_after)`` for the warehouse tables that exist."""
     parts = []
