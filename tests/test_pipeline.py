@@ -188,3 +188,11 @@ def test_source_tables_cover_the_declared_schemas(spark, sf001):
     for name in SOURCE_TABLES:
         declared = spark.createDataFrame([], SOURCE_DDL[name]).schema
         assert [(f.name, f.dataType) for f in src.read(name).schema] == [(f.name, f.dataType) for f in declared]
+
+
+def test_csv_autodetect_reads_every_value(spark, sf001):
+    df = load_jobs.csv_autodetect_load(spark, sf001)
+    rows = df.collect()
+    assert len(rows) == warehouse_jobs.dim_users_job(spark, sf001).count()
+    types = dict((f.name, f.dataType.simpleString()) for f in df.schema)
+    assert types["created_at"].startswith("timestamp") and types["date_of_birth"] == "date"
