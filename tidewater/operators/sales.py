@@ -121,13 +121,21 @@ def late_arrival_report(transactions: DataFrame, purchases: DataFrame) -> DataFr
 
 
 def sales_by_province(transactions: DataFrame, primary: DataFrame) -> DataFrame:
-    """Paid revenue by the buyer's current primary-address province (null is one group)."""
-    paid = paid_checkouts(transactions).select("id", "user_id", "total_amount")
-    placed = paid.join(primary.select("user_id", "province"), "user_id", "left")
+    """Paid revenue by the buyer's current primary-address province (null is one group).
+
+    Checkouts are first reduced to one row per buyer, so the join with the addresses moves one
+    row per customer, however active the most active customer is.
+    """
+    per_buyer = (
+        paid_checkouts(transactions)
+        .groupBy("user_id")
+        .agg(F.count("id").alias("_n"), F.sum("total_amount").alias("_amount"))
+    )
+    placed = per_buyer.join(primary.select("user_id", "province"), "user_id", "left")
     return placed.groupBy("province").agg(
-        F.count("id").alias("checkouts"),
-        F.countDistinct("user_id").alias("buyers"),
-        F.sum("total_amount").alias("revenue"),
+        F.sum("_n").cast("bigint").alias("checkouts"),
+        F.count("user_id").alias("buyers"),
+        F.sum("_amount").cast("decimal(26,2)").alias("revenue"),
     )
 
 
@@ -167,13 +175,18 @@ def paid_cart_items(transactions: DataFrame, cart_items: DataFrame) -> DataFrame
 
 
 def units_by_product(transactions: DataFrame, cart_items: DataFrame, variants: DataFrame) -> DataFrame:
-    """Units of paid items per product; null or non-positive quantities are ignored."""
+    """Units of paid items per product; null or non-positive quantities are ignored.
+
+    Items are summed per variant before the variant lookup, so the join sees one row per
+    variant even when one variant holds a large share of all items.
+    """
     items = paid_cart_items(transactions, cart_items).where(F.col("quantity") > 0)
+    per_variant = items.groupBy("product_variant_id").agg(F.sum("quantity").alias("_units"))
     v = variants.select(F.col("id").alias("variant_id"), "product_id")
     return (
-        items.join(v, items["product_variant_id"] == v["variant_id"], "inner")
+        per_variant.join(v, per_variant["product_variant_id"] == v["variant_id"], "inner")
         .groupBy("product_id")
-        .agg(F.sum("quantity").cast("bigint").alias("units"))
+        .agg(F.sum("_units").cast("bigint").alias("units"))
     )
 
 
@@ -226,12 +239,24 @@ def top_products_by_units(transactions: DataFrame, cart_items: DataFrame, varian
 
 
 def tickets_by_event(purchases: DataFrame, prices: DataFrame) -> DataFrame:
-    ok = successful_purchases(purchases)
+    """Tickets and revenue of successful purchases per event, through their price tier.
+
+    Purchases are summed per tier before the tier lookup, so a tier that sells a large share
+    of all tickets is one row in the join.
+    """
+    per_tier = (
+        successful_purchases(purchases)
+        .groupBy("event_price_id")
+        .agg(F.sum("quantity").alias("_tickets"), F.sum("total_amount").alias("_revenue"))
+    )
     tiers = prices.select(F.col("id").alias("tier_id"), "event_id")
     return (
-        ok.join(tiers, ok["event_price_id"] == tiers["tier_id"], "inner")
+        per_tier.join(tiers, per_tier["event_price_id"] == tiers["tier_id"], "inner")
         .groupBy("event_id")
-        .agg(F.sum("quantity").cast("bigint").alias("tickets"), F.sum("total_amount").alias("revenue"))
+        .agg(
+            F.sum("_tickets").cast("bigint").alias("tickets"),
+            F.sum("_revenue").cast("decimal(26,2)").alias("revenue"),
+        )
     )
 
 
