@@ -205,3 +205,58 @@ def test_recommendations_skip_bought_products(spark, sf001):
     assert per_user
     for ranks in per_user.values():
         assert sorted(ranks) == list(range(1, len(ranks) + 1)) and len(ranks) <= 10
+
+
+HELD_OUT = f"""
+WITH paid AS (
+    SELECT id, user_id, cart_id,
+           row_number() OVER (PARTITION BY user_id ORDER BY tracsaction_date DESC, id DESC) AS back,
+           count(*) OVER (PARTITION BY user_id) AS checkouts
+    FROM product_transactions
+    WHERE {PAID} AND cart_id IS NOT NULL AND tracsaction_date IS NOT NULL AND user_id IS NOT NULL
+)
+SELECT id FROM paid WHERE back = 1 AND checkouts >= 2
+"""
+
+
+def _bought(held: str, keep: bool) -> str:
+    """Distinct (user, product) bought in paid checkouts inside (or outside) the held-out ids."""
+    where = f"t.id {'IN' if keep else 'NOT IN'} ({held})"
+    return f"""SELECT DISTINCT t.user_id, v.product_id FROM product_transactions t
+        JOIN cart_items c ON t.cart_id = c.cart_id JOIN product_variants v ON c.product_variant_id = v.id
+        WHERE {PAID} AND c.quantity > 0 AND t.user_id IS NOT NULL AND {where}"""
+
+
+def test_recommendations_find_held_out_purchases(spark, sf001):
+    """Hide every repeat buyer's last paid checkout, learn from the rest, and count the buyers
+    for whom a top-10 list names a product of the hidden checkout they had not bought before.
+    The recommender must do at least 80% as well as recommending the most-bought products."""
+    from tidewater.operators import models
+
+    held = [r[0] for r in duck(sf001, HELD_OUT)[0]]
+    assert len(held) >= 100
+    train_bought = _bought(HELD_OUT, keep=False)
+    truth_sql = f"SELECT * FROM ({_bought(HELD_OUT, keep=True)}) EXCEPT SELECT * FROM ({train_bought})"
+    truth = set(duck(sf001, truth_sql)[0])
+    popular_hits = duck(
+        sf001,
+        f"""WITH train AS ({train_bought}), truth AS ({truth_sql}),
+            pop AS (SELECT product_id, count(*) AS buyers FROM train GROUP BY product_id),
+            ranked AS (
+                SELECT u.user_id, p.product_id,
+                       row_number() OVER (PARTITION BY u.user_id ORDER BY p.buyers DESC, p.product_id) AS r
+                FROM (SELECT DISTINCT user_id FROM truth) u CROSS JOIN pop p
+                WHERE NOT EXISTS (SELECT 1 FROM train b WHERE b.user_id = u.user_id AND b.product_id = p.product_id)
+            )
+            SELECT count(DISTINCT t.user_id) FROM truth t JOIN ranked k USING (user_id, product_id) WHERE k.r <= 10""",
+    )[0][0][0]
+
+    read = lambda name: spark.read.parquet(f"{sf001}/{name}.parquet")
+    ids = spark.createDataFrame([(i,) for i in held], "id bigint")
+    training = read("product_transactions").join(ids, "id", "left_anti")
+    recs = models.recommend_products(
+        training, read("cart_items"), read("product_variants"), read("product_reviews"), 10
+    ).collect()
+    hit_users = {r.user_id for r in recs if (r.user_id, r.product_id) in truth}
+    assert popular_hits > 0
+    assert len(hit_users) >= 0.8 * popular_hits, (len(hit_users), popular_hits)

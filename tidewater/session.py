@@ -18,6 +18,11 @@ SCALE_CONF = {
     "spark.sql.adaptive.localShuffleReader.enabled": "true",
     "spark.sql.files.maxPartitionBytes": "128m",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
+    # Streaming state (de-duplication ids, open hour windows) lives in RocksDB off the JVM heap,
+    # and each micro-batch checkpoints only its changes.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
