@@ -236,3 +236,38 @@ def test_identity_clusters_follow_long_chains_and_shared_contacts(spark):
     assert {got[100 + i] for i in range(40)} == {(100, 40)}
     assert {got[200 + i] for i in range(60)} == {(200, 60)}
     assert got[300] == (300, 1)
+
+
+def test_user_history_chains_versions_of_a_hot_customer_like_a_lead_window(spark):
+    from pyspark.sql import Window
+
+    from tidewater.operators.dimensions import user_history
+
+    schema = (
+        "id bigint, first_name string, last_name string, email string, phone string, gender string, "
+        "date_of_birth date, created_at timestamp_ntz, updated_at timestamp_ntz, deleted_at timestamp_ntz"
+    )
+    hot = [(1, "A", "B", None, None, None, None, d(1), datetime(2024, 2, 1, 0, k // 60, k % 60), None) for k in range(3000)]
+    odd = [
+        (1, "A", "B", None, None, None, None, None, None, None),  # no start time at all: sorts first
+        (2, "C", None, None, None, None, None, d(3), None, None),
+        (2, "C", None, None, None, None, None, d(3), None, None),  # exact repeat
+        (2, "C", "D", None, None, None, None, d(3), d(9), d(10)),
+        (3, None, None, None, None, None, None, d(5), None, None),  # a single version
+        (None, "E", None, None, None, None, None, d(4), d(6), None),  # null id
+        (None, "E", None, None, None, None, None, d(4), d(7), None),
+    ]
+    users = spark.createDataFrame(hot + odd, schema).repartition(8)
+    def key(row):
+        return tuple((v is not None, v) for v in row)
+
+    got = sorted((tuple(r) for r in user_history(users).select("id", "valid_from", "valid_to", "is_current").collect()), key=key)
+
+    starts = users.withColumn("valid_from", F.coalesce("updated_at", "created_at")).select("id", "valid_from").distinct()
+    nxt = F.lead("valid_from").over(Window.partitionBy("id").orderBy("valid_from"))
+    expected = sorted(
+        (tuple(r) for r in starts.withColumn("valid_to", nxt).withColumn("is_current", F.col("valid_to").isNull()).collect()),
+        key=key,
+    )
+    assert len(got) == 3000 + 1 + 2 + 1 + 2
+    assert got == expected

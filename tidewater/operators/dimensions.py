@@ -8,10 +8,11 @@ customer with very many rows therefore never lands whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions.text import full_name
+from tidewater.operators.ranking import next_within_key
 
 AUDIT = ["created_at", "updated_at", "deleted_at"]
 
@@ -74,14 +75,14 @@ def user_history(users: DataFrame) -> DataFrame:
     """Type 2 history: one dated row per distinct ``(id, valid_from)``.
 
     ``valid_from`` = ``updated_at``, else ``created_at``; ``valid_to`` = the next version's
-    ``valid_from``; the last version is current. One shuffle by ``id`` serves both the
-    de-duplication and the ``lead`` window.
+    ``valid_from``; the last version is current. Versions are grouped on ``(id, valid_from)``
+    and chained by global position, so a customer with a huge number of versions is spread
+    over many tasks rather than held by one.
     """
     versions = users.withColumn("valid_from", F.coalesce("updated_at", "created_at"))
-    one_per_start = pick_max_per_key(versions.repartition("id"), ["id", "valid_from"], [])
-    by_id = Window.partitionBy("id").orderBy("valid_from")
+    one_per_start = pick_max_per_key(versions, ["id", "valid_from"], [])
     return (
-        one_per_start.withColumn("valid_to", F.lead("valid_from").over(by_id))
+        next_within_key(one_per_start, "id", "valid_from", "valid_to")
         .withColumn("is_current", F.col("valid_to").isNull())
         .withColumn("fullname", full_name())
         .select(

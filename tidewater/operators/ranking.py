@@ -40,6 +40,23 @@ def global_positions(df: DataFrame, order: list[Column], name: str = "position")
     )
 
 
+def next_within_key(df: DataFrame, key: str, order: str, name: str) -> DataFrame:
+    """``df`` with ``name`` = ``order`` of the following row of the same ``key`` (null for the last).
+
+    The same as ``lead(order) over (partition by key order by order)``, but a key holding a
+    large share of the rows is not sent to one task: rows are numbered along ``(key, order)``
+    with ``global_positions`` and each row meets its successor through an equi-join on the
+    position, a unique key. Rows must be unique on ``(key, order)``; nulls sort first.
+    """
+    positioned = global_positions(df, [F.col(key).asc(), F.col(order).asc()], "_pos")
+    successor = positioned.select(
+        (F.col("_pos") - F.lit(1)).alias("_pos"), F.col(key).alias("_next_key"), F.col(order).alias(name)
+    )
+    joined = positioned.join(successor, "_pos", "left")
+    same_key = F.col(key).eqNullSafe(F.col("_next_key"))
+    return joined.withColumn(name, F.when(same_key, F.col(name))).drop("_pos", "_next_key")
+
+
 def quantile_score(position: Column, n: Column, buckets: int = 5) -> Column:
     """``floor(buckets * (position - 1) / n) + 1``: 1 for the first fifth, ... ``buckets`` for the last."""
     return (F.floor(F.lit(buckets) * (position - F.lit(1)) / n) + F.lit(1)).cast("int")
