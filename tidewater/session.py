@@ -55,10 +55,13 @@ def build_session(
 def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and scratch tables.
 
-    It is the cluster's ``spark.checkpoint.dir``. Only a local-mode session without
-    one gets a fresh temporary folder, so that laptops and tests work unchanged.
+    It is the cluster's ``spark.checkpoint.dir``, or else the checkpoint folder that the
+    application has set. Only a local-mode session without either gets a fresh temporary
+    folder, so that laptops and tests work unchanged. The context's checkpoint folder is set
+    only where there is none.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    current = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or current
     if not root:
         master = spark.sparkContext.master
         if not master.startswith("local"):
@@ -67,7 +70,9 @@ def work_root(spark: SparkSession) -> str:
                 "scratch tables there"
             )
         root = tempfile.mkdtemp(prefix="tidewater-")
-    spark.sparkContext.setCheckpointDir(root)
+    if not current:
+        spark.sparkContext.setCheckpointDir(root)
+        root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 
