@@ -100,7 +100,11 @@ def fit_machine(
             moments[2 * k] = 0.9 * moments[2 * k] + 0.1 * g
             moments[2 * k + 1] = 0.99 * moments[2 * k + 1] + 0.01 * g**2
             value -= 0.05 * (moments[2 * k] / (1 - 0.9**step)) / (np.sqrt(moments[2 * k + 1] / (1 - 0.99**step)) + 1e-6)
-    return FactorisationMachine(names[best], float(w[0]), w[1:].astype(float), v.astype(float))
+    # The threshold lies midway between the highest clean and the lowest toxic texts of the sample.
+    sums = x @ v
+    total = x @ w[1:] + (sums**2 - x @ v**2).sum(1) / 2
+    cut = (np.quantile(total[labels == 0], 0.999) + np.quantile(total[labels == 1], 0.01)) / 2
+    return FactorisationMachine(names[best], float(np.log(THRESHOLD / (1 - THRESHOLD)) - cut), w[1:].astype(float), v.astype(float))
 
 
 def score_toxicity(
