@@ -93,12 +93,12 @@ def unique_runs(text: str, covered: np.ndarray) -> str:
 
 
 def extract_main_text(pages: DataFrame, page_id: str = "page_id", url: str = "url", page: str = "html", run_words: int = 6) -> DataFrame:
-    """``(page_id, url, text, n_repeated)`` for every page: its article's blocks, joined by line breaks.
+    """``(page_id, url, text)`` for every page: its article's blocks, joined by line breaks.
 
     The text outside articles forms one stream of words per host. Its suffixes are ordered by their
     first ``run_words`` words; where neighbours from different pages agree, both pages are covered there.
     A page that marks an article keeps that article whole, whatever other pages repeat of it. A page that marks none keeps the runs
-    that are unique to it and that its markup does not call furniture. ``n_repeated`` counts the covered words.
+    that are unique to it and that its markup does not call furniture.
     Null pages have an empty text; pages without an address share one host.
     """
     kind = pages.schema[page_id].dataType.simpleString()
@@ -139,29 +139,25 @@ def extract_main_text(pages: DataFrame, page_id: str = "page_id", url: str = "ur
     )
     suffixes = parsed.select("host", "page", F.explode(F.array_distinct("suffixes")).alias("suffix"))
     shared = suffixes.groupBy("host", "suffix").agg(F.min("page").alias("a"), F.max("page").alias("b")).where("a <> b").select("host", "suffix")
-    covered = suffixes.join(shared, ["host", "suffix"]).groupBy("host", "page").agg(F.collect_set("suffix").alias("shared"))
+    unmarked = parsed.where("article is null")
+    own = unmarked.select("host", "page", F.explode(F.array_distinct("suffixes")).alias("suffix"))
+    covered = own.join(shared, ["host", "suffix"]).groupBy("host", "page").agg(F.collect_set("suffix").alias("shared"))
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, counts = [], []
-            for article, rest, suffixes, shared in zip(*(batch.column(c).to_pylist() for c in ("article", "rest", "suffixes", "shared")), strict=True):
-                blocks = [b["block"] for b in rest]
-                lengths = [b.count(" ") + 1 for b in blocks]
+            texts = []
+            for rest, suffixes, shared in zip(*(batch.column(c).to_pylist() for c in ("rest", "suffixes", "shared")), strict=True):
+                lengths = [b["block"].count(" ") + 1 for b in rest]
                 hit = np.zeros(sum(lengths), bool)
                 known = set(shared or ())
                 for i, s in enumerate(suffixes):
                     if s in known:
                         hit[i : i + run_words] = True
-                counts.append(int(hit.sum()))
-                if article is None:
-                    parts = np.split(hit, np.cumsum(lengths)[:-1]) if lengths else []
-                    kept = [unique_runs(b["block"], c) for b, c in zip(rest, parts, strict=True) if b["open"]]
-                    article = "\n".join(k for k in kept if k)
-                texts.append(article)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string()), pa.array(counts, pa.int64())], ["page_id", "url", "text", "n_repeated"]
-            )
-
-    joined = parsed.join(covered, ["host", "page"], "left").select("page_id", "url", "article", "rest", "suffixes", "shared")
-    return joined.mapInArrow(assemble, f"page_id {kind}, url string, text string, n_repeated long")
-
+                parts = np.split(hit, np.cumsum(lengths)[:-1]) if lengths else []
+                kept = [unique_runs(b["block"], c) for b, c in zip(rest, parts, strict=True) if b["open"]]
+                texts.append("\n".join(k for k in kept if k))
+            yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())], ["page_id", "url", "text"])
+
+    cleaned = unmarked.join(covered, ["host", "page"], "left").select("page_id", "url", "rest", "suffixes", "shared")
+    marked = parsed.where("article is not null").select("page_id", "url", F.col("article").alias("text"))
+    return marked.unionByName(cleaned.mapInArrow(assemble, f"page_id {kind}, url string, text string"))

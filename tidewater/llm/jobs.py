@@ -41,7 +41,7 @@ def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 def main_text_of_pages(spark: SparkSession, source_dir: str) -> DataFrame:
     """The article text of every web page, and its length in characters."""
     found = extract_main_text(_table(spark, source_dir, "pages"))
-    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "n_repeated")
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
 def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
