@@ -15,6 +15,7 @@ from tidewater.llm.text_arrays import NOT_LETTER, U64, Texts, owned, slices
 
 THRESHOLD = 0.7
 STEM_BYTES = 5
+MIN_Z = 4
 _FILTER_BITS = 20
 
 
@@ -66,7 +67,7 @@ def fit_machine(
     """Fit by Adam on the logistic loss, both labels weighing the same.
 
     ``terms`` has each text's distinct term hashes. The terms whose presence tells the labels
-    apart best (by the z score of their frequencies) take part. ``None`` without both labels.
+    apart best (by the z score of their frequencies, ``MIN_Z`` at least) take part. ``None`` without both labels or such terms.
     """
     if not 0 < labels.sum() < len(labels):
         return None
@@ -77,7 +78,10 @@ def fit_machine(
     p1, p0 = np.bincount(at[ones], minlength=len(names)) / n1, np.bincount(at[~ones], minlength=len(names)) / n0
     both = (p1 * n1 + p0 * n0 + 1) / (len(labels) + 2)
     z = (p1 - p0) / np.sqrt(both * (1 - both) * (1 / n1 + 1 / n0))
-    best = np.sort(np.argsort(-np.abs(z), kind="stable")[:n_terms])
+    best = np.argsort(-np.abs(z), kind="stable")[:n_terms]
+    best = np.sort(best[np.abs(z[best]) >= MIN_Z])
+    if not len(best):
+        return None
     place = np.full(len(names), -1)
     place[best] = np.arange(len(best))
     x = np.zeros((len(terms), len(best)), np.float32)
