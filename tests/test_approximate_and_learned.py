@@ -230,7 +230,7 @@ def _bought(held: str, keep: bool) -> str:
 def test_recommendations_find_held_out_purchases(spark, sf001):
     """Hide every repeat buyer's last paid checkout, learn from the rest, and count the buyers
     for whom a top-10 list names a product of the hidden checkout they had not bought before.
-    The recommender must do at least 80% as well as recommending the most-bought products."""
+    The recommender must do at least as well as recommending the most-bought products."""
     from tidewater.operators import models
 
     held = [r[0] for r in duck(sf001, HELD_OUT)[0]]
@@ -259,4 +259,4 @@ def test_recommendations_find_held_out_purchases(spark, sf001):
     ).collect()
     hit_users = {r.user_id for r in recs if (r.user_id, r.product_id) in truth}
     assert popular_hits > 0
-    assert len(hit_users) >= 0.8 * popular_hits, (len(hit_users), popular_hits)
+    assert len(hit_users) >= popular_hits, (len(hit_users), popular_hits)

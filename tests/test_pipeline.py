@@ -160,7 +160,7 @@ def test_hourly_ticket_sales_counts_each_purchase_once_across_batches(spark, sf0
     target = VersionedTable(spark, f"{root}/target")
     for src, dst in files:
         os.link(src, dst)
-        streams.run_available(streams.start_hourly_ticket_sales(spark, f"{root}/incoming", target, f"{root}/cp"))
+        streams.run_available(streams.start_hourly_ticket_sales(spark, f"{root}/incoming", target, f"{root}/sold", f"{root}/cp"))
     expected, _ = duck(
         sf0001,
         "SELECT date_trunc('hour', transaction_date), count(*), sum(quantity), sum(total_amount) FROM "

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions.text import email_norm, phone_norm
+from tidewater.operators.components import connected_components
 from tidewater.operators.dimensions import latest_users, primary_addresses
 from tidewater.operators.ranking import global_positions, quantile_score
 from tidewater.operators.sales import PRODUCT, TICKET, completed_sales, paid_checkouts
@@ -142,39 +143,14 @@ def identity_links(users: DataFrame) -> DataFrame:
 def identity_clusters(users: DataFrame) -> DataFrame:
     """Connected components of customers linked by a shared e-mail address or phone number.
 
-    Min-label propagation on the bipartite graph customer <-> contact: every contact takes the
-    smallest label of its customers, then every customer the smallest label of its contacts,
-    then every customer jumps to its label's own label (pointer jumping, which shortens long
-    chains of links geometrically). The loop ends when a round changes no label: labels only
-    fall and are always ids of the same component, so it ends with the component's smallest id.
-    Propagation steps are partial aggregates, so a contact shared by a huge number of accounts
-    costs one row per task; the labels are checkpointed every round to cut the lineage.
+    Every contact links its customers to the smallest id among them, so a contact shared by a huge
+    number of accounts adds one link per account; see ``connected_components`` for the rest.
     """
-    work_root(users.sparkSession)
-    edges = identity_links(users).checkpoint()
-    labels = users.select("id").distinct().withColumn("label", F.col("id")).checkpoint()
-    while True:
-        contact_label = edges.join(labels, "id").groupBy("contact").agg(F.min("label").alias("label"))
-        proposed = edges.join(contact_label, "contact").groupBy("id").agg(F.min("label").alias("new_label"))
-        spread = labels.join(proposed, "id", "left").select(
-            "id", F.col("label").alias("old"), F.least("label", F.coalesce("new_label", "label")).alias("label")
-        )
-        parent = labels.select(F.col("id").alias("_pid"), F.col("label").alias("_plabel"))
-        nxt = (
-            spread.join(parent, spread["label"] == parent["_pid"], "left")
-            .select(
-                "id",
-                F.least("label", F.coalesce("_plabel", "label")).alias("label"),
-                "old",
-            )
-            .withColumn("_moved", F.col("label") < F.col("old"))
-            .drop("old")
-            .checkpoint()
-        )
-        moved = nxt.where(F.col("_moved")).limit(1).count()
-        labels = nxt.drop("_moved")
-        if not moved:
-            break
+    contacts = identity_links(users)
+    heads = contacts.groupBy("contact").agg(F.min("id").alias("head"))
+    joined = connected_components(contacts.join(heads, "contact").select("id", "head"), "id", "head")
+    own = users.select("id").distinct()
+    labels = own.join(joined, "id", "left").select("id", F.coalesce("label", "id").alias("label"))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sizes, "label").select(
         F.col("id").alias("user_id"), F.col("label").alias("cluster_id"), "cluster_size"

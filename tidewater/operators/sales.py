@@ -286,6 +286,8 @@ def venue_ticket_sales(
 def abandoned_carts(transactions: DataFrame, cart_items: DataFrame) -> DataFrame:
     """Carts with items whose checkouts never got paid, per day of the cart's latest attempt.
 
+    A refunded checkout was paid once.
+
     The latest attempt is the checkout with the latest ``tracsaction_date`` (then the greatest
     id), picked with a struct ``max`` so a cart with many attempts combines on the map side.
     ``open_value`` sums the latest attempt's amount of each abandoned cart.
@@ -295,7 +297,7 @@ def abandoned_carts(transactions: DataFrame, cart_items: DataFrame) -> DataFrame
         F.col("tracsaction_date").isNotNull().alias("_dated"), "tracsaction_date", "id", "total_amount"
     )
     per_cart = attempts.groupBy("cart_id").agg(
-        F.max(status_is("paid")).alias("_paid"), F.max(latest).alias("_last")
+        F.max(status_is("paid") | status_is("refunded")).alias("_paid"), F.max(latest).alias("_last")
     )
     open_carts = per_cart.where(~F.col("_paid") & F.col("_last.tracsaction_date").isNotNull())
     items = (

@@ -325,7 +325,7 @@ ABANDONED_CARTS_SQL = f"""
 WITH latest AS (
   SELECT cart_id, tracsaction_date, total_amount FROM product_transactions WHERE cart_id IS NOT NULL
   QUALIFY row_number() OVER (PARTITION BY cart_id ORDER BY tracsaction_date DESC NULLS LAST, id DESC) = 1),
-paid AS (SELECT DISTINCT cart_id FROM {_PAID} WHERE cart_id IS NOT NULL),
+paid AS (SELECT DISTINCT cart_id FROM product_transactions WHERE {_NORM} IN ('paid', 'refunded') AND cart_id IS NOT NULL),
 items AS (SELECT cart_id, count(DISTINCT id) AS items FROM cart_items GROUP BY 1)
 SELECT CAST(l.tracsaction_date AS DATE) AS attempt_date, count(*) AS carts, sum(i.items) AS items,
        sum(l.total_amount) AS open_value

@@ -28,8 +28,6 @@ class RunSettings:
     # Segments and recommendations.
     segments: int = 5
     recommendations: int = 10
-    # Late and repeated stream records are accepted this long after their sale time.
-    stream_lateness: str = "45 days"
 
 
 DEFAULT_SETTINGS = RunSettings()

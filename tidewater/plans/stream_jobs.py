@@ -5,7 +5,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewater.plans.settings import DEFAULT_SETTINGS, RunSettings
 from tidewater.session import new_scratch_dir
 from tidewater.sinks.versioned import VersionedTable
 from tidewater.sources.tables import ParquetSource
@@ -28,23 +27,17 @@ def stream_product_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(output)
 
 
-def stream_event_transactions_dedupe(
-    spark: SparkSession, source_dir: str, settings: RunSettings = DEFAULT_SETTINGS
-) -> DataFrame:
+def stream_event_transactions_dedupe(spark: SparkSession, source_dir: str) -> DataFrame:
     root = new_scratch_dir(spark, "stream")
     output = f"{root}/event_transactions"
-    streams.run_available(
-        streams.start_purchase_dedupe(spark, source_dir, output, f"{root}/checkpoint", settings.stream_lateness)
-    )
-    return spark.read.parquet(output)
+    streams.run_available(streams.start_purchase_dedupe(spark, source_dir, output, f"{root}/checkpoint"))
+    return streams.purchases_once(spark, output)
 
 
-def stream_ticket_sales_hourly(
-    spark: SparkSession, source_dir: str, settings: RunSettings = DEFAULT_SETTINGS
-) -> DataFrame:
+def stream_ticket_sales_hourly(spark: SparkSession, source_dir: str) -> DataFrame:
     root = new_scratch_dir(spark, "stream")
     target = VersionedTable(spark, f"{root}/ticket_sales_hourly")
     streams.run_available(
-        streams.start_hourly_ticket_sales(spark, source_dir, target, f"{root}/checkpoint", settings.stream_lateness)
+        streams.start_hourly_ticket_sales(spark, source_dir, target, f"{root}/successful_purchases", f"{root}/checkpoint")
     )
     return target.read()

@@ -25,6 +25,12 @@ def list_subdirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory())
 
 
+def create_marker(spark: SparkSession, path: str) -> None:
+    """An empty file, with the folders above it."""
+    hpath, fs = _path_and_fs(spark, path)
+    fs.create(hpath, False).close()
+
+
 def delete_own_tree(spark: SparkSession, path: str) -> None:
     """Remove a folder this run created itself (callers never pass user paths here)."""
     hpath, fs = _path_and_fs(spark, path)

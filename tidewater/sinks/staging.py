@@ -2,8 +2,9 @@
 
 A batch folder ``<root>/<table>/batch=<id>`` holds numbered versions (``VersionedTable``), so
 writing the same batch again, as a retry does, adds a complete new copy that replaces the old
-one for every reader. Rows are never doubled, and a copy left behind by a run that died is
-simply never read: each run reads and clears only the copy it wrote itself.
+one for every reader. Rows are never doubled. Each run removes only the copy it wrote itself;
+if a run that died has left one behind, clearing also marks the batch as empty, so that no
+reader takes the old copy for the batch.
 """
 
 from __future__ import annotations
@@ -30,8 +31,11 @@ class StagedBatch:
         return self.spark.read.parquet(self.version.path)
 
     def clear(self) -> None:
-        """Remove the copy this run staged (after it has been merged)."""
+        """Leave the batch empty (after it has been merged)."""
         fs.delete_own_tree(self.spark, self.version.path)
+        batch = VersionedTable(self.spark, self.version.path.rpartition("/")[0])
+        if batch.exists():
+            batch.mark_empty()
 
 
 @dataclass

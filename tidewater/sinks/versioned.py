@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.sinks import fs
 
+_EMPTY = "empty"
 _VERSION = re.compile(r"^v(\d{10})(?:-(.+))?$")
 
 
@@ -47,9 +48,14 @@ class VersionedTable:
         """The newest version whose write finished (checked newest first)."""
         for version in reversed(self._versions()):
             if fs.exists(self.spark, f"{version.path}/_SUCCESS"):
-                return version
+                return None if version.tag == _EMPTY else version
         return None
 
+    def mark_empty(self) -> None:
+        """Make the table one that holds nothing, without touching older versions."""
+        number = max((v.number for v in self._versions()), default=0) + 1
+        fs.create_marker(self.spark, f"{self.path}/v{number:010d}-{_EMPTY}/_SUCCESS")
+
     def exists(self) -> bool:
         return self.current_version() is not None
 

@@ -66,35 +66,30 @@ class ParquetSource(Source):
 class JdbcSource(Source):
     """Tables of a JDBC database, read in parallel ranges of a numeric column.
 
-    ``partitioning`` maps a table name to ``(column, lower, upper, num_partitions)``; a table
-    without an entry is read by one task, which suits small lookups only. Bounds only shape
-    the ranges: rows outside them are still read, by the first and last partitions.
+    ``partitioning`` maps a table name to ``(column, lower, upper, num_partitions)``. Bounds only
+    shape the ranges: rows outside them are still read, by the first and last partitions. A table
+    without an entry would be read by one task; only those in ``small_tables`` may be.
     """
 
     spark: SparkSession
     url: str
     properties: dict[str, str] = field(default_factory=dict)
     partitioning: dict[str, tuple[str, int, int, int]] = field(default_factory=dict)
+    small_tables: tuple[str, ...] = ("event_locations",)
     fetch_size: int = 10_000
 
-    def read(self, name: str) -> DataFrame:
-        reader = (
-            self.spark.read.format("jdbc")
-            .option("url", self.url)
-            .option("dbtable", name)
-            .option("fetchsize", str(self.fetch_size))
-        )
-        for key, value in self.properties.items():
-            reader = reader.option(key, value)
+    def options(self, name: str) -> dict[str, str]:
+        """The reader's options for ``name``. Times without a zone stay as the database has them."""
+        found = {"url": self.url, "dbtable": name, "fetchsize": str(self.fetch_size), "preferTimestampNTZ": "true", **self.properties}
         if name in self.partitioning:
             column, lower, upper, parts = self.partitioning[name]
-            reader = (
-                reader.option("partitionColumn", column)
-                .option("lowerBound", str(lower))
-                .option("upperBound", str(upper))
-                .option("numPartitions", str(parts))
-            )
-        return reader.load()
+            found |= {"partitionColumn": column, "lowerBound": str(lower), "upperBound": str(upper), "numPartitions": str(parts)}
+        elif name not in self.small_tables:
+            raise ValueError(f"{name} needs an entry in partitioning, or one task would read all of it")
+        return found
+
+    def read(self, name: str) -> DataFrame:
+        return self.spark.read.format("jdbc").options(**self.options(name)).load()
 
 
 def scan_table(source: Source, name: str) -> DataFrame:
