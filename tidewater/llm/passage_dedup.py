@@ -6,12 +6,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm.fingerprints import bucket_count, in_bucket, shared_fingerprints, split_by
 from tidewater.llm.storage import stored
-from tidewater.llm.text_arrays import _BYTE_VALUES, U64, Texts, mix, owned, powers, prefix_hashes, range_hashes, repeated, slices
+from tidewater.llm.text_arrays import BYTE_VALUES, U64, Texts, mix, owned, powers, prefix_hashes, range_hashes, repeated, slices
 
 ANCHOR = 20
 _PIECES = "bucket int, keys binary, docs binary, starts binary, sizes binary, data binary, done boolean"
@@ -27,7 +28,7 @@ def stretches(texts: Texts, length: int) -> tuple[np.ndarray, np.ndarray, np.nda
     none = np.zeros(0, np.int64)
     if n < length:
         return none.astype(U64), none, none, none
-    prefix = prefix_hashes(_BYTE_VALUES[texts.data])
+    prefix = prefix_hashes(BYTE_VALUES[texts.data])
     _, down = powers(n)
     low = mix((prefix[ANCHOR:] - prefix[:-ANCHOR]) * down[: n - ANCHOR + 1])
     width = 1
@@ -64,62 +65,129 @@ class Suffixes:
 
     def __init__(self, data: np.ndarray, limit: int):
         self.data, self.limit = data, limit
-        self.prefix = prefix_hashes(_BYTE_VALUES[data])
+        self.prefix = prefix_hashes(BYTE_VALUES[data])
         _, self.down = powers(len(data))
+        self.whole = np.zeros(len(data), U64)
+        count = max(0, len(data) - limit + 1)
+        self.whole[:count] = (self.prefix[limit : limit + count] - self.prefix[:count]) * self.down[:count]
         padded = np.concatenate((data, np.zeros(8, np.uint8)))
         self.words = np.lib.stride_tricks.sliding_window_view(padded, 8)[: len(data)].copy().view(">u8").ravel().astype(U64)
 
     def common(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """Length of the common beginning: a binary search for the longest one whose hashes agree."""
-        length, step = np.zeros(len(a), np.int64), 1 << (self.limit.bit_length() - 1)
-        while step:
-            to = np.minimum(length + step, self.limit)
-            same = (self.prefix[a + to] - self.prefix[a]) * self.down[a] == (self.prefix[b + to] - self.prefix[b]) * self.down[b]
-            length = np.where(same, to, length)
-            step >>= 1
+        length = np.where(self.whole[a] == self.whole[b], self.limit, 0)
+        some = np.flatnonzero(length == 0)
+        if len(some):
+            a, b, shared = a[some], b[some], np.zeros(len(some), np.int64)
+            start_a, start_b, down_a, down_b = self.prefix[a], self.prefix[b], self.down[a], self.down[b]
+            step = 1 << (self.limit.bit_length() - 1)
+            while step:
+                to = np.minimum(shared + step, self.limit)
+                same = (self.prefix[a + to] - start_a) * down_a == (self.prefix[b + to] - start_b) * down_b
+                shared = np.where(same, to, shared)
+                step >>= 1
+            length[some] = shared
         return length
 
-    def before(self, a: np.ndarray, b: np.ndarray, or_equal: np.ndarray) -> np.ndarray:
-        length = self.common(a, b)
-        at = np.minimum(length, self.limit - 1)
-        return np.where(length == self.limit, or_equal, self.data[a + at] < self.data[b + at])
-
-    def sort(self, at: np.ndarray, group: np.ndarray) -> np.ndarray:
-        """``at``, whose equal ``group`` stand together, in suffix order within each group: a merge sort of all groups at once."""
-        at = at.copy()
-        first = np.searchsorted(group, group, "left")
-        last = np.searchsorted(group, group, "right")
-        width = 1
-        while len(live := np.flatnonzero(last - first > width)):
-            run = (live - first[live]) // width
-            low = first[live] + (run ^ 1) * width
-            high = np.minimum(low + width, last[live])
-            low = begin = np.minimum(low, high)
-            right = run % 2 == 1
-            while len(open_ := np.flatnonzero(low < high)):
-                middle = (low[open_] + high[open_]) // 2
-                less = self.before(at[middle], at[live[open_]], right[open_])
-                low, high = low.copy(), high.copy()
-                low[open_[less]] = middle[less] + 1
-                high[open_[~less]] = middle[~less]
-            to = live + (low - begin) - np.where(right, width, 0)
-            at[to] = at[live]
-            width *= 2
-        return at
+    def before(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Whether the suffix at ``a`` comes before the one at ``b``; equal ones do not."""
+        at = np.minimum(self.common(a, b), self.limit - 1)
+        return self.data[a + at] < self.data[b + at]
 
     def equal(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """Whether the first ``limit`` bytes are the same, judged by the bytes themselves."""
-        same = np.ones(len(a), bool)
+        same = self.whole[a] == self.whole[b]
         for k in [*range(0, self.limit - 8, 8), self.limit - 8]:
             same &= self.words[a + k] == self.words[b + k]
         return same
 
+    def sort(self, at: np.ndarray, group: np.ndarray) -> np.ndarray:
+        """For each suffix, the first one of its group that begins with the same ``limit`` bytes.
+
+        A merge sort of all groups at once (equal ``group`` stand together). Each suffix starts as a run of its own; runs merge in pairs, and
+        suffixes that turn out as equal neighbours go on as one, so that a string with many copies is soon a single entry.
+        """
+        same_as = np.arange(len(at))
+        live = np.arange(len(at))
+        start = np.searchsorted(group, group, "left")
+        run = (start << 31) | (np.arange(len(at)) - start)
+        while True:
+            # Runs are blocks of equal numbers; a run's partner, if any, stands next to it.
+            blocks = np.flatnonzero(np.concatenate(([True], run[1:] != run[:-1]))) if len(run) else run
+            number, ends = run[blocks], np.append(blocks[1:], len(run))
+            alone = np.ones(len(blocks), bool)
+            same_group = number[1:] >> 31 == number[:-1] >> 31
+            alone[1:] &= ~same_group
+            alone[:-1] &= ~same_group
+            if alone.all():
+                break
+            if alone.any():  # such a group is in order
+                stay = np.repeat(~alone, ends - blocks)
+                live, run = live[stay], run[stay]
+                continue
+            paired = np.zeros(len(blocks), bool)
+            paired[:-1] = number[1:] == number[:-1] ^ 1
+            paired[:-1] &= number[:-1] & 1 == 0
+            partner = np.arange(len(blocks)) + paired
+            partner[1:] -= paired[:-1]
+            block = np.repeat(np.arange(len(blocks)), ends - blocks)
+            has = partner != np.arange(len(blocks))
+            own, low, high = blocks[block], np.where(has, blocks[partner], 0)[block], np.where(has, ends[partner], 0)[block]
+            begin = np.where(low < high, np.minimum(own, low), own)
+            first_other = low.copy()
+            right = run & 1 == 1
+            while len(some := np.flatnonzero(low < high)):
+                middle = (low[some] + high[some]) // 2
+                a, b = at[live[middle]], at[live[some]]
+                # The left run's equal suffixes go first.
+                less = np.where(right[some], ~self.before(b, a), self.before(a, b))
+                low[some[less]] = middle[less] + 1
+                high[some[~less]] = middle[~less]
+            to = begin + (np.arange(len(live)) - own) + (low - first_other)
+            order = np.empty_like(to)
+            order[to] = np.arange(len(to))
+            live, run = live[order], run[order]
+            run = (run >> 31 << 31) | ((run & 0x7FFFFFFF) >> 1)
+            near = np.flatnonzero(run[1:] == run[:-1])
+            near = near[self.equal(at[live[near]], at[live[near + 1]])]
+            if len(near):
+                again = np.zeros(len(live), bool)
+                again[near + 1] = True
+                head = np.maximum.accumulate(np.where(again, 0, np.arange(len(live))))
+                same_as[live[again]] = live[head[again]]
+                live, run = live[~again], run[~again]
+        while (further := same_as[same_as] != same_as).any():
+            same_as[further] = same_as[same_as[further]]
+        return same_as
+
+
+def gather(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The bytes of all ranges, one after the other."""
+    to = np.concatenate(([0], np.cumsum(sizes)))
+    return data[np.arange(to[-1]) + np.repeat(starts - to[:-1], sizes)]
+
+
+def in_smaller_document(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, docs: np.ndarray) -> np.ndarray:
+    """Whether a range's whole content is also a range of a smaller document; equal hashes are verified by the bytes."""
+    content = owned(mix(range_hashes(prefix_hashes(BYTE_VALUES[data]), starts, starts + sizes)), sizes)
+    some = np.flatnonzero(repeated(content)[0])
+    out = np.zeros(len(starts), bool)
+    if len(some):
+        order = some[np.lexsort((docs[some], content[some]))]
+        head = np.concatenate(([True], content[order][1:] != content[order][:-1]))
+        first = order[np.maximum.accumulate(np.where(head, np.arange(len(order)), 0))]
+        later = docs[first] < docs[order]
+        order, first = order[later], first[later]
+        if len(order):
+            same = gather(data, starts[order], sizes[order]) == gather(data, starts[first], sizes[order])
+            out[order] = np.logical_and.reduceat(same, np.cumsum(sizes[order]) - sizes[order])
+    return out
+
 
 def earlier_strings(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, keys: np.ndarray, docs: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Runs of strings of ``length`` bytes that a stretch of a smaller document has too: stretch, and first and last start.
 
-    Suffixes that share key and first eight bytes are put in order; neighbours whose common beginning
-    reaches ``length`` are compared byte by byte.
+    Suffixes that share key and first eight bytes are sorted together, others cannot begin with the same string.
     """
     suffixes = Suffixes(data, length)
     counts = ends - starts - length + 1
@@ -128,19 +196,13 @@ def earlier_strings(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, keys
     group = mix(suffixes.words[at] ^ mix(keys[owner].astype(U64)))
     some = np.flatnonzero(repeated(group)[0])
     some = some[np.argsort(group[some], kind="stable")]
-    place = np.zeros(len(data), np.int64)
-    place[at] = np.arange(len(at))
-    ordered = suffixes.sort(at[some], group[some])
-    ranks = place[ordered]
-    same = np.zeros(len(ordered), bool)
-    if len(ordered) > 1:
-        near = np.flatnonzero(suffixes.common(ordered[:-1], ordered[1:]) == length)
-        same[near + 1] = suffixes.equal(ordered[near], ordered[near + 1])
     covered = np.zeros(len(at), bool)
-    if len(ordered):
-        heads = np.flatnonzero(~same)
-        smallest = np.minimum.reduceat(docs[owner[ranks]], heads)[np.cumsum(~same) - 1]
-        covered[ranks] = smallest < docs[owner[ranks]]
+    if len(some):
+        same_as = suffixes.sort(at[some], group[some])
+        own = docs[owner[some]]
+        smallest = own.copy()
+        np.minimum.at(smallest, same_as, own)
+        covered[some] = smallest[same_as] < own
     begins = covered.copy()
     begins[1:] &= ~covered[:-1] | (owner[1:] != owner[:-1])
     stops = covered.copy()
@@ -149,6 +211,32 @@ def earlier_strings(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, keys
     return owner[first], at[first], at[last]
 
 
+def documents_packed(documents: DataFrame) -> DataFrame:
+    """``(doc_id, n_bytes, packed)``: texts in compressed form, as they are twice dealt out by document."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = pa.Codec("zstd")
+        for batch in batches:
+            texts = batch.column("text").cast(pa.binary())
+            packed = pa.array([codec.compress(t.as_buffer(), asbytes=True) for t in texts], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pc.binary_length(texts).cast(pa.int64()), packed], ["doc_id", "n_bytes", "packed"])
+
+    return documents.select("doc_id", "text").mapInArrow(pack, "doc_id long, n_bytes long, packed binary")
+
+
+def unpacked(batches: Iterator[pa.RecordBatch], size: int = 1 << 25) -> Iterator[pa.RecordBatch]:
+    """Batches of about ``size`` bytes with ``text`` in place of its compressed form."""
+    codec = pa.Codec("zstd")
+    for batch in batches:
+        total, at = np.cumsum(batch.column("n_bytes").to_numpy()), 0
+        while at < batch.num_rows:
+            to = max(at + 1, int(np.searchsorted(total, (total[at - 1] if at else 0) + size, "right")))
+            part = batch.slice(at, to - at)
+            at = to
+            texts = [codec.decompress(p.as_buffer(), n, asbytes=True) if n else b"" for p, n in zip(part.column("packed"), part.column("n_bytes").to_pylist(), strict=True)]
+            yield part.set_column(part.schema.get_field_index("packed"), "text", pa.array(texts, pa.binary()))
+
+
 def remove_earlier_passages(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = 50) -> DataFrame:
     """``(doc_id, n_bytes, n_removed, n_spans, kept)``: every document without the passages that an earlier one has.
 
@@ -172,7 +260,7 @@ def remove_earlier_passages(documents: DataFrame, doc_id: str = "doc_id", text:
     sought = shared.groupBy("doc_id").agg(F.collect_list("key").alias("keys")).join(copies, "doc_id", "left_anti")
 
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", 1 << 23):
+        for batch in unpacked(batches):
             rows = []
             found = []
             for part in slices(iter([batch]), "text"):
@@ -183,27 +271,18 @@ def remove_earlier_passages(documents: DataFrame, doc_id: str = "doc_id", text:
                 wanted = owned(lists.flatten().to_numpy().view(U64), np.repeat(np.arange(len(texts)), lists.value_lengths().to_numpy()))
                 hit = np.isin(owned(keys, owner), wanted)
                 keys, starts, ends, owner = keys[hit], starts[hit], ends[hit], owner[hit]
-                same = owned(texts.hashes(starts, ends, lower=False), keys)
                 docs = part.column("doc_id").to_numpy()
                 sizes = ends - starts
-                offset = np.concatenate(([0], np.cumsum(sizes)))
-                data = texts.data[np.arange(offset[-1]) + np.repeat(starts - offset[:-1], sizes)]
-                found.append((keys, same, docs[owner], starts - texts.starts[owner], sizes, data))
-            keys, same, docs, starts, sizes, data = (np.concatenate(x) for x in zip(*found, strict=True))
-            order = np.lexsort((docs, same))
-            head = np.ones(len(order), bool)
-            head[1:] = same[order][1:] != same[order][:-1]
-            smallest = docs[order][np.maximum.accumulate(np.where(head, np.arange(len(order)), 0))] if len(order) else docs
-            done = np.zeros(len(order), bool)
-            done[order] = smallest < docs[order]
-            offset = np.concatenate(([0], np.cumsum(sizes)))
+                found.append((keys, docs[owner], starts - texts.starts[owner], sizes, gather(texts.data, starts, sizes)))
+            keys, docs, starts, sizes, data = (np.concatenate(x) for x in zip(*found, strict=True))
+            offset = np.cumsum(sizes) - sizes
+            done = in_smaller_document(data, offset, sizes, docs)
             bucket = (keys >> U64(32)).astype(np.int64)
             for is_done, part in ((True, np.flatnonzero(done)), (False, np.flatnonzero(~done))):
                 for b, at in split_by(np.argsort(bucket[part], kind="stable"), bucket[part]):
                     at = part[at]
                     size = sizes[at]
-                    to = np.concatenate(([0], np.cumsum(size)))
-                    body = b"" if is_done else data[np.arange(to[-1]) + np.repeat(offset[at] - to[:-1], size)].tobytes()
+                    body = b"" if is_done else gather(data, offset[at], size).tobytes()
                     rows.append((b, keys[at].astype("<u4").tobytes(), docs[at].tobytes(), starts[at].astype("<u4").tobytes(), size.astype("<u4").tobytes(), pa.compress(body, "zstd", asbytes=True), is_done))
             columns = [*zip(*rows, strict=True)] or [[]] * 7
             kinds = [pa.int32(), *[pa.binary()] * 5, pa.bool_()]
@@ -221,20 +300,24 @@ def remove_earlier_passages(documents: DataFrame, doc_id: str = "doc_id", text:
                 open_.append((keys, docs, starts, sizes, np.frombuffer(pa.decompress(row["data"], int(sizes.sum()), "zstd", asbytes=True), np.uint8)))
         if open_:
             keys, docs, starts, sizes, data = (np.concatenate(x) for x in zip(*open_, strict=True))
-            to = np.cumsum(sizes)
-            stretch, first, last = earlier_strings(data, to - sizes, to, keys, docs, length)
-            shift = starts[stretch] - (to - sizes)[stretch]
+            at = np.cumsum(sizes) - sizes
+            done = in_smaller_document(data, at, sizes, docs)
+            out.append((docs[done], starts[done], (starts + sizes)[done]))
+            keys, docs, starts, sizes, at = keys[~done], docs[~done], starts[~done], sizes[~done], at[~done]
+            stretch, first, last = earlier_strings(data, at, at + sizes, keys, docs, length)
+            shift = starts[stretch] - at[stretch]
             out.append((docs[stretch], first + shift, last + shift + length))
         docs, begins, ends = (np.concatenate(x) for x in zip(*out, strict=True))
         return pa.table({"doc_id": docs, "begin": begins.astype(np.int64), "end": ends.astype(np.int64)})
 
-    pieces = known.join(sought, "doc_id").mapInArrow(cut_out, _PIECES)
+    packed = documents_packed(named)
+    pieces = packed.where("doc_id is not null").join(sought, "doc_id").mapInArrow(cut_out, _PIECES)
     ranges = pieces.groupBy("bucket").applyInArrow(compare, "doc_id long, begin long, end long")
     covered = ranges.groupBy("doc_id").agg(F.array_sort(F.collect_set(F.struct("begin", "end"))).alias("ranges"))
     marks = covered.unionByName(copies.withColumn("ranges", F.expr(f"array(named_struct('begin', 0L, 'end', {2**40}L))")))
 
     def strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
+        for whole in unpacked(batches):
             for batch in slices(iter([whole]), "text"):
                 texts = Texts(batch.column("text"))
                 rows = []
@@ -252,4 +335,4 @@ def remove_earlier_passages(documents: DataFrame, doc_id: str = "doc_id", text:
                 columns = [pa.array(c, k) for c, k in zip(zip(*rows, strict=True), [*[pa.int64()] * 3, pa.binary()], strict=True)]
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    return named.join(marks, "doc_id", "left").mapInArrow(strip, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    return packed.join(marks, "doc_id", "left").mapInArrow(strip, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")

@@ -22,9 +22,10 @@ NOT_LETTER = np.ones(256, bool)
 NOT_LETTER[[*range(65, 91), *range(97, 123), *range(128, 256)]] = False
 
 _BASE = 0x9E3779B97F4A7C15 | 1
-_BYTE_VALUES = np.random.Generator(np.random.PCG64(20_240_607)).integers(1, 2**63, 256, dtype=np.uint64)
-_LOWER_VALUES = _BYTE_VALUES.copy()
-_LOWER_VALUES[65:91] = _BYTE_VALUES[97:123]
+#: What each byte adds to a hash.
+BYTE_VALUES = np.random.Generator(np.random.PCG64(20_240_607)).integers(1, 2**63, 256, dtype=np.uint64)
+_LOWER_VALUES = BYTE_VALUES.copy()
+_LOWER_VALUES[65:91] = BYTE_VALUES[97:123]
 _powers: dict[str, np.ndarray] = {"up": np.ones(1, U64), "down": np.ones(1, U64)}
 
 
@@ -100,7 +101,7 @@ class Texts:
 
     def hashes(self, starts: np.ndarray, ends: np.ndarray, lower: bool) -> np.ndarray:
         """64-bit hashes of byte ranges, with A-Z read as a-z where ``lower``."""
-        return mix(range_hashes(prefix_hashes((_LOWER_VALUES if lower else _BYTE_VALUES)[self.data]), starts, ends))
+        return mix(range_hashes(prefix_hashes((_LOWER_VALUES if lower else BYTE_VALUES)[self.data]), starts, ends))
 
     def piece(self, i: int) -> bytes:
         return self.data[self.starts[i] : self.ends[i]].tobytes()
