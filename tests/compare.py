@@ -18,7 +18,7 @@ TABLES = (
 
 def duck(folder: str, sql: str) -> list[tuple]:
     con = duckdb.connect()
-    for t in TABLES:
+    for t in (*TABLES, "checkout_changes"):
         path = os.path.join(folder, f"{t}.parquet")
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
     rel = con.execute(sql)

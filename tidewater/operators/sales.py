@@ -331,3 +331,64 @@ def event_capacity_fill(
         "event_id", "location_id", "capacity", tickets.alias("tickets_sold"),
         F.when(usable, tickets / F.col("capacity")).cast("double").alias("fill_rate"),
     )
+
+
+def checkout_status_daily(changes: DataFrame, first_day: str, last_day: str) -> DataFrame:
+    """Checkouts and their value in each status at the end of every day, rebuilt from a change log.
+
+    A change holds from the day it was made until a later one (by ``change_id``) replaces it. Each state
+    adds to its status on its first day and takes away on the next state's; running totals over
+    the days of a status then give every day, with or without changes.
+    """
+    made = F.to_date(F.coalesce("updated_at", "created_at"))
+    state = F.struct("change_id", F.lower(F.regexp_replace("transaction_status", r"^\s+|\s+$", "")).alias("status"), "total_amount")
+    per_day = changes.where(made.isNotNull()).groupBy("id", made.alias("day")).agg(F.max(state).alias("state"))
+    order = Window.partitionBy("id").orderBy("day")
+    upto = per_day.withColumn("state", F.max("state").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    spans = upto.withColumn("until", F.lead("day").over(order)).select("day", "until", "state.status", "state.total_amount")
+    first, last = F.lit(first_day).cast("date"), F.lit(last_day).cast("date")
+    begins = spans.select(F.greatest("day", first).alias("day"), "status", F.lit(1).alias("n"), F.col("total_amount").alias("amount"))
+    ends = spans.where("until is not null").select(
+        F.greatest("until", first).alias("day"), "status", F.lit(-1).alias("n"), (-F.col("total_amount")).alias("amount")
+    )
+    steps = begins.unionByName(ends).where(F.col("day") <= last).groupBy("status", "day").agg(F.sum("n").alias("n"), F.sum("amount").alias("amount"))
+    days = steps.select("status").distinct().withColumn("day", F.explode(F.sequence(first, last)))
+    filled = days.withColumnRenamed("status", "_s").join(
+        steps.withColumnRenamed("day", "_d"), F.col("_s").eqNullSafe(F.col("status")) & (F.col("day") == F.col("_d")), "left"
+    )
+    running = Window.partitionBy("_s").orderBy("day")
+    return (
+        filled.select(
+            "day", F.col("_s").alias("status"), F.sum("n").over(running).cast("bigint").alias("checkouts"),
+            F.sum("amount").over(running).cast("decimal(26,2)").alias("amount"),
+        )
+        .where("checkouts > 0")
+    )
+
+
+def monthly_sales_cube(
+    transactions: DataFrame, primary: DataFrame, purchases: DataFrame, prices: DataFrame, events: DataFrame, locations: DataFrame
+) -> DataFrame:
+    """Sales, distinct buyers and revenue by month, channel and province, with every subtotal.
+
+    The ``..._total`` columns tell a subtotal's null from a missing month or province.
+    """
+    one = lambda df, key, value: df.select(F.col(key).alias("_key"), F.col(value).alias("_value")).groupBy("_key").agg(F.max("_value").alias("_value"))
+    products = paid_checkouts(transactions).dropDuplicates(["id"]).join(one(primary, "user_id", "province"), F.col("user_id") == F.col("_key"), "left")
+    products = products.select(F.col("tracsaction_date").alias("sold_at"), F.lit("products").alias("channel"), F.col("_value").alias("province"), "user_id", "total_amount")
+    venue = one(events, "id", "location_id").select(F.col("_key").alias("event_id"), F.col("_value").alias("location_id"))
+    place = one(locations, "id", "province").select(F.col("_key").alias("location_id"), F.col("_value").alias("province"))
+    tier = one(prices, "id", "event_id").select(F.col("_key").alias("event_price_id"), F.col("_value").alias("event_id"))
+    tickets = successful_purchases(purchases).dropDuplicates(["id"]).join(
+        tier.join(venue, "event_id", "left").join(place, "location_id", "left").select("event_price_id", "province"), "event_price_id", "left"
+    )
+    tickets = tickets.select(F.col("transaction_date").alias("sold_at"), F.lit("tickets").alias("channel"), "province", "user_id", "total_amount")
+    sold = products.unionByName(tickets).withColumn("month", F.trunc(F.to_date("sold_at"), "month"))
+    # One row per buyer and cell first: the cube then copies these, not every sale.
+    cells = sold.groupBy("month", "channel", "province", "user_id").agg(F.count(F.lit(1)).alias("n"), F.sum("total_amount").alias("amount"))
+    return cells.cube("month", "channel", "province").agg(
+        *((F.grouping(c) == 1).alias(f"{c}_total") for c in ("month", "channel", "province")),
+        F.sum("n").cast("bigint").alias("sales"),
+        F.countDistinct("user_id").alias("buyers"),
+        F.sum("amount").cast("decimal(26,2)").alias("revenue"),
+    )

@@ -48,6 +48,18 @@ def sales_by_province(spark: SparkSession, source_dir: str) -> DataFrame:
     return sales.sales_by_province(s.read("product_transactions"), primary_addresses(s.read("user_addresses")))
 
 
+def checkout_status_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sales.checkout_status_daily(_src(spark, source_dir).read("checkout_changes"), "2026-06-01", "2026-08-31")
+
+
+def monthly_sales_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _src(spark, source_dir)
+    return sales.monthly_sales_cube(
+        s.read("product_transactions"), primary_addresses(s.read("user_addresses")), s.read("event_transactions"),
+        s.read("event_prices"), s.read("ticketed_events"), s.read("event_locations"),
+    )
+
+
 def product_rating_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return sales.product_rating_summary(_src(spark, source_dir).read("product_reviews"))
 
@@ -230,6 +242,30 @@ WITH p AS (
 SELECT p.province, count(*) AS checkouts, count(DISTINCT t.user_id) AS buyers, sum(t.total_amount) AS revenue
 FROM {_PAID} t LEFT JOIN p ON t.user_id = p.user_id GROUP BY 1
 """
+CHECKOUT_STATUS_DAILY_SQL = f"""
+WITH days AS (SELECT CAST(range AS DATE) AS day FROM range(TIMESTAMP '2026-06-01', TIMESTAMP '2026-09-01', INTERVAL 1 DAY)),
+made AS (SELECT DISTINCT id, change_id, total_amount, {_NORM} AS status, coalesce(updated_at, created_at) AS made_at FROM checkout_changes),
+states AS (
+  SELECT day, id, status, total_amount FROM days JOIN made ON made_at < day + INTERVAL 1 DAY
+  QUALIFY row_number() OVER (PARTITION BY day, id ORDER BY change_id DESC) = 1)
+SELECT day, status, count(*) AS checkouts, sum(total_amount) AS amount FROM states GROUP BY 1, 2
+"""
+MONTHLY_SALES_CUBE_SQL = f"""
+WITH p AS (
+  SELECT user_id, province FROM user_addresses WHERE is_primary AND deleted_at IS NULL
+  QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY updated_at DESC NULLS LAST, created_at DESC, id DESC) = 1),
+sold AS (
+  SELECT date_trunc('month', tracsaction_date)::DATE AS month, 'products' AS channel, p.province, t.user_id, t.total_amount
+  FROM (SELECT DISTINCT * FROM {_PAID}) t LEFT JOIN p ON t.user_id = p.user_id
+  UNION ALL
+  SELECT date_trunc('month', transaction_date)::DATE, 'tickets', l.province, t.user_id, t.total_amount
+  FROM {_SUCCESS} t LEFT JOIN (SELECT DISTINCT id, event_id FROM event_prices) e ON t.event_price_id = e.id
+  LEFT JOIN (SELECT DISTINCT id, location_id FROM ticketed_events) v ON e.event_id = v.id
+  LEFT JOIN (SELECT DISTINCT id, province FROM event_locations) l ON v.location_id = l.id)
+SELECT month, channel, province, grouping(month) = 1 AS month_total, grouping(channel) = 1 AS channel_total,
+       grouping(province) = 1 AS province_total, count(*) AS sales, count(DISTINCT user_id) AS buyers, sum(total_amount) AS revenue
+FROM sold GROUP BY CUBE (month, channel, province)
+"""
 PRODUCT_RATING_SUMMARY_SQL = """
 SELECT product_id, count(id) AS reviews, count(rating) AS rated, avg(rating) AS avg_rating,
        count(*) FILTER (WHERE rating = 5) AS five_star,
