@@ -184,6 +184,14 @@ def in_smaller_document(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray,
     return out
 
 
+def by_key(keys: np.ndarray, sizes: np.ndarray, size: int = 1 << 20) -> Iterator[np.ndarray]:
+    """Positions in parts of about ``size`` bytes that never divide a key, to keep the arrays of a part small."""
+    order = np.argsort(keys, kind="stable")
+    before = np.cumsum(sizes[order]) - sizes[order]
+    first = np.searchsorted(keys[order], keys[order], "left")
+    yield from np.split(order, np.flatnonzero(np.diff(before[first] // size)) + 1)
+
+
 def earlier_strings(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, keys: np.ndarray, docs: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Runs of strings of ``length`` bytes that a stretch of a smaller document has too: stretch, and first and last start.
 
@@ -224,7 +232,7 @@ def documents_packed(documents: DataFrame) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(pack, "doc_id long, n_bytes long, packed binary")
 
 
-def unpacked(batches: Iterator[pa.RecordBatch], size: int = 1 << 25) -> Iterator[pa.RecordBatch]:
+def unpacked(batches: Iterator[pa.RecordBatch], size: int = 1 << 22) -> Iterator[pa.RecordBatch]:
     """Batches of about ``size`` bytes with ``text`` in place of its compressed form."""
     codec = pa.Codec("zstd")
     for batch in batches:
@@ -256,7 +264,7 @@ def remove_earlier_passages(documents: DataFrame, doc_id: str = "doc_id", text:
     firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
     copies = digests.join(firsts, "digest").where("doc_id > first").select("doc_id").distinct()
 
-    shared = shared_fingerprints(known, anchors(length), buckets)
+    shared = shared_fingerprints(known, anchors(length), buckets, chunk=1 << 20)
     sought = shared.groupBy("doc_id").agg(F.collect_list("key").alias("keys")).join(copies, "doc_id", "left_anti")
 
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -288,6 +296,15 @@ def remove_earlier_passages(documents: DataFrame, doc_id: str = "doc_id", text:
             kinds = [pa.int32(), *[pa.binary()] * 5, pa.bool_()]
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], [x.split()[0] for x in _PIECES.split(", ")])
 
+    def ranges_in(data: np.ndarray, keys: np.ndarray, docs: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> list[tuple[np.ndarray, ...]]:
+        at = np.cumsum(sizes) - sizes
+        done = in_smaller_document(data, at, sizes, docs)
+        whole = docs[done], starts[done], (starts + sizes)[done]
+        keys, docs, starts, sizes, at = keys[~done], docs[~done], starts[~done], sizes[~done], at[~done]
+        stretch, first, last = earlier_strings(data, at, at + sizes, keys, docs, length)
+        shift = starts[stretch] - at[stretch]
+        return [whole, (docs[stretch], first + shift, last + shift + length)]
+
     def compare(pieces: pa.Table) -> pa.Table:
         out: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
         open_ = []
@@ -300,13 +317,9 @@ def remove_earlier_passages(documents: DataFrame, doc_id: str = "doc_id", text:
                 open_.append((keys, docs, starts, sizes, np.frombuffer(pa.decompress(row["data"], int(sizes.sum()), "zstd", asbytes=True), np.uint8)))
         if open_:
             keys, docs, starts, sizes, data = (np.concatenate(x) for x in zip(*open_, strict=True))
-            at = np.cumsum(sizes) - sizes
-            done = in_smaller_document(data, at, sizes, docs)
-            out.append((docs[done], starts[done], (starts + sizes)[done]))
-            keys, docs, starts, sizes, at = keys[~done], docs[~done], starts[~done], sizes[~done], at[~done]
-            stretch, first, last = earlier_strings(data, at, at + sizes, keys, docs, length)
-            shift = starts[stretch] - at[stretch]
-            out.append((docs[stretch], first + shift, last + shift + length))
+            offset = np.cumsum(sizes) - sizes
+            for part in by_key(keys, sizes):
+                out += ranges_in(gather(data, offset[part], sizes[part]), keys[part], docs[part], starts[part], sizes[part])
         docs, begins, ends = (np.concatenate(x) for x in zip(*out, strict=True))
         return pa.table({"doc_id": docs, "begin": begins.astype(np.int64), "end": ends.astype(np.int64)})
 
