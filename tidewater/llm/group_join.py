@@ -140,7 +140,7 @@ def similar_documents(documents: DataFrame, doc_id: str = "doc_id", text: str =
 
     1. Documents of equal sets are one class, led by its smallest id.
     2. A class can have a link only if other documents have enough of its shingles; others need no comparison.
-    3. Of the rest, those that share a min-hash band form families (a pair at the threshold is missed with a chance below 1 in 10 million).
+    3. Of the rest, those that share a min-hash band form families (at 80 per cent or more, a pair is missed with a chance below 1 in 10 million; far lower thresholds miss some).
     4. Families are joined with their groups (``linked_components``); a large one is dealt out as pairs of chunks.
     """
     named = documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")).where("doc_id is not null")
