@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.predicates import change_filter, watermark_literal
 from tidewater.functions.text import email_norm, full_name, is_blank, normalized_status, phone_norm
-from tidewater.operators.merge import MergeConflictError, merge_upsert, replace_groups
+from tidewater.operators.merge import MergeConflictError, changed_rows, merge_upsert, replace_groups
 from tidewater.session import new_scratch_dir
+from tidewater.sinks import fs
 from tidewater.sinks.csv_transfer import read_csv_typed, write_csv
-from tidewater.sinks.loads import Warehouse, staged_load
+from tidewater.sinks.loads import Warehouse, load_batch, staged_load
 from tidewater.sinks.staging import StagingArea
 from tidewater.sinks.versioned import VersionedTable
 
@@ -181,6 +182,35 @@ def test_versioned_table_reads_newest_complete_version(spark):
     assert [v.number for v in table.committed()] == [1, 2]
 
 
+def test_load_writes_only_key_ranges_that_change(spark):
+    table = VersionedTable(spark, new_scratch_dir(spark, "ranges"))
+    ddl = "id bigint, v string"
+    first = spark.range(40).selectExpr("id", "'old' AS v")
+    assert load_batch(table, first, keys_per_range=10)
+    # One unchanged row, one changed, one new within the old ranges' numbering and one without a key.
+    batch = spark.createDataFrame([(3, "old"), (15, "new"), (95, "new"), (None, "new")], ddl)
+    assert load_batch(table, batch)
+    written = table.committed()[-1]
+    assert set(fs.list_subdirs(spark, written.path)) == {"key_range=-1", "key_range=1", "key_range=9"}
+    want = {i: "old" for i in range(40)} | {15: "new", 95: "new", None: "new"}
+    assert table.read().count() == len(want) and {r.id: r.v for r in table.read().collect()} == want
+    assert table.superseded() == [f"{table.committed()[0].path}/key_range=1"]
+    assert not load_batch(table, batch.where("id IS NOT NULL"))
+    # A key with two equal rows is another group than one with a single row.
+    groups = spark.createDataFrame([(7, "a"), (7, "a"), (8, None)], ddl)
+    assert load_batch(table, groups, how="replace_groups")
+    assert not load_batch(table, groups, how="replace_groups")
+    assert load_batch(table, groups.distinct(), how="replace_groups")
+    assert sorted(map(str, (r.v for r in table.read().where("id IN (7, 8)").collect()))) == ["None", "a"]
+
+
+def test_changed_rows_tell_nulls_in_different_columns_apart(spark):
+    ddl = "id bigint, a bigint, b bigint"
+    target = spark.createDataFrame([(1, None, 5), (2, 5, 5)], ddl)
+    batch = spark.createDataFrame([(1, 5, None), (2, 5, 5), (None, 1, 1)], ddl)
+    assert {r.id for r in changed_rows(target, batch, "id", False).collect()} == {1, None}
+
+
 def test_staging_retry_replaces_the_batch(spark):
     staging = StagingArea(spark, new_scratch_dir(spark, "staging"))
     batch = spark.range(5)
@@ -197,10 +227,10 @@ def test_staged_load_creates_target_clears_staging_and_skips_empty_batches(spark
     assert result.written and result.rows_staged == 2
     assert staging.read("t", 7) is None
     again = staged_load(batch, "t", warehouse, staging, batch_id=7)
-    assert again.written and warehouse.read("t").count() == 2
+    assert not again.written and warehouse.read("t").count() == 2
     empty = staged_load(batch.limit(0), "t", warehouse, staging, batch_id=8)
     assert not empty.written
-    assert len(warehouse.table("t").committed()) == 2
+    assert len(warehouse.table("t").committed()) == 1
 
 
 def test_merge_replace_mode_is_idempotent_with_repeated_batch_keys(spark):

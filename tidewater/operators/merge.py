@@ -75,6 +75,29 @@ def latest_per_key(source: DataFrame, key: str, order_by: list[str]) -> DataFram
     return source.groupBy(key).agg(best).select(key, *[F.col(f"_best.{c}").alias(c) for c in payload])
 
 
+def changed_rows(target: DataFrame, source: DataFrame, key: str, whole_groups: bool) -> DataFrame:
+    """Batch rows without those of keys for which ``target`` already holds the same rows.
+
+    With ``whole_groups`` a key may own several rows, which are compared together. Otherwise only keys
+    with one row on both sides can be left out, since repeats need the merge's own rules. Rows
+    are compared by count and two 64-bit hash sums, so a hot key costs one row per task.
+    """
+    source = align_to_target(source, target)
+    values = [*source.columns, *[F.isnull(c) for c in source.columns]]
+
+    def contents(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(key).agg(
+            F.count(F.lit(1)).alias("_rows"),
+            F.sum(F.xxhash64(*values).cast("decimal(20,0)")).alias("_sum"),
+            F.sum(F.xxhash64(F.lit(1), *values).cast("decimal(20,0)")).alias("_other_sum"),
+        )
+
+    same = contents(source).join(contents(target.join(source.select(key), key, "left_semi")), [key, "_rows", "_sum", "_other_sum"])
+    if not whole_groups:
+        same = same.where(F.col("_rows") == 1)
+    return source.join(same.select(key), key, "left_anti").select(*source.columns)
+
+
 def _matched_keys(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
     """Target keys that occur in the batch (the build side of the semi-join is the batch)."""
     return target.select(key).join(source.select(key), key, "left_semi")
@@ -129,10 +152,11 @@ def merge_upsert(
         return source
     source = align_to_target(source, target)
     if on_duplicate == "replace":
-        ambiguous = matched_source_duplicates(target, source, key).select(key)
-        target = target.join(ambiguous, key, "left_anti").select(*target.columns)
-        updated = merge_update_matched(target, source.join(ambiguous, key, "left_anti"), key)
-        inserted = source.join(_matched_keys(target, source, key), key, "left_anti")
+        repeated = source.where(F.col(key).isNotNull()).groupBy(key).count().where("count > 1").select(key)
+        single = source.join(repeated, key, "left_anti")
+        kept = target.join(repeated, key, "left_anti").select(*target.columns)
+        updated = merge_update_matched(kept, single, key)
+        inserted = source.join(_matched_keys(target, single, key), key, "left_anti")
         return updated.unionByName(inserted, allowMissingColumns=True).select(*target.columns)
     if on_duplicate == "error":
         if matched_source_duplicates(target, source, key).limit(1).count():

@@ -33,8 +33,8 @@ from tidewater.operators import facts
 from tidewater.plans.parallel import run_concurrently
 from tidewater.plans.settings import DEFAULT_SETTINGS, RunSettings
 from tidewater.session import new_scratch_dir
-from tidewater.sinks.loads import Warehouse, apply_batch
-from tidewater.sinks.staging import StagedBatch, StagingArea
+from tidewater.sinks.loads import Warehouse, load_batch
+from tidewater.sinks.staging import StagedBatch, StagingArea, written_once
 from tidewater.sources.extract import extract_table
 from tidewater.sources.schema_check import require_valid_sources
 from tidewater.sources.tables import SOURCE_TABLES, ParquetSource, Source
@@ -154,9 +154,9 @@ def refresh_warehouse(
     outputs = build_outputs(extracts, source, lookups)
 
     def load(name: str, how: str, on_duplicate: str | None) -> str:
-        target = warehouse.table(name)
-        merged = apply_batch(target.read(), outputs[name], "id", how, on_duplicate or "error", _VERSION_ORDER)
-        target.write(merged)
+        batch, remove = written_once(outputs[name])
+        load_batch(warehouse.table(name), batch, "id", how, on_duplicate or "error", _VERSION_ORDER)
+        remove()
         if on_loaded is not None:
             on_loaded(name)
         return name
