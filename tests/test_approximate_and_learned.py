@@ -9,8 +9,10 @@ from collections import defaultdict
 import duckdb
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import duck
+from tidewater.operators.demand import daily_category_units
 from tidewater.plans import extract_jobs, report_jobs
 
 PAID = "lower(trim(transaction_status)) = 'paid'"
@@ -260,3 +262,17 @@ def test_recommendations_find_held_out_purchases(spark, sf001):
     hit_users = {r.user_id for r in recs if (r.user_id, r.product_id) in truth}
     assert popular_hits > 0
     assert len(hit_users) >= popular_hits, (len(hit_users), popular_hits)
+
+
+def test_demand_forecast_is_as_good_as_last_months_average(spark, data_root):
+    sales = f"{data_root}/sf0.1"
+    out = report_jobs.category_demand_forecast(spark, sales).collect()
+    june, july = ([r for r in out if r.day.month == m] for m in (6, 7))
+    assert len(june) == 30 * len({r.category_id for r in out}) and len(july) == 31 * len({r.category_id for r in out})
+    assert all(r.forecast is not None and r.forecast >= 0 for r in out) and all(r.units is None for r in july)
+    tables = [spark.read.parquet(f"{sales}/{t}.parquet") for t in ("product_transactions", "cart_items", "product_variants", "products")]
+    recent = daily_category_units(*tables).where("day >= '2026-05-04' and day < '2026-06-01'")
+    average = {r.category_id: r.total / 28 for r in recent.groupBy("category_id").agg(F.sum("units").alias("total")).collect()}
+    baseline = sum(abs(average.get(r.category_id, 0) - r.units) for r in june)
+    assert sum(r.units for r in june) >= 1000
+    assert sum(abs(r.forecast - r.units) for r in june) <= 1.05 * baseline

@@ -69,12 +69,35 @@ def customer_rfm_segments(transactions: DataFrame, as_of: date, buckets: int = 5
     Scores come from exact positions in a total order (ties broken by user id), computed by
     :func:`global_positions` rather than one global sort in a single task.
     """
-    work_root(transactions.sparkSession)
     per_user = paid_checkouts(transactions).groupBy("user_id").agg(
         F.max(F.to_date("tracsaction_date")).alias("_last"),
         F.count(F.lit(1)).alias("frequency"),
         F.sum("total_amount").alias("monetary"),
     )
+    return _rfm_scores(per_user, as_of, buckets)
+
+
+def customer_rfm_segments_by_channel(transactions: DataFrame, purchases: DataFrame, as_of: date, buckets: int = 5) -> DataFrame:
+    """The same scores over checkouts and ticket purchases together, with the number of sales in each channel."""
+    per_user = (
+        completed_sales(transactions.dropDuplicates(["id"]), purchases)
+        .where(F.col("user_id").isNotNull())
+        .groupBy("user_id")
+        .agg(
+            F.count(F.when(F.col("channel") == PRODUCT, 1)).alias("product_sales"),
+            F.count(F.when(F.col("channel") == TICKET, 1)).alias("ticket_sales"),
+            F.max(F.to_date("sold_at")).alias("_last"),
+            F.count(F.lit(1)).alias("frequency"),
+            F.sum("total_amount").cast("decimal(26,2)").alias("monetary"),
+        )
+    )
+    return _rfm_scores(per_user, as_of, buckets)
+
+
+def _rfm_scores(per_user: DataFrame, as_of: date, buckets: int) -> DataFrame:
+    """Scores from each customer's last sale date ``_last``, ``frequency`` and ``monetary``; other columns stay in front."""
+    work_root(per_user.sparkSession)
+    channels = [c for c in per_user.columns if c not in ("user_id", "_last", "frequency", "monetary")]
     per_user = per_user.withColumn(
         "recency_days", F.datediff(F.lit(as_of), F.col("_last")).cast("int")
     ).drop("_last").checkpoint()
@@ -85,7 +108,7 @@ def customer_rfm_segments(transactions: DataFrame, as_of: date, buckets: int = 5
     scored = global_positions(scored, [F.col("monetary").asc(), uid], "_m")
     total = F.lit(n)
     return scored.select(
-        "user_id", "recency_days", "frequency", "monetary",
+        "user_id", *channels, "recency_days", "frequency", "monetary",
         quantile_score(F.col("_r"), total, buckets).alias("r_score"),
         quantile_score(F.col("_f"), total, buckets).alias("f_score"),
         quantile_score(F.col("_m"), total, buckets).alias("m_score"),

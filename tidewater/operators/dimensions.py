@@ -71,6 +71,12 @@ def latest_users(users: DataFrame) -> DataFrame:
     return shape_users(latest)
 
 
+def user_versions(users: DataFrame) -> DataFrame:
+    """One row per distinct ``(id, valid_from)``: ``valid_from`` = ``updated_at``, else ``created_at``."""
+    versions = users.withColumn("valid_from", F.coalesce("updated_at", "created_at"))
+    return pick_max_per_key(versions, ["id", "valid_from"], [])
+
+
 def user_history(users: DataFrame) -> DataFrame:
     """Type 2 history: one dated row per distinct ``(id, valid_from)``.
 
@@ -79,10 +85,8 @@ def user_history(users: DataFrame) -> DataFrame:
     and chained by global position, so a customer with a huge number of versions is spread
     over many tasks rather than held by one.
     """
-    versions = users.withColumn("valid_from", F.coalesce("updated_at", "created_at"))
-    one_per_start = pick_max_per_key(versions, ["id", "valid_from"], [])
     return (
-        next_within_key(one_per_start, "id", "valid_from", "valid_to")
+        next_within_key(user_versions(users), "id", "valid_from", "valid_to")
         .withColumn("is_current", F.col("valid_to").isNull())
         .withColumn("fullname", full_name())
         .select(

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.operators import basket, customers, models, sales
+from tidewater.operators import basket, customers, demand, models, sales
+from tidewater.operators.as_of import sales_with_customer
 from tidewater.operators.dimensions import primary_addresses
 from tidewater.operators.sales import completed_sales, paid_checkouts
 from tidewater.plans.settings import DEFAULT_SETTINGS, RunSettings
@@ -126,6 +127,22 @@ def customer_rfm_segments(spark: SparkSession, source_dir: str, settings: RunSet
     return customers.customer_rfm_segments(_src(spark, source_dir).read("product_transactions"), settings.as_of)
 
 
+def customer_rfm_segments_by_channel(spark: SparkSession, source_dir: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+    s = _src(spark, source_dir)
+    return customers.customer_rfm_segments_by_channel(s.read("product_transactions"), s.read("event_transactions"), settings.as_of)
+
+
+def sales_customer_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _src(spark, source_dir)
+    return sales_with_customer(s.read("product_transactions"), s.read("users"))
+
+
+def category_demand_forecast(spark: SparkSession, source_dir: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+    s = _src(spark, source_dir)
+    daily = demand.daily_category_units(*[s.read(t) for t in ("product_transactions", "cart_items", "product_variants", "products")])
+    return demand.category_demand_forecast(daily, settings.forecast_test_from, settings.as_of, settings.forecast_until)
+
+
 def monthly_active_buyers(spark: SparkSession, source_dir: str) -> DataFrame:
     s = _src(spark, source_dir)
     return customers.monthly_active_buyers(s.read("product_transactions"), s.read("event_transactions"))
@@ -357,6 +374,32 @@ SELECT user_id, recency_days, frequency, monetary,
   CAST(floor(5 * (row_number() OVER (ORDER BY monetary, user_id) - 1) / n) + 1 AS INTEGER) AS m_score
 FROM u, n
 """
+CUSTOMER_RFM_BY_CHANNEL_SQL = f"""
+WITH s AS (SELECT DISTINCT * FROM {_SALES}),
+u AS (
+  SELECT user_id, count(*) FILTER (channel = 'product') AS product_sales, count(*) FILTER (channel = 'ticket') AS ticket_sales,
+         CAST(date_diff('day', max(CAST(sold_at AS DATE)), DATE '2026-07-01') AS INTEGER) AS recency_days,
+         count(*) AS frequency, sum(total_amount) AS monetary
+  FROM s WHERE user_id IS NOT NULL GROUP BY 1),
+n AS (SELECT count(*) AS n FROM u)
+SELECT user_id, product_sales, ticket_sales, recency_days, frequency, monetary,
+  CAST(floor(5 * (row_number() OVER (ORDER BY recency_days DESC NULLS FIRST, user_id) - 1) / n) + 1 AS INTEGER) AS r_score,
+  CAST(floor(5 * (row_number() OVER (ORDER BY frequency, user_id) - 1) / n) + 1 AS INTEGER) AS f_score,
+  CAST(floor(5 * (row_number() OVER (ORDER BY monetary, user_id) - 1) / n) + 1 AS INTEGER) AS m_score
+FROM u, n
+"""
+SALES_CUSTOMER_AS_OF_SQL = """
+WITH v AS (
+  SELECT id, coalesce(updated_at, created_at) AS valid_from, max(first_name || ' ' || last_name) AS fullname, max(phone) AS phone
+  FROM users GROUP BY 1, 2),
+h AS (SELECT *, lead(valid_from) OVER w AS valid_to, row_number() OVER w AS number FROM v WINDOW w AS (PARTITION BY id ORDER BY valid_from))
+SELECT t.id, t.user_id, t.tracsaction_date AS transaction_date, t.total_amount,
+  CASE WHEN h.id IS NULL THEN 'none' WHEN h.valid_from <= t.tracsaction_date THEN 'at_sale' ELSE 'first_known' END AS version_match,
+  h.valid_from, h.fullname, h.phone
+FROM product_transactions t LEFT JOIN h ON h.id = t.user_id AND t.tracsaction_date IS NOT NULL
+  AND (h.valid_from <= t.tracsaction_date OR h.number = 1) AND (h.valid_to > t.tracsaction_date OR h.valid_to IS NULL
+       OR (h.number = 1 AND h.valid_from > t.tracsaction_date))
+"""
 ABANDONED_CARTS_SQL = f"""
 WITH latest AS (
   SELECT cart_id, tracsaction_date, total_amount FROM product_transactions WHERE cart_id IS NOT NULL

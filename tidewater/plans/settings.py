@@ -20,6 +20,9 @@ class RunSettings:
     # Reports: the as-of date for recency, and the cut-off between history and outcome.
     as_of: date = date(2026, 7, 1)
     model_cutoff: datetime = datetime(2026, 5, 1)
+    # Demand forecast: its test period starts here and ends at the as-of date; the last day forecast.
+    forecast_test_from: date = date(2026, 6, 1)
+    forecast_until: date = date(2026, 7, 31)
     # Market-basket pairs must be bought together in at least this many baskets.
     min_baskets: int = 3
     # Audit sample: fraction kept per status, and the seed that makes it repeatable.
