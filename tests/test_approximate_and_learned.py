@@ -264,8 +264,9 @@ def test_recommendations_find_held_out_purchases(spark, sf001):
     assert len(hit_users) >= popular_hits, (len(hit_users), popular_hits)
 
 
-def test_demand_forecast_is_as_good_as_last_months_average(spark, data_root):
-    sales = f"{data_root}/sf0.1"
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1"])
+def test_demand_forecast_is_as_good_as_last_months_average(spark, data_root, folder):
+    sales = f"{data_root}/{folder}"
     out = report_jobs.category_demand_forecast(spark, sales).collect()
     june, july = ([r for r in out if r.day.month == m] for m in (6, 7))
     assert len(june) == 30 * len({r.category_id for r in out}) and len(july) == 31 * len({r.category_id for r in out})
