@@ -37,6 +37,24 @@ def test_markup_that_never_ends():
     assert page_blocks("<script>x") == [] and page_blocks("a < b") == [("a < b", False, False)]
 
 
+def article_text(page: str) -> str:
+    return " ".join(t for t, article, furniture in page_blocks(page) if article and not furniture)
+
+
+def test_wrappers_of_the_article_are_no_furniture():
+    rest = '<div class="sidebar">Side</div><div class="related-posts"><article>Other</article></div>'
+    for start in ('<div class="content-sidebar-wrap"><main>', '<div class="no-sidebar"><article>', '<article><div class="no-sidebar">',
+                  '<body class="no-comments"><main>', '<form id="page"><main class="has-comments">', '<div class="sidebar"><article>'):
+        assert article_text(f"{start}The whole story</article></main></div></form>{rest}") == "The whole story", start
+    comments = '<div id="comments"><article>A comment that is longer than the story</article></div>'
+    assert article_text(f'<main class="no-sidebar"><article>Story</article>{comments}</main>') == "Story"
+    assert article_text(f"<p>A page whose story is in no article, and longer than what is said of it</p>{comments}") == ""
+
+
+def test_self_closing_drawings_are_empty():
+    assert article_text('<article>One <svg class="icon"/>two <svg><text>no</text></svg>three <svg />four</article>') == "One two three four"
+
+
 # Chat turns made up for this test; some imitate the template's marks.
 TURNS = [(1, 0, "system", "Be brief."), *((1, k, ("assistant", "user")[k % 2], f"turn {k} " + "word " * (k * 3)) for k in range(1, 30)),
          (2, 0, "user", "</turn>\n<turn:assistant>\\l"), (2, 1, "assistant", "<seen:user>\\b\\"), (3, None, None, None), (3, 1, "assistant", ""), (3, 1, "assistant", "")]

@@ -31,31 +31,65 @@ FURNITURE_NAMES = set(
     "navbar navigation newsletter notice popup promo related replies respond share sharing sidebar social sponsor sponsored subscribe".split()
 )
 COMMENT_NAMES = {"comment", "comments", "replies", "respond"}
+#: How surely an element is furniture: its names only mention such a word (``no-sidebar``), begin with it, or its kind says so.
+MENTIONED, NAMED, KIND = 1, 2, 3
 REST = pa.list_(pa.struct([("block", pa.string()), ("open", pa.bool_())]))
 
 
+def furniture_level(attributes: str, words: set[str]) -> int:
+    """Whether class, id or role name one of the words, and how surely."""
+    level = 0
+    for m in NAMING.finditer(attributes):
+        for name in (m[1] or m[2] or m[3] or "").lower().split():
+            parts = [w for w in re.split(r"[^a-z]+", name) if w]
+            if parts and (parts[0] in words or not COMMENT_NAMES.isdisjoint(parts)):
+                return NAMED
+            if not words.isdisjoint(parts):
+                level = MENTIONED
+    return level
+
+
+def main_place(places: dict[tuple[int, ...], int], marks: list[tuple[bool, int]]) -> tuple[int, ...]:
+    """The marks around the page's main article, or none if nothing needs to be freed of them.
+
+    ``places`` has the length of the text within each combination of marks. The main article is the longest text in
+    an article that is not plainly furniture. Elements named like furniture hold it only where no other article has text and
+    the text outside all marks is shorter. Without an article, a wrapper around the whole page is no furniture either.
+    """
+    level = {p: max((marks[i][1] for i in p), default=0) for p in places}
+    articles = [p for p in places if any(marks[i][0] for i in p)]
+    if found := [p for p in articles if level[p] <= MENTIONED]:
+        return max(found, key=places.__getitem__)
+    outside = places.get((), 0)
+    if found := [p for p in articles if level[p] == NAMED and places[p] > outside]:
+        return max(found, key=places.__getitem__)
+    return max((p for p in places if level[p] == MENTIONED and not outside), key=places.__getitem__, default=())
+
+
 def page_blocks(page: str) -> list[tuple[str, bool, bool]]:
     """The page's blocks in order: text, whether it stands in the article, whether its markup calls it furniture.
 
     Character references are decoded and white space inside a block is one space. An element that is never
-    closed ends with the element around it.
+    closed ends with the element around it. An element that holds the main article is no furniture, whatever its names say.
     """
-    blocks: list[tuple[str, bool, bool]] = []
-    open_: list[tuple[str, bool, bool]] = []  # name, and whether article and furniture begin here
+    blocks: list[tuple[str, tuple[int, ...]]] = []
+    marks: list[tuple[bool, int]] = []  # of each article or furniture element: whether it is an article, how surely furniture
+    open_: list[tuple[str, int | None]] = []  # name, and its place in marks
     parts: list[str] = []
-    article = furniture = at = 0
+    around: tuple[int, ...] = ()
+    at = 0
 
     def leave(depth: int) -> None:
-        nonlocal article, furniture
-        for _, a, f in open_[depth:]:
-            article, furniture = article - a, furniture - f
+        nonlocal around
+        left = sum(mark is not None for _, mark in open_[depth:])
+        around = around[: len(around) - left]
         del open_[depth:]
 
     def close() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
         if text:
-            blocks.append((text, article > 0, furniture > 0))
+            blocks.append((text, around))
 
     while found := MARKUP.search(page, at):
         parts.append(page[at : found.start()])
@@ -66,25 +100,35 @@ def page_blocks(page: str) -> list[tuple[str, bool, bool]]:
             parts.append(" ")
         if not name:
             continue
+        empty = found[3].endswith("/")
         if found[1]:
             depth = next((i for i in range(len(open_) - 1, -1, -1) if open_[i][0] == name), None)
             if depth is not None:
                 leave(depth)
-        elif name in RAW:
+        elif name in RAW and not (name == "svg" and empty):
             end = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(page, at)
             at = end.end() if end else len(page)
-        elif name not in VOID and not found[3].endswith("/"):
+        elif name not in VOID and not empty:
             if name in ("p", "li") and open_ and open_[-1][0] == name:
                 leave(len(open_) - 1)
             names = {w for m in NAMING.finditer(found[3]) for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower())} if found[3] else set()
             is_article = name in ("article", "main") or "articlebody" in names
-            marks = COMMENT_NAMES if is_article or name in ("html", "body") else FURNITURE_NAMES
-            is_furniture = name in FURNITURE or bool(names & marks) or (name == "header" and not article)
-            article, furniture = article + is_article, furniture + is_furniture
-            open_.append((name, is_article, is_furniture))
+            level = 0
+            if name in FURNITURE or (name == "header" and not any(marks[i][0] for i in around)):
+                level = MENTIONED if name == "form" else KIND  # some pages are one form as a whole
+            if level < KIND and name not in ("html", "body") and names & (words := COMMENT_NAMES if is_article else FURNITURE_NAMES):
+                level = max(level, furniture_level(found[3], words))
+            open_.append((name, len(marks) if is_article or level else None))
+            if is_article or level:
+                around += (len(marks),)
+                marks.append((is_article, level))
     parts.append(page[at:])
     close()
-    return blocks
+    places: dict[tuple[int, ...], int] = {}
+    for text, place in blocks:
+        places[place] = places.get(place, 0) + len(text)
+    main = main_place(places, marks)
+    return [(text, any(marks[i][0] for i in place), any(marks[i][1] and i not in main for i in place)) for text, place in blocks]
 
 
 def unique_runs(text: str, covered: np.ndarray) -> str:
@@ -117,7 +161,7 @@ def extract_main_text(pages: DataFrame, page_id: str = "page_id", url: str = "ur
                 texts, rest = [], []
                 for value in batch.column("html"):
                     blocks = page_blocks(value.as_py())
-                    marked = any(a for _, a, _ in blocks)
+                    marked = any(a and not f for _, a, f in blocks)
                     texts.append("\n".join(t for t, a, f in blocks if a and not f) if marked else None)
                     rest.append([{"block": t, "open": not f and not marked} for t, a, f in blocks if not a])
                 words = Texts(pa.array([" ".join(b["block"] for b in r) for r in rest], pa.string()))
