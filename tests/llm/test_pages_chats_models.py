@@ -32,6 +32,17 @@ def test_repeated_runs_go_where_no_article_is_marked(spark):
     assert all(got[i].startswith(f"{i}th story") and common not in got[i] for i in range(5)) and got[9] == common
 
 
+def test_copies_and_quotes_stay_where_no_article_is_marked(spark):
+    words = lambda name, n: " ".join(f"{name}x{k}" for k in range(n))
+    menu, quote = words("menu", 12), words("quote", 15)
+    stories = {i: words(f"s{i}", 20) + (f" {quote}" if i < 5 else "") for i in range(120)}
+    pages = [(i, f"http://h/{i}", f"<p>{menu}</p><p>{story}</p>") for i, story in stories.items()]
+    pages += [(1000 + i, f"http://h/copy{i}", pages[7][2]) for i in range(30)]
+    pages += [(2000 + i, f"http://small/{i}", f"<p>{quote}</p>") for i in range(8)]
+    got = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert got == stories | {1000 + i: stories[7] for i in range(30)} | {2000 + i: quote for i in range(8)}
+
+
 def test_markup_that_never_ends():
     assert page_blocks("<article>a<!-- b") == [("a", True, False)]
     assert page_blocks("<script>x") == [] and page_blocks("a < b") == [("a < b", False, False)]

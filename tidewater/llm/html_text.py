@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
 from collections.abc import Iterator
@@ -136,20 +137,35 @@ def unique_runs(text: str, covered: np.ndarray) -> str:
     return " ".join(w for w, c in zip(text.split(" "), covered, strict=True) if not c)
 
 
-def extract_main_text(pages: DataFrame, page_id: str = "page_id", url: str = "url", page: str = "html", run_words: int = 6) -> DataFrame:
+def content_key(text: str) -> int:
+    """Equal for pages of equal text."""
+    return int.from_bytes(hashlib.blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
+
+
+def extract_main_text(
+    pages: DataFrame,
+    page_id: str = "page_id",
+    url: str = "url",
+    page: str = "html",
+    run_words: int = 10,
+    min_pages: int = 5,
+    min_page_percent: int = 5,
+) -> DataFrame:
     """``(page_id, url, text)`` for every page: its article's blocks, joined by line breaks.
 
     The text outside articles forms one stream of words per host. Its suffixes are ordered by their
-    first ``run_words`` words; where neighbours from different pages agree, both pages are covered there.
-    A page that marks an article keeps that article whole, whatever other pages repeat of it. A page that marks none keeps the runs
-    that are unique to it and that its markup does not call furniture.
+    first ``run_words`` words; where neighbours from ``min_pages`` pages and ``min_page_percent`` of the host's pages agree,
+    these pages are covered there. Pages of equal text count once, so copies do not empty each other, and what a few pages
+    quote stays however large the host is.
+    A page that marks an article keeps that article whole, whatever other pages repeat of it. A page that marks none keeps the
+    words that are not covered and that its markup does not call furniture.
     Null pages have an empty text; pages without an address share one host.
     """
     kind = pages.schema[page_id].dataType.simpleString()
     named = pages.select(
         F.col(page_id).alias("page_id"),
         F.col(url).alias("url"),
-        F.xxhash64(F.col(page_id), F.col(url), F.col(page)).alias("page"),
+        F.monotonically_increasing_id().alias("page"),
         F.coalesce(F.lower(F.regexp_extract(url, r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1)), F.lit("")).alias("host"),
         F.coalesce(F.col(page), F.lit("")).alias("html"),
     )
@@ -169,20 +185,39 @@ def extract_main_text(pages: DataFrame, page_id: str = "page_id", url: str = "ur
                 runs, owner, at = shingle_hashes(words.hashes(starts, ends, lower=True), first, run_words)
                 cuts = np.searchsorted(owner, np.arange(batch.num_rows + 1)).astype(np.int32)
                 suffixes = pa.ListArray.from_arrays(cuts, pa.array(runs.view(np.int64)))
+                contents = [content_key(t if t is not None else "\n".join(b["block"] for b in r)) for t, r in zip(texts, rest, strict=True)]
                 yield pa.RecordBatch.from_arrays(
-                    [*(batch.column(c) for c in ("page_id", "url", "page", "host")), pa.array(texts, pa.string()), pa.array(rest, REST), suffixes],
-                    ["page_id", "url", "page", "host", "article", "rest", "suffixes"],
+                    [
+                        *(batch.column(c) for c in ("page_id", "url", "page", "host")),
+                        pa.array(contents, pa.int64()),
+                        pa.array(texts, pa.string()),
+                        pa.array(rest, REST),
+                        suffixes,
+                    ],
+                    ["page_id", "url", "page", "host", "content", "article", "rest", "suffixes"],
                 )
 
     parsed = stored(
         named.mapInArrow(
             parse,
-            f"page_id {kind}, url string, page long, host string, article string, rest array<struct<block:string,open:boolean>>, suffixes array<long>",
+            f"page_id {kind}, url string, page long, host string, content long, article string, rest array<struct<block:string,open:boolean>>, suffixes array<long>",
         ),
         "page-blocks",
     )
-    suffixes = parsed.select("host", "page", F.explode(F.array_distinct("suffixes")).alias("suffix"))
-    shared = suffixes.groupBy("host", "suffix").agg(F.min("page").alias("a"), F.max("page").alias("b")).where("a <> b").select("host", "suffix")
+    contents = parsed.groupBy("host", "content").agg(F.min("page").alias("first"), F.count(F.lit(1)).alias("copies"))
+    # Stored, so that its size is known and the pages need no shuffle to meet it.
+    copied = stored(contents.where("copies > 1").select("host", "content", "first"), "page-copies")
+    different = parsed.select("host", "content", "page", "suffixes").join(copied, ["host", "content"], "left").where("first is null or first = page")
+    sizes = contents.groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
+    shared = (
+        different.select("host", F.explode(F.array_distinct("suffixes")).alias("suffix"))
+        .groupBy("host", "suffix")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .where(F.col("n") >= min_pages)
+        .join(sizes, "host")
+        .where(100 * F.col("n") >= min_page_percent * F.col("pages"))
+        .select("host", "suffix")
+    )
     unmarked = parsed.where("article is null")
     own = unmarked.select("host", "page", F.explode(F.array_distinct("suffixes")).alias("suffix"))
     covered = own.join(shared, ["host", "suffix"]).groupBy("host", "page").agg(F.collect_set("suffix").alias("shared"))
