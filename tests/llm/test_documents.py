@@ -127,13 +127,16 @@ def test_overlapping_sources_share_their_documents():
     assert share_out({}, {}) == {}
 
 
-def test_packing_round_trip(documents, texts):
+def test_packing_round_trip(spark, documents, texts):
     import os
 
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     tokenizer.encode_special_tokens = True
+    odd = [(-1, "a" + " " * 1_100_000 + "b"), (-2, "\n" * 1_100_000)]
+    texts = texts + odd
+    documents = documents.select("doc_id", "text").union(spark.createDataFrame(odd, "doc_id long, text string"))
     want = {i: [*tokenizer.encode(t or "", add_special_tokens=False).ids, 1] for i, t in texts}
     rows = pack_documents(documents, tokens=256, segments=8).collect()
     got: dict[int, list[int]] = {i: [] for i in want}

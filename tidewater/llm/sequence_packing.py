@@ -24,6 +24,25 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+class Encoder:
+    """Token ids of texts. ``tokenizer`` is the vocabulary's tokenizer file, as text."""
+
+    def __init__(self, ranks: dict[bytes, int], tokenizer: str) -> None:
+        import tiktoken
+
+        self.fast = tiktoken.Encoding("byte_level", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.tokenizer, self.thorough = tokenizer, None
+
+    def ids(self, text: str) -> np.ndarray:
+        try:
+            return self.fast.encode_to_numpy(text, disallowed_special=())
+        except ValueError:  # it cannot split about a million white-space characters in a row
+            from tokenizers import Tokenizer
+
+            self.thorough = self.thorough or Tokenizer.from_str(self.tokenizer)
+            return np.array(self.thorough.encode(text, add_special_tokens=False).ids, np.uint32)
+
+
 @dataclass
 class Piece:
     doc_id: object
@@ -122,18 +141,17 @@ def pack_documents(
     little-endian), ``doc_tokens``, and its ``sequence_id`` and ``offset`` there. A task packs the documents that it reads
     and keeps a bounded pool of pieces, so nothing is shuffled; each task ends with sequences of a
     power of two. Null texts are empty and consist of the end id. ``vocabulary`` is a byte-level rank file,
-    by default ``byte_bpe_50k.tiktoken`` in the folder TOKENIZER_DIR names; only the driver reads it.
+    by default ``byte_bpe_50k.tiktoken`` in the folder TOKENIZER_DIR names, with its tokenizer file (``.json``) beside it;
+    only the driver reads them.
     """
-    ranks = documents.sparkSession.sparkContext.broadcast(
-        read_ranks(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    )
+    path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    with open(f"{os.path.splitext(path)[0]}.json", encoding="utf-8") as file:
+        files = documents.sparkSession.sparkContext.broadcast((read_ranks(path), file.read()))
     named = documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     kind = named.schema["doc_id"].dataType
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import tiktoken
-
-        encoder = tiktoken.Encoding("byte_level", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks.value, special_tokens={})
+        encoder = Encoder(*files.value)
         packer, count, base = Packer(tokens, segments, loss), 0, TaskContext.get().partitionId() << 33
         arrow_kind, rows = None, []
 
@@ -156,8 +174,7 @@ def pack_documents(
         for batch in batches:
             arrow_kind = batch.schema.field("doc_id").type
             for key, value in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
-                ids = encoder.encode_to_numpy(value.as_py() or "", disallowed_special=())
-                ids = np.append(ids, end_id).astype("<u4")
+                ids = np.append(encoder.ids(value.as_py() or ""), end_id).astype("<u4")
                 placed(packer.add(Piece(key, 0, len(ids), ids)))
                 if len(rows) >= 2000:
                     yield flush()
