@@ -133,8 +133,7 @@ def test_packing_round_trip(spark, documents, texts):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
-    odd = [(-1, "a" + " " * 1_100_000 + "b"), (-2, "\n" * 1_100_000)]
+    odd = [(-1, "a" + " " * 1_100_000 + "b"), (-2, "\n" * 1_100_000), (-3, "one <|endoftext|>\n\n<|endoftext|><|endoftext")]
     texts = texts + odd
     documents = documents.select("doc_id", "text").union(spark.createDataFrame(odd, "doc_id long, text string"))
     want = {i: [*tokenizer.encode(t or "", add_special_tokens=False).ids, 1] for i, t in texts}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import json
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -25,17 +26,18 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 class Encoder:
-    """Token ids of texts. ``tokenizer`` is the vocabulary's tokenizer file, as text."""
+    """Token ids of texts. ``tokenizer`` is the vocabulary's tokenizer file, as text; tokens that it adds have their own ids."""
 
     def __init__(self, ranks: dict[bytes, int], tokenizer: str) -> None:
         import tiktoken
 
-        self.fast = tiktoken.Encoding("byte_level", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        added = {token["content"]: token["id"] for token in json.loads(tokenizer)["added_tokens"]}
+        self.fast = tiktoken.Encoding("byte_level", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=added)
         self.tokenizer, self.thorough = tokenizer, None
 
     def ids(self, text: str) -> np.ndarray:
         try:
-            return self.fast.encode_to_numpy(text, disallowed_special=())
+            return self.fast.encode_to_numpy(text, allowed_special="all")
         except ValueError:  # it cannot split about a million white-space characters in a row
             from tokenizers import Tokenizer
 
