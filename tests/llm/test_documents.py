@@ -13,7 +13,7 @@ from tidewater.llm.group_join import keep_one_of_each, similar_documents
 from tidewater.llm.line_rules import judge_documents
 from tidewater.llm.passage_dedup import remove_earlier_passages
 from tidewater.llm.sequence_packing import Packer, Piece, pack_documents
-from tidewater.llm.source_mixing import mix_sources, route_words, share_out, take_mix
+from tidewater.llm.source_mixing import fill_gaps, mix_sources, route_words, share_out, take_mix
 
 
 def made_up_documents(seed: int = 3) -> list[tuple[int, str | None]]:
@@ -117,6 +117,26 @@ def test_mix_comes_near_its_targets(documents):
     assert taken == {i: t for i, t in times.items() if t}
 
 
+def test_one_very_long_document_does_not_spoil_the_mix(spark):
+    for seed in range(4):
+        rows = [(i, "ab"[i % 2], "w " * (20 + i % 37)) for i in range(1000)] + [(-1, "a", "w " * 9000)]
+        frame = spark.createDataFrame(rows, "doc_id long, source string, text string")
+        mixed, table = mix_sources(frame, F.array("source"), (1, 2), seed=seed)
+        taken = {r.source: r.taken for r in mixed.groupBy(F.col("sources")[0].alias("source")).agg(F.sum("taken").alias("taken")).collect()}
+        assert all(abs(taken[r.source] - r.target) <= 20 for r in table.collect())
+
+
+@pytest.mark.parametrize("orders", [1, 3001])
+def test_gaps_are_filled_until_nothing_fits(spark, monkeypatch, orders):
+    monkeypatch.setattr("tidewater.llm.source_mixing.CELLS", 64)
+    monkeypatch.setattr("tidewater.llm.source_mixing.LARGE_GAP", 100)
+    rows = [(0, (None, i), i * 7919 % orders, i % 90 + 5) for i in range(3000)]
+    frame = spark.createDataFrame(rows, "pattern int, key struct<doc_id:long,row:long>, order long, size long")
+    got = fill_gaps(frame, {0: 20_000}, {0: sum(r[3] for r in rows)}).collect()
+    smallest = min(r["size"] for r in got if not r.extra)
+    assert len(got) == 3000 and 2 * abs(sum(r["size"] for r in got if r.extra) - 20_000) <= smallest
+
+
 def test_overlapping_sources_share_their_documents():
     # b can only draw on what it shares with a, so a takes its words from its own documents.
     assert route_words([(("a",), 100), (("a", "b"), 50)], {"a": 100, "b": 50}) == [100, 50]

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections import deque
 from collections.abc import Hashable, Sequence
-from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +14,8 @@ from tidewater.llm.storage import stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 MAX_REPEATS = 3
+#: Cells that a pattern's documents are dealt to by order, and the words from which a gap may need more documents than these.
+CELLS, LARGE_GAP = 1024, 1_000_000
 
 
 def share_out(sizes: dict[Hashable, int], weights: dict[Hashable, float], limit: int = MAX_REPEATS) -> dict[Hashable, float]:
@@ -87,11 +88,58 @@ def route_words(patterns: Sequence[tuple[tuple, int]], quotas: dict[Hashable, in
     return taken
 
 
-def closest_fill(gap: int, sizes: dict[int, int]) -> tuple[int, ...]:
-    """None, one or two of the documents, whichever comes closest to the gap."""
-    rows = sorted(sizes)
-    choices = [(), *combinations(rows, 1), *combinations(rows, 2)]
-    return min(choices, key=lambda c: abs(gap - sum(sizes[r] for r in c)))
+def fill_gaps(documents: DataFrame, gaps: dict[int, int], words: dict[int, int]) -> DataFrame:
+    """``documents`` with a column ``extra``, true for those that fill their pattern's gap.
+
+    Documents come in seeded random order and are passed over where they are larger than what is left of the gap, until no
+    other fits. One more is taken if that comes closer. ``documents`` have ``pattern``, ``key``, ``order`` and ``size``;
+    ``words`` is the size of each pattern. Documents are grouped into cells by order and size, and a cell is taken whole if it fits, or
+    else its first document, so that only totals of cells reach the driver.
+    """
+    spark = documents.sparkSession
+    chosen = documents.withColumn("extra", F.lit(False))
+    gaps = {p: gap for p, gap in gaps.items() if gap > 0}
+    left, open_, whole, turn = dict(words), set(gaps), set(), 0
+    while open_:
+        # One row per pattern is small enough to broadcast, so no pattern becomes a single task.
+        # A large gap is filled from a share of the documents about four times its size, whose cells are fine enough.
+        shares = {p: max(1, left[p] // (4 * gaps[p])) if gaps[p] > LARGE_GAP and p not in whole else 1 for p in open_}
+        limits = spark.createDataFrame([(p, gaps[p], shares[p]) for p in sorted(open_)], "pattern int, gap long, share long")
+        order = F.col("order") if turn == 0 else F.xxhash64("order", "key.row", F.lit(turn))
+        placed = chosen.join(F.broadcast(limits), "pattern", "left").withColumns(
+            {"cell": F.pmod(order, F.col("share") * CELLS), "scale": F.floor(F.log2("size")).cast("int")}
+        )
+        fits = F.expr(f"not extra and size > 0 and size <= gap and cell < {CELLS}")
+        first = F.min(F.struct("order", "key.row", "size")).alias("first")
+        cells = placed.where(fits).groupBy("pattern", "cell", "scale").agg(F.sum("size").alias("words"), first).collect()
+        scales: dict[tuple[int, int], int] = {}
+        rows, gained = [], set()
+        for c in sorted(cells, key=lambda c: (c.pattern, c.cell, -c.scale)):
+            taken = c.words if c.words <= gaps[c.pattern] else c.first["size"]
+            if taken > gaps[c.pattern]:
+                continue
+            if taken == c.words:
+                scales[c.pattern, c.cell] = scales.get((c.pattern, c.cell), 0) | 1 << c.scale
+            else:
+                rows.append((c.first.row,))
+            gaps[c.pattern] -= taken
+            left[c.pattern] -= taken
+            gained.add(c.pattern)
+        if gained:
+            full = spark.createDataFrame([(*at, bits) for at, bits in scales.items()], "pattern int, cell long, scales long")
+            single = spark.createDataFrame(rows, "single long")
+            placed = placed.join(full, ["pattern", "cell"], "left").join(single, F.col("key.row") == F.col("single"), "left")
+            in_full = F.coalesce(fits & (F.getbit("scales", "scale") == 1), F.lit(False))
+            chosen = stored(placed.select(*documents.columns, (F.col("extra") | in_full | F.col("single").isNotNull()).alias("extra")), "mix-choice")
+        open_ = {p for p in open_ if gaps[p] and (p in gained or shares[p] > 1)}
+        whole |= open_ - gained
+        turn += 1
+    if gaps := {p: gap for p, gap in gaps.items() if gap}:
+        others = chosen.where("not extra and size > 0").groupBy("pattern").agg(F.min(F.struct("size", "order", "key.row")).alias("least")).collect()
+        rows = [(r.least.row,) for r in others if r.pattern in gaps and r.least["size"] < 2 * gaps[r.pattern]]
+        last = spark.createDataFrame(rows, "last long")
+        chosen = chosen.join(F.broadcast(last), F.col("key.row") == F.col("last"), "left").withColumn("extra", F.col("extra") | F.col("last").isNotNull()).drop("last")
+    return chosen
 
 
 def mix_sources(
@@ -102,8 +150,8 @@ def mix_sources(
     ``members`` is the array of sources a document belongs to (a missing source is one of its own). Sources in
     code point order, the missing one last, get ``weights`` in turn. The words of all documents are shared out;
     see ``share_out`` and ``route_words``. Within a pattern every document is taken equally often, and the rest of
-    the pattern's words comes from documents in seeded random order; up to two others close the gap that whole
-    documents leave. Only totals and a few offers by pattern reach the driver.
+    the pattern's words comes from documents in seeded random order, without those too long for what is left; see
+    ``fill_gaps``. Only totals reach the driver.
 
     Returns ``(doc_id, size, sources, taken)`` with one row per input row, and ``(source, source_size, target)``. A
     document in several sources counts in the size of each. Empty texts have size 0 and are never taken.
@@ -132,32 +180,13 @@ def mix_sources(
     taken = route_words(patterns, {s: round(t) for s, t in targets.items()})
 
     plan = spark.createDataFrame(
-        [(list(sources), t // size if size else 0, t % size if size else 0) for (sources, size), t in zip(patterns, taken, strict=True)],
-        "sources array<string>, passes long, rest long",
-    )
-    # The order's buckets give the words before each document without sorting a whole source in one task.
-    bucket = F.shiftright(F.col("order"), 52)
-    totals = sized.groupBy("sources", bucket.alias("bucket")).agg(F.sum("size").alias("words"))
-    before = Window.partitionBy("sources").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    totals = totals.withColumn("before", F.coalesce(F.sum("words").over(before), F.lit(0))).join(plan, "sources")
-    placed = sized.withColumn("bucket", bucket).join(totals, ["sources", "bucket"])
-    inner = placed.where("before < rest and before + words > rest")
-    upto = Window.partitionBy("sources").orderBy("order", "key").rowsBetween(Window.unboundedPreceding, 0)
-    inner = inner.withColumn("extra", F.col("before") + F.sum("size").over(upto) <= F.col("rest"))
-    outer = placed.where("not (before < rest and before + words > rest)").withColumn("extra", F.col("before") + F.col("words") <= F.col("rest"))
-    chosen = stored(outer.unionByName(inner).select("key", "sources", "size", "order", "passes", "rest", "extra"), "mix-choice")
-    missing = chosen.groupBy("sources").agg((F.first("rest") - F.coalesce(F.sum(F.when(F.col("extra"), F.col("size"))), F.lit(0))).alias("missing"))
-    # Of eight shares of each pattern's other documents, those whose sizes come nearest to the gap, its half and its quarter.
-    untaken = chosen.where("not extra and size > 0").join(missing.where("missing > 0"), "sources")
-    offers = untaken.groupBy("sources", "missing", F.pmod("order", F.lit(8))).agg(
-        F.array(*(F.min(F.struct(F.abs(F.col("size") - F.col("missing") / part).alias("off"), "size", "key.row")) for part in (1, 2, 4))).alias("near")
+        [(i, list(sources), t // size if size else 0) for i, ((sources, size), t) in enumerate(zip(patterns, taken, strict=True))],
+        "pattern int, sources array<string>, passes long",
     )
-    gaps: dict[tuple, tuple[int, dict[int, int]]] = {}
-    for r in offers.collect():
-        gaps.setdefault(tuple(r.sources), (r.missing, {}))[1].update({x.row: x["size"] for x in r.near})
-    fills = spark.createDataFrame([(row,) for gap, sizes_ in gaps.values() for row in closest_fill(gap, sizes_)], "last long")
-    times = F.col("passes") + (F.col("extra") | F.col("last").isNotNull()).cast("long")
-    mixed = chosen.join(fills, F.col("key.row") == F.col("last"), "left").select("key.doc_id", "size", "sources", (F.col("size") * times).alias("taken"))
+    gaps = {i: t % size if size else 0 for i, ((_, size), t) in enumerate(zip(patterns, taken, strict=True))}
+    chosen = fill_gaps(sized.join(F.broadcast(plan), "sources"), gaps, {i: size for i, (_, size) in enumerate(patterns)})
+    times = F.col("passes") + F.col("extra").cast("long")
+    mixed = chosen.select("key.doc_id", "size", "sources", (F.col("size") * times).alias("taken"))
     table = spark.createDataFrame(
         [(s, sizes[s], float(targets[s])) for s in ranked],
         T.StructType([T.StructField("source", T.StringType()), T.StructField("source_size", T.LongType()), T.StructField("target", T.DoubleType())]),
