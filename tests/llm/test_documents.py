@@ -104,6 +104,14 @@ def test_documents_of_common_lines_are_rejected(spark):
     assert not any(got[i] for i in range(40)) and all(got[100 + i] for i in range(40)) and all(got[200 + i] for i in range(40))
 
 
+def test_common_lines_do_not_hide_in_a_large_source(spark):
+    common = "\n".join(f"this is line {k} of the furniture that many pages of the host have" for k in range(6))
+    own = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(60)), lambda k: F.concat_ws("x", F.lit("w"), "id", k)), " ")
+    text = F.when(F.col("id") < 1100, F.concat(F.lit(common + "\nonly this is new "), "id")).otherwise(own)
+    rows = judge_documents(spark.range(12_000).select(F.col("id").alias("doc_id"), F.lit("h").alias("source"), text.alias("text")))
+    assert rows.where("kept = (doc_id < 1100)").isEmpty()
+
+
 def test_mix_comes_near_its_targets(documents):
     mixed, table = mix_sources(documents, F.array("source"), (5, 2, 1))
     again, _ = mix_sources(documents, F.array("source"), (5, 2, 1))

@@ -99,6 +99,7 @@ def judge_documents(
     max_repeat_percent: int = 50,
     max_line_percent: int = 10,
     min_line_documents: int = 10,
+    max_line_documents: int = 1000,
     min_left_percent: int = 30,
 ) -> DataFrame:
     """Measures of every document, and whether it is kept.
@@ -106,7 +107,8 @@ def judge_documents(
     A document fails the base rules with fewer than ``min_words`` words, or with more than
     ``max_repeat_percent`` of its words in three-word runs that it repeats. Of the others, the
     lines that stand in more than ``max_line_percent`` of the host's different texts (and in more
-    than ``min_line_documents``) are taken away as the host's furniture; a document that keeps
+    than ``min_line_documents``), or in more than ``max_line_documents`` however large the host is,
+    are taken away as the host's furniture; a document that keeps
     fewer than ``min_left_percent`` of its words is rejected. Copies of a text count once, so that
     copying a good document does not condemn it. Null texts are empty and fail; documents
     without a host form one host. One row per input row.
@@ -120,9 +122,9 @@ def judge_documents(
         texts.select("host", F.explode("lines.line").alias("line"))
         .groupBy("host", "line")
         .agg(F.count(F.lit(1)).alias("n"))
-        .where(F.col("n") > min_line_documents)
+        .where(F.col("n") > min(min_line_documents, max_line_documents))
         .join(sizes, "host")
-        .where(100 * F.col("n") > max_line_percent * F.col("n_texts"))
+        .where((100 * F.col("n") > max_line_percent * F.col("n_texts")) | (F.col("n") > max_line_documents))
         .select("host", "line")
     )
     # A text's furniture is the same for all its copies, so it is summed per text.
