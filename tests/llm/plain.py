@@ -74,3 +74,49 @@ def measures(text: str | None) -> tuple[int, ...]:
     covered = {i + k for i in range(len(words) - 2) if runs[tuple(words[i : i + 3])] > 1 for k in range(3)}
     lines = [x for x in text.split("\n") if WORD.search(x)]
     return len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(covered)
+
+
+def arranged(doc_id: int | None, text: str | None) -> tuple[str, str]:
+    """Form and text for fill-in-the-middle training."""
+    text = text or ""
+    digest = hashlib.sha256(f"1:{'' if doc_id is None else doc_id}".encode()).hexdigest()
+    h = [int(digest[8 * k : 8 * k + 8], 16) for k in range(4)]
+    if not text or re.search("<[PSM]>", text) or h[2] % 100 >= 90:
+        return "plain", text
+    a, b = sorted(x % (len(text) + 1) for x in h[:2])
+    prefix, middle, suffix = f"<P>{text[:a]}", f"<M>{text[a:b]}", f"<S>{text[b:]}"
+    return ("spm", suffix + prefix + middle) if h[3] % 100 < 20 else ("psm", prefix + suffix + middle)
+
+
+def without_common_lines(rows: list[tuple[int | None, str | None]], min_chars: int, min_documents: int) -> list[tuple]:
+    """(id, text left, lines, dropped) for every row."""
+    key = lambda line: lower(line.strip(" \t\n\x0b\f\r"))
+    holders: dict[str, set] = {}
+    for i, t in rows:
+        for line in (t or "").split("\n"):
+            holders.setdefault(key(line), set()).add(-1 if i is None else i)
+    out = []
+    for i, t in rows:
+        lines = (t or "").split("\n")
+        stays = [len(key(x)) < min_chars or len(holders[key(x)]) < min_documents or i == max(holders[key(x)]) for x in lines]
+        out.append((i, "\n".join(x for x, s in zip(lines, stays, strict=True) if s), len(lines), stays.count(False)))
+    return out
+
+
+def one_edit(a: str, b: str) -> bool:
+    if len(a) == len(b):
+        return sum(x != y for x, y in zip(a, b, strict=True)) == 1
+    a, b = sorted((a, b), key=len)
+    return len(b) == len(a) + 1 and any(b[:k] + b[k + 1 :] == a for k in range(len(b)))
+
+
+def variants(counts: dict[str, int], times: int = 5) -> dict[str, tuple]:
+    """word -> (form, root, n, near words, n of the form)."""
+    near = {w: [o for o in counts if one_edit(w, o)] for w in counts}
+    best = {w: min(found, key=lambda o: (-counts[o], o)) for w, found in near.items() if found}
+    form = {w: f for w, f in best.items() if counts[f] >= times * counts[w]}
+
+    def root(w: str) -> str:
+        return root(form[w]) if w in form else w
+
+    return {w: (form.get(w), root(w), n, len(near[w]), counts.get(form.get(w))) for w, n in counts.items()}
