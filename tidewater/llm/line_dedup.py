@@ -16,6 +16,7 @@ _SPACE = " \t\n\x0b\f\r"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _KEY = ["key", "more"]
 _WORD = 64
+_MOST_COMMON = 10_000
 
 
 def _lines(text: str) -> Column:
@@ -39,7 +40,7 @@ def line_keys(documents: DataFrame, min_chars: int) -> DataFrame:
 
 
 def common_lines(keys: DataFrame, min_documents: int) -> DataFrame:
-    """``(key, more, holder)``: keys that ``min_documents`` or more have, and the greatest id among them.
+    """``(key, more, holder, documents)``: keys that ``min_documents`` or more have, and the greatest id among them.
 
     A key that a large part of all documents has spans several ranges; each sends one row for it.
     """
@@ -47,7 +48,19 @@ def common_lines(keys: DataFrame, min_documents: int) -> DataFrame:
     in_document = Window.partitionBy(*_KEY, "doc_id").orderBy("line")
     first = by_range.withColumn("place", F.row_number().over(in_document)).where("place = 1")
     held = first.groupBy(*_KEY).agg(F.count(F.lit(1)).alias("documents"), F.max("doc_id").alias("holder"))
-    return held.where(F.col("documents") >= min_documents).select(*_KEY, "holder")
+    return held.where(F.col("documents") >= min_documents)
+
+
+def _holders(keys: DataFrame, common: DataFrame) -> DataFrame:
+    """``keys`` that are among ``common``, with their ``holder``.
+
+    Keys with more than one line in ``_MOST_COMMON`` are at most that many; they are sent to every task, so that none gets
+    all lines of such a key.
+    """
+    often = F.col("documents") > F.lit(keys.count()) / _MOST_COMMON
+    most_common = F.broadcast(common.where(often))
+    others = keys.join(most_common, _KEY, "left_anti").join(common.where(~often), _KEY)
+    return keys.join(most_common, _KEY).unionByName(others)
 
 
 def dropped_bitmaps(documents: DataFrame, min_chars: int = 40, min_documents: int = 5) -> DataFrame:
@@ -58,7 +71,8 @@ def dropped_bitmaps(documents: DataFrame, min_chars: int = 40, min_documents: in
     """
     keys = stored(line_keys(documents, min_chars), "line-keys")
     elsewhere = F.col("doc_id").isNull() | (F.col("doc_id") < F.col("holder"))
-    lost = keys.join(common_lines(keys, min_documents), _KEY).where(elsewhere & F.col("holder").isNotNull())
+    common = stored(common_lines(keys, min_documents), "common-lines")
+    lost = _holders(keys, common).where(elsewhere & F.col("holder").isNotNull())
     bit = F.expr(f"shiftleft(1L, line % {_WORD})")
     words = lost.groupBy("doc_id", "version", F.expr(f"int(line div {_WORD})").alias("word")).agg(F.bit_or(bit).alias("bits"))
     sent = words.groupBy("doc_id", "version").agg(F.sort_array(F.collect_list(F.struct("word", "bits"))).alias("words"))
