@@ -182,26 +182,37 @@ def test_versioned_table_reads_newest_complete_version(spark):
     assert [v.number for v in table.committed()] == [1, 2]
 
 
-def test_load_writes_only_key_ranges_that_change(spark):
-    table = VersionedTable(spark, new_scratch_dir(spark, "ranges"))
+@pytest.mark.parametrize("step", [1, 2**48])
+def test_load_writes_only_key_ranges_that_change(spark, step):
+    """Ids may follow each other or, as time-based ones, lie far apart."""
+    root = new_scratch_dir(spark, "ranges")
+    table = VersionedTable(spark, f"{root}/table")
     ddl = "id bigint, v string"
-    first = spark.range(40).selectExpr("id", "'old' AS v")
-    assert load_batch(table, first, keys_per_range=10)
-    # One unchanged row, one changed, one new within the old ranges' numbering and one without a key.
-    batch = spark.createDataFrame([(3, "old"), (15, "new"), (95, "new"), (None, "new")], ddl)
-    assert load_batch(table, batch)
-    written = table.committed()[-1]
-    assert set(fs.list_subdirs(spark, written.path)) == {"key_range=-1", "key_range=1", "key_range=9"}
-    want = {i: "old" for i in range(40)} | {15: "new", 95: "new", None: "new"}
+    assert load_batch(table, spark.range(10_000).selectExpr(f"id * {step} AS id", "'old' AS v"))
+    assert 20 <= len(table.key_ranges().folders) <= 40
+    # One unchanged row, one changed, one new beyond the others and one without a key.
+    batch = spark.createDataFrame([(3 * step, "old"), (5000 * step, "new"), (20_000 * step, "new"), (None, "new")], ddl)
+    assert load_batch(table, batch, changes_to=f"{root}/changes")
+    assert len(fs.list_subdirs(spark, table.committed()[-1].path)) == 3
+    assert {tuple(r) for r in spark.read.parquet(f"{root}/changes").collect()} == {(5000 * step, "update"), (20_000 * step, "insert"), (None, "insert")}
+    want = {i * step: "old" for i in range(10_000)} | {5000 * step: "new", 20_000 * step: "new", None: "new"}
     assert table.read().count() == len(want) and {r.id: r.v for r in table.read().collect()} == want
-    assert table.superseded() == [f"{table.committed()[0].path}/key_range=1"]
+    assert len(table.superseded()) == 1
     assert not load_batch(table, batch.where("id IS NOT NULL"))
     # A key with two equal rows is another group than one with a single row.
-    groups = spark.createDataFrame([(7, "a"), (7, "a"), (8, None)], ddl)
+    groups = spark.createDataFrame([(7 * step, "a"), (7 * step, "a"), (8 * step, None)], ddl)
     assert load_batch(table, groups, how="replace_groups")
     assert not load_batch(table, groups, how="replace_groups")
-    assert load_batch(table, groups.distinct(), how="replace_groups")
-    assert sorted(map(str, (r.v for r in table.read().where("id IN (7, 8)").collect()))) == ["None", "a"]
+    assert load_batch(table, groups.distinct(), how="replace_groups", remove_superseded=True)
+    assert sorted(map(str, (r.v for r in table.read().where(f"id IN ({7 * step}, {8 * step})").collect()))) == ["None", "a"]
+    assert table.superseded() == []
+
+
+def test_table_that_outgrows_its_key_ranges_gets_new_ones(spark):
+    table = VersionedTable(spark, new_scratch_dir(spark, "ranges"))
+    load_batch(table, spark.range(10_000))
+    load_batch(table, spark.range(10_000, 2_000_000, 100))
+    assert len(table.key_ranges().folders) <= 40 and table.read().count() == 10_000 + 19_900
 
 
 def test_changed_rows_tell_nulls_in_different_columns_apart(spark):

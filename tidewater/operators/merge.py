@@ -98,11 +98,13 @@ def changed_rows(target: DataFrame, source: DataFrame, key: str, whole_groups: b
     return source.join(same.select(key), key, "left_anti").select(*source.columns)
 
 
-def row_changes(target: DataFrame, source: DataFrame, key: str = "id") -> DataFrame:
-    """``(key, change)`` for each batch key that a load writes: ``insert`` for new keys, ``update`` for altered rows."""
-    changed = changed_rows(target, source, key, whole_groups=True).select(key).distinct()
-    known = _matched_keys(target, changed, key).distinct().withColumn("_known", F.lit(True))
-    return changed.join(known, key, "left").select(key, F.when(F.col("_known"), "update").otherwise("insert").alias("change"))
+def key_changes(target: DataFrame | None, changed: DataFrame, key: str = "id") -> DataFrame:
+    """``(key, change)`` for each key of ``changed_rows``: ``insert`` for keys that ``target`` lacks, else ``update``."""
+    keys = changed.select(key).distinct()
+    if target is None:
+        return keys.withColumn("change", F.lit("insert"))
+    known = _matched_keys(target, keys, key).distinct().withColumn("_known", F.lit(True))
+    return keys.join(known, key, "left").select(key, F.when(F.col("_known"), "update").otherwise("insert").alias("change"))
 
 
 def _matched_keys(target: DataFrame, source: DataFrame, key: str) -> DataFrame:

@@ -25,6 +25,8 @@ from tidewater.sinks import fs
 _EMPTY = "empty"
 _ALL_RANGES, _SOME_RANGES = "ranges", "changes"
 _NO_KEY = -1
+#: Versions that this process has written, which it may remove again.
+_written_here: set[str] = set()
 _VERSION = re.compile(r"^v(\d{10})(?:-(.+))?$")
 
 
@@ -84,6 +86,12 @@ class VersionedTable:
         parts = [f"{v.path}/{name}" for v in committed[first:] for name in fs.list_subdirs(self.spark, v.path)]
         return [v.path for v in committed[:first]] + [p for p in parts if p not in ranges.folders.values()]
 
+    def remove_superseded(self) -> None:
+        """Remove the superseded folders that this process wrote."""
+        for path in self.superseded():
+            if path in _written_here or path.rpartition("/")[0] in _written_here:
+                fs.delete_own_tree(self.spark, path)
+
     def mark_empty(self) -> None:
         """Make the table one that holds nothing, without touching older versions."""
         number = max((v.number for v in self._versions()), default=0) + 1
@@ -123,22 +131,26 @@ class VersionedTable:
         schema = self.spark.read.parquet(next(iter(ranges.folders.values()))).schema
         return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
 
-    def write_ranges(self, df: DataFrame, key: str, size: int, partial: bool = False) -> Version:
+    def write_ranges(self, df: DataFrame, key: str, size: int, partial: bool = False, emptied: Iterable[int] = ()) -> Version:
         """Write ``df`` split by key range: the whole table, or with ``partial`` all rows of some ranges.
 
-        Rebalancing gathers a range in few files and still splits one that is too large for a task.
+        ``emptied`` ranges hold no row any more. Rebalancing gathers a range in few files and still
+        splits one that is too large for a task.
         """
         ranged = df.withColumn("key_range", range_of(key, size)).hint("rebalance", F.col("key_range"))
-        return self._write(ranged, f"{_SOME_RANGES if partial else _ALL_RANGES}-{size}", ["key_range"])
+        return self._write(ranged, f"{_SOME_RANGES if partial else _ALL_RANGES}-{size}", ["key_range"], [f"key_range={r}" for r in emptied])
 
     def write(self, df: DataFrame, tag: str | None = None) -> Version:
         """Write ``df`` as the next version; it becomes current once the write has finished."""
         return self._write(df, tag, [])
 
-    def _write(self, df: DataFrame, tag: str | None, partitions: list[str]) -> Version:
+    def _write(self, df: DataFrame, tag: str | None, partitions: list[str], emptied: Iterable[str] = ()) -> Version:
         versions = self._versions()
         number = (versions[-1].number + 1) if versions else 1
         name = f"v{number:010d}" + (f"-{tag}" if tag else "")
         path = f"{self.path}/{name}"
-        df.write.mode("errorifexists").partitionBy(*partitions).parquet(path)
+        for folder in emptied:
+            self.spark.createDataFrame([], df.drop(*partitions).schema).write.parquet(f"{path}/{folder}")
+        df.write.mode("append" if emptied else "errorifexists").partitionBy(*partitions).parquet(path)
+        _written_here.add(path)
         return Version(number, tag, path)
