@@ -19,11 +19,15 @@ from tidewater.streaming import streams
 
 def deliver(spark, frame, root, table, part, parts=3):
     """Put the rows whose id falls into ``part`` into the incoming folder as one file."""
-    made = f"{root}/made-{table}-{part}"
-    frame.where(F.pmod("id", F.lit(parts)) == part).coalesce(1).write.parquet(made)
+    put_file(frame.where(F.pmod("id", F.lit(parts)) == part), root, f"{table}-{part}")
+
+
+def put_file(frame, root, name):
+    made = f"{root}/made-{name}"
+    frame.coalesce(1).write.parquet(made)
     os.makedirs(f"{root}/incoming", exist_ok=True)
-    name = next(f for f in os.listdir(made) if f.endswith(".parquet"))
-    os.link(f"{made}/{name}", f"{root}/incoming/{table}-{part}.parquet")
+    file = next(f for f in os.listdir(made) if f.endswith(".parquet"))
+    os.link(f"{made}/{file}", f"{root}/incoming/{name}.parquet")
 
 
 @pytest.mark.parametrize("new_checkpoint", [False, True])

@@ -85,9 +85,13 @@ def user_history(users: DataFrame) -> DataFrame:
     and chained by global position, so a customer with a huge number of versions is spread
     over many tasks rather than held by one.
     """
+    return shape_history(next_within_key(user_versions(users), "id", "valid_from", "valid_to"))
+
+
+def shape_history(dated: DataFrame) -> DataFrame:
+    """The history's columns from dated versions."""
     return (
-        next_within_key(user_versions(users), "id", "valid_from", "valid_to")
-        .withColumn("is_current", F.col("valid_to").isNull())
+        dated.withColumn("is_current", F.col("valid_to").isNull())
         .withColumn("fullname", full_name())
         .select(
             "id", "valid_from", "valid_to", "is_current", "fullname", "email", "phone", "gender",
@@ -96,6 +100,18 @@ def user_history(users: DataFrame) -> DataFrame:
     )
 
 
+def with_new_versions(dated: DataFrame | None, users: DataFrame) -> DataFrame:
+    """The dated versions of the customers in ``users`` once its rows are added to what ``dated`` has of them.
+
+    A version may close the current one, or come before or between those already there.
+    """
+    versions = user_versions(users)
+    if dated is not None:
+        known = dated.join(users.select("id"), dated["id"].eqNullSafe(users["id"]), "left_semi").drop("valid_to")
+        versions = pick_max_per_key(users.limit(0).withColumn("valid_from", F.col("created_at")).unionByName(versions).unionByName(known), ["id", "valid_from"], [])
+    return next_within_key(versions, "id", "valid_from", "valid_to")
+
+
 def primary_addresses(addresses: DataFrame) -> DataFrame:
     """Each customer's current primary address.
 

@@ -103,14 +103,17 @@ def product_sales_fact(
     exist. ``id`` and ``total_amount`` are the checkout's and repeat on every item row, so
     neither ``id`` nor ``(id, product_id)`` is a key.
     """
-    variant_products = join_variant_products(variants, products)
-    lines = join_transaction_cart_items(checkouts, cart_items, null_safe)
+    return sold_items(join_transaction_cart_items(checkouts, cart_items, null_safe), join_variant_products(variants, products))
+
+
+def sold_items(lines: DataFrame, variant_products: DataFrame, *more: str) -> DataFrame:
+    """The fact's columns, and ``more`` ones, from checkout lines and the product of each variant."""
     return lines.join(
         variant_products, lines["product_variant_id"] == variant_products["variant_id"], "inner"
     ).select(
         "id", "user_id", "product_id", "category_id",
         F.col("tracsaction_date").alias("transaction_date"),
-        "quantity", "total_amount", "transaction_status", "transaction_method",
+        "quantity", "total_amount", "transaction_status", "transaction_method", *more,
     )
 
 

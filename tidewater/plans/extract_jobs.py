@@ -23,6 +23,7 @@ from tidewater.plans.parallel import run_concurrently
 from tidewater.plans.settings import DEFAULT_SETTINGS, RunSettings
 from tidewater.session import new_scratch_dir
 from tidewater.sources.extract import count_report, extract_report, extract_table, extract_tables
+from tidewater.sources.read_ranges import even_ranges, read_in_ranges
 from tidewater.sources.schema_check import validate_source_schema
 from tidewater.sources.tables import SOURCE_TABLES, ParquetSource, scan_table
 from tidewater.sources.watermark import WatermarkStore, resolve_watermark
@@ -143,6 +144,15 @@ def stratified_transaction_sample(
     )
 
 
+def even_read_ranges(spark: SparkSession, source_dir: str, connections: int = 16) -> DataFrame:
+    """Ranges of customers that split the checkouts evenly between connections, each with the rows that reading it gives."""
+    checkouts = ParquetSource(spark, source_dir).read("product_transactions")
+    parts = read_in_ranges(checkouts, "user_id", even_ranges(checkouts, "user_id", connections))
+    return parts.groupBy("range_no").agg(
+        F.min("user_id").alias("first_user_id"), F.max("user_id").alias("last_user_id"), F.count(F.lit(1)).alias("row_count")
+    )
+
+
 # Reference SQL (DuckDB, over views named after the source tables) for the jobs above, at the
 # default settings; the tests compare each job with it.
 _W = "TIMESTAMP '2026-03-01 00:00:00'"

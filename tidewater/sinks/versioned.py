@@ -121,7 +121,7 @@ class VersionedTable:
         """The table's current rows, or ``None`` for a table that was never written."""
         ranges = self.key_ranges()
         if ranges is not None:
-            return self.spark.read.parquet(*ranges.folders.values())
+            return self.read_ranges(ranges, ranges.folders)
         version = self.current_version()
         return None if version is None else self.spark.read.parquet(version.path)
 

@@ -12,6 +12,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from tidewater.sources.read_ranges import ReadRange
+
 # The operational tables the warehouse job reads, in load order.
 SOURCE_TABLES = (
     "users",
@@ -67,8 +69,10 @@ class JdbcSource(Source):
     """Tables of a JDBC database, read in parallel ranges of a numeric column.
 
     ``partitioning`` maps a table name to ``(column, lower, upper, num_partitions)``. Bounds only
-    shape the ranges: rows outside them are still read, by the first and last partitions. A table
-    without an entry would be read by one task; only those in ``small_tables`` may be.
+    shape the ranges: rows outside them are still read, by the first and last partitions. For skewed keys
+    ``even`` maps a table to ``(column, ranges)`` with the ranges that ``even_ranges`` finds in an earlier copy of the table,
+    such as the warehouse's; keys beyond these are read by the outer ranges. A table without an entry would be read by
+    one task; only those in ``small_tables`` may be.
     """
 
     spark: SparkSession
@@ -77,6 +81,16 @@ class JdbcSource(Source):
     partitioning: dict[str, tuple[str, int, int, int]] = field(default_factory=dict)
     small_tables: tuple[str, ...] = ("event_locations",)
     fetch_size: int = 10_000
+    even: dict[str, tuple[str, list[ReadRange]]] = field(default_factory=dict)
+
+    def predicates(self, name: str) -> list[str]:
+        """One condition for each connection that reads ``name`` in even ranges; every row meets exactly one."""
+        column, ranges = self.even[name]
+        cuts = [r.first for r in ranges[1:]]
+        if not cuts:
+            return ["1 = 1"]
+        inner = [f"{column} >= {low} AND {column} < {high}" for low, high in zip(cuts, cuts[1:])]
+        return [f"{column} < {cuts[0]} OR {column} IS NULL", *inner, f"{column} >= {cuts[-1]}"]
 
     def options(self, name: str) -> dict[str, str]:
         """The reader's options for ``name``. Times without a zone stay as the database has them."""
@@ -84,11 +98,14 @@ class JdbcSource(Source):
         if name in self.partitioning:
             column, lower, upper, parts = self.partitioning[name]
             found |= {"partitionColumn": column, "lowerBound": str(lower), "upperBound": str(upper), "numPartitions": str(parts)}
-        elif name not in self.small_tables:
+        elif name not in self.small_tables and name not in self.even:
             raise ValueError(f"{name} needs an entry in partitioning, or one task would read all of it")
         return found
 
     def read(self, name: str) -> DataFrame:
+        if name in self.even:
+            found = self.options(name)
+            return self.spark.read.jdbc(found.pop("url"), found.pop("dbtable"), predicates=self.predicates(name), properties=found)
         return self.spark.read.format("jdbc").options(**self.options(name)).load()
 
 
