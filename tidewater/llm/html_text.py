@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,8 +16,10 @@ from pyspark.sql import functions as F
 from tidewater.llm.storage import stored
 from tidewater.llm.text_arrays import Texts, shingle_hashes
 
-#: Comments and declarations, or a tag with its name and attributes.
-MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*)>""", re.S)
+#: Where a comment, a declaration or a tag begins, and what ends a tag or a part of it.
+OPENING = re.compile(r"<(?:!--|[!?]|/?(?=[a-zA-Z]))")
+NAME = re.compile(r"[^\s/>]*")
+SPECIAL = re.compile(r"""[>"']""")
 NAMING = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 #: Elements whose content is not markup.
 RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "template", "svg"}
@@ -50,21 +53,91 @@ def furniture_level(attributes: str, words: set[str]) -> int:
     return level
 
 
-def main_place(places: dict[tuple[int, ...], int], marks: list[tuple[bool, int]]) -> tuple[int, ...]:
-    """The marks around the page's main article, or none if nothing needs to be freed of them.
+class Places:
+    """Where text can stand: number 0 is the page, every other place an article or piece of furniture in an earlier place."""
 
-    ``places`` has the length of the text within each combination of marks. The main article is the longest text in
-    an article that is not plainly furniture. Elements named like furniture hold it only where no other article has text and
-    the text outside all marks is shorter. Without an article, a wrapper around the whole page is no furniture either.
+    def __init__(self) -> None:
+        self.outer, self.level, self.in_article, self.surest = [0], [0], [False], [0]
+
+    def add(self, outer: int, is_article: bool, level: int) -> int:
+        """A new place; ``level`` tells how surely it is furniture."""
+        self.outer.append(outer)
+        self.level.append(level)
+        self.in_article.append(is_article or self.in_article[outer])
+        self.surest.append(max(level, self.surest[outer]))
+        return len(self.outer) - 1
+
+    def main(self, sizes: dict[int, int]) -> int:
+        """The place of the page's main article, or the page if nothing needs to be freed of its marks.
+
+        ``sizes`` has the length of the text in each place. The main article is the longest text in
+        an article that is not plainly furniture. Elements named like furniture hold it only where no other article has text and
+        the text outside all marks is shorter. Without an article, a wrapper around the whole page is no furniture either.
+        """
+        articles = [p for p in sizes if self.in_article[p]]
+        if found := [p for p in articles if self.surest[p] <= MENTIONED]:
+            return max(found, key=sizes.__getitem__)
+        outside = sizes.get(0, 0)
+        if found := [p for p in articles if self.surest[p] == NAMED and sizes[p] > outside]:
+            return max(found, key=sizes.__getitem__)
+        return max((p for p in sizes if self.surest[p] == MENTIONED and not outside), key=sizes.__getitem__, default=0)
+
+    def furniture(self, main: int) -> list[bool]:
+        """For each place whether it is furniture, or in it; what holds the place ``main`` is not."""
+        holds = {0}
+        while main:
+            holds.add(main)
+            main = self.outer[main]
+        out = [False]
+        for p in range(1, len(self.outer)):
+            out.append(out[self.outer[p]] or (self.level[p] > 0 and p not in holds))
+        return out
+
+
+def tags(page: str) -> Iterator[tuple[int, int, bool, str, str]]:
+    """Comments, declarations and tags in order: begin, end, whether it closes an element, its name and its attributes.
+
+    Only tags have a name. The caller may send a place to go on from. A tag that never ends is text. No part of the page is
+    read more than a few times, however many tags are broken: what made one fail is remembered for those behind it.
     """
-    level = {p: max((marks[i][1] for i in p), default=0) for p in places}
-    articles = [p for p in places if any(marks[i][0] for i in p)]
-    if found := [p for p in articles if level[p] <= MENTIONED]:
-        return max(found, key=places.__getitem__)
-    outside = places.get((), 0)
-    if found := [p for p in articles if level[p] == NAMED and places[p] > outside]:
-        return max(found, key=places.__getitem__)
-    return max((p for p in places if level[p] == MENTIONED and not outside), key=places.__getitem__, default=())
+    at = 0
+    dead_until = 0  # tags that begin before it share the end of their name with one that failed
+    failed: set[int] = set()  # opening quotes behind which no tag ends
+    searched, special = -1, None  # where the last search for an end or a quote began, and what it found
+    last_end = page.rfind(">")
+    while found := OPENING.search(page, at):
+        begin, at = found.start(), found.end()
+        if found[0] == "<!--":
+            end = page.find("-->", at)
+            at = (yield begin, end + 3 if end >= 0 else len(page), False, "", "") or (end + 3 if end >= 0 else len(page))
+            continue
+        if begin > last_end:
+            continue
+        if found[0] in ("<!", "<?"):
+            end = page.find(">", at) + 1
+            at = (yield begin, end, False, "", "") or end
+            continue
+        if begin < dead_until:
+            continue
+        name = NAME.match(page, at)
+        place, quotes = name.end(), []
+        while True:
+            if not 0 <= searched <= place or (special and special.start() < place):
+                searched, special = place, SPECIAL.search(page, place)
+            if special is None or special[0] == ">":
+                break
+            quote = special.start()
+            end = -1 if quote in failed else page.find(special[0], quote + 1)
+            quotes.append(quote)
+            if end < 0:
+                break
+            place = end + 1
+        if special is None or special[0] != ">":
+            failed.update(quotes)
+            dead_until = name.end()
+            continue
+        end = special.end()
+        at = (yield begin, end, found[0] == "</", name[0].lower(), page[name.end() : end - 1]) or end
 
 
 def page_blocks(page: str) -> list[tuple[str, bool, bool]]:
@@ -73,18 +146,18 @@ def page_blocks(page: str) -> list[tuple[str, bool, bool]]:
     Character references are decoded and white space inside a block is one space. An element that is never
     closed ends with the element around it. An element that holds the main article is no furniture, whatever its names say.
     """
-    blocks: list[tuple[str, tuple[int, ...]]] = []
-    marks: list[tuple[bool, int]] = []  # of each article or furniture element: whether it is an article, how surely furniture
-    open_: list[tuple[str, int | None]] = []  # name, and its place in marks
+    blocks: list[tuple[str, int]] = []
+    places, around = Places(), 0
+    open_: list[tuple[str, int]] = []  # name, and the place around the element
+    count: Counter[str] = Counter()
     parts: list[str] = []
-    around: tuple[int, ...] = ()
     at = 0
 
-    def leave(depth: int) -> None:
+    def leave() -> str:
         nonlocal around
-        left = sum(mark is not None for _, mark in open_[depth:])
-        around = around[: len(around) - left]
-        del open_[depth:]
+        name, around = open_.pop()
+        count[name] -= 1
+        return name
 
     def close() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
@@ -92,44 +165,49 @@ def page_blocks(page: str) -> list[tuple[str, bool, bool]]:
         if text:
             blocks.append((text, around))
 
-    while found := MARKUP.search(page, at):
-        parts.append(page[at : found.start()])
-        at, name = found.end(), (found[2] or "").lower()
+    found, further = tags(page), None
+    while True:
+        try:
+            begin, end, closing, name, attributes = found.send(further)
+        except StopIteration:
+            break
+        further = None
+        parts.append(page[at:begin])
+        at = end
         if name in BLOCKS:
             close()
         elif name == "br":
             parts.append(" ")
         if not name:
             continue
-        empty = found[3].endswith("/")
-        if found[1]:
-            depth = next((i for i in range(len(open_) - 1, -1, -1) if open_[i][0] == name), None)
-            if depth is not None:
-                leave(depth)
+        empty = attributes.endswith("/")
+        if closing:
+            while count[name] and leave() != name:
+                pass
         elif name in RAW and not (name == "svg" and empty):
-            end = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(page, at)
-            at = end.end() if end else len(page)
+            last = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(page, at)
+            at = further = last.end() if last else len(page)
         elif name not in VOID and not empty:
             if name in ("p", "li") and open_ and open_[-1][0] == name:
-                leave(len(open_) - 1)
-            names = {w for m in NAMING.finditer(found[3]) for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower())} if found[3] else set()
+                leave()
+            names = {w for m in NAMING.finditer(attributes) for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower())} if attributes else set()
             is_article = name in ("article", "main") or "articlebody" in names
             level = 0
-            if name in FURNITURE or (name == "header" and not any(marks[i][0] for i in around)):
+            if name in FURNITURE or (name == "header" and not places.in_article[around]):
                 level = MENTIONED if name == "form" else KIND  # some pages are one form as a whole
             if level < KIND and name not in ("html", "body") and names & (words := COMMENT_NAMES if is_article else FURNITURE_NAMES):
-                level = max(level, furniture_level(found[3], words))
-            open_.append((name, len(marks) if is_article or level else None))
+                level = max(level, furniture_level(attributes, words))
+            open_.append((name, around))
+            count[name] += 1
             if is_article or level:
-                around += (len(marks),)
-                marks.append((is_article, level))
+                around = places.add(around, is_article, level)
     parts.append(page[at:])
     close()
-    places: dict[tuple[int, ...], int] = {}
+    sizes: dict[int, int] = {}
     for text, place in blocks:
-        places[place] = places.get(place, 0) + len(text)
-    main = main_place(places, marks)
-    return [(text, any(marks[i][0] for i in place), any(marks[i][1] and i not in main for i in place)) for text, place in blocks]
+        sizes[place] = sizes.get(place, 0) + len(text)
+    furniture = places.furniture(places.main(sizes))
+    return [(text, places.in_article[place], furniture[place]) for text, place in blocks]
 
 
 def unique_runs(text: str, covered: np.ndarray) -> str:
