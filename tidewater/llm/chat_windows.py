@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tidewater.llm.storage import stored
+
 #: Rough tokens of a text: runs of word characters, and every other visible character.
 TOKEN = r"\w+|[^\w\s]"
 TURN_END = "</turn>\n"
@@ -77,18 +79,22 @@ def format_windows(
         F.col("conv_id").alias("cut_id"),
         F.aggregate("sums", F.struct(first["starts"].alias("starts"), F.col("room")).cast(kind), step)["starts"].alias("starts"),
     )
+    cuts = stored(cuts.select("cut_id", F.posexplode("starts").alias("window", "start")), "chat-windows")
+    same = F.col("conv_id").eqNullSafe(F.col("cut_id"))
     begins = F.col("upto") - F.col("own")
-    seen = placed.join(cuts, F.col("conv_id").eqNullSafe(F.col("cut_id"))).withColumn(
-        "home", F.when(F.col("system"), 0).otherwise(F.size(F.filter("starts", lambda s: s <= begins)) - 1)
-    )
-    windows = F.filter(
-        F.transform("starts", lambda s, i: F.struct(i.alias("window"), s.alias("start"))),
-        lambda w: (w["window"] == F.col("home"))
-        | ((w["window"] > F.col("home")) & (F.col("system") | (w["start"] - begins <= history))),
-    )
+    starting = placed.join(cuts, same & (begins == F.col("start")) & ~F.col("system"), "left")
+    home = F.when(F.col("system"), 0).otherwise(F.count("start").over(order.rowsBetween(Window.unboundedPreceding, 0)) - 1)
+    seen = stored(starting.withColumn("home", home).select("conv_id", "pos", "home", "t", "tokens", "system", begins.alias("begins")), "chat-turns")
+    # A window repeats turns that begin up to ``history`` tokens before it, so it looks for them in two stretches of that length.
+    stretch = max(1, history)
+    looking = cuts.where("window > 0").withColumn("stretch", F.explode(F.expr(f"array(start div {stretch}, start div {stretch} - 1)")))
+    near = (F.col("start") > F.col("begins")) & (F.col("start") - F.col("begins") <= history)
+    found = seen.where("not system").withColumn("at_stretch", F.expr(f"begins div {stretch}")).join(looking, same & (F.col("at_stretch") == F.col("stretch")) & near)
+    always = seen.where("system").join(cuts.where("window > 0"), same)
+    columns = ["conv_id", "pos", "home", "t", "tokens", "window"]
     body = escape(F.col("t.text"))
     pieces = (
-        seen.select("conv_id", "pos", "home", "t", "tokens", F.explode(windows["window"]).alias("window"))
+        seen.withColumn("window", F.col("home")).select(*columns).unionByName(found.select(*columns)).unionByName(always.select(*columns))
         .withColumn("new", F.col("window") == F.col("home"))
         .withColumn("head", F.concat(F.when(F.col("new"), "<turn:").otherwise("<seen:"), escape(F.col("t.role")), F.lit(">")))
         .withColumn("body", body)
