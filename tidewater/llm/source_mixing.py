@@ -14,8 +14,8 @@ from tidewater.llm.storage import stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 MAX_REPEATS = 3
-#: Cells that a pattern's documents are dealt to by order, and the words from which a gap may need more documents than these.
-CELLS, LARGE_GAP = 1024, 1_000_000
+#: Cells that a pattern's documents are dealt to by order.
+CELLS = 1024
 
 
 def share_out(sizes: dict[Hashable, int], weights: dict[Hashable, float], limit: int = MAX_REPEATS) -> dict[Hashable, float]:
@@ -102,8 +102,9 @@ def fill_gaps(documents: DataFrame, gaps: dict[int, int], words: dict[int, int])
     left, open_, whole, turn = dict(words), set(gaps), set(), 0
     while open_:
         # One row per pattern is small enough to broadcast, so no pattern becomes a single task.
-        # A large gap is filled from a share of the documents about four times its size, whose cells are fine enough.
-        shares = {p: max(1, left[p] // (4 * gaps[p])) if gaps[p] > LARGE_GAP and p not in whole else 1 for p in open_}
+        # A gap is filled from a share of the documents about four times its size, whose cells are fine enough. Where
+        # none of these fits, all documents are looked at.
+        shares = {p: 1 if p in whole else max(1, left[p] // (4 * gaps[p])) for p in open_}
         limits = spark.createDataFrame([(p, gaps[p], shares[p]) for p in sorted(open_)], "pattern int, gap long, share long")
         order = F.col("order") if turn == 0 else F.xxhash64("order", "key.row", F.lit(turn))
         placed = chosen.join(F.broadcast(limits), "pattern", "left").withColumns(
@@ -151,7 +152,7 @@ def mix_sources(
     code point order, the missing one last, get ``weights`` in turn. The words of all documents are shared out;
     see ``share_out`` and ``route_words``. Within a pattern every document is taken equally often, and the rest of
     the pattern's words comes from documents in seeded random order, without those too long for what is left; see
-    ``fill_gaps``. Only totals reach the driver.
+    ``fill_gaps``. Only totals reach the driver: some thousands for each combination of sources that documents have.
 
     Returns ``(doc_id, size, sources, taken)`` with one row per input row, and ``(source, source_size, target)``. A
     document in several sources counts in the size of each. Empty texts have size 0 and are never taken.
@@ -195,7 +196,7 @@ def mix_sources(
 
 
 def take_mix(documents: DataFrame, members: Column, weights: Sequence[float], doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``documents`` as the mix takes them: each row as often as its text is taken, columns unchanged."""
+    """``documents`` as the mix takes them: each row as often as its text is taken, columns unchanged. Ids are unique."""
     mixed, _ = mix_sources(documents, members, weights, doc_id, text)
     times = mixed.where("taken > 0").groupBy(F.col("doc_id").alias("_taken_id")).agg(F.max(F.col("taken") / F.col("size")).cast("int").alias("_times"))
     joined = documents.join(times, F.col(doc_id).eqNullSafe(F.col("_taken_id")))
