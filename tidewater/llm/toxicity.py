@@ -16,6 +16,8 @@ from tidewater.llm.text_arrays import NOT_LETTER, U64, Texts, owned, slices
 THRESHOLD = 0.7
 STEM_BYTES = 5
 MIN_Z = 4
+#: Terms that are also tried in pairs, and how much more than its terms alone a pair must tell.
+PAIRED_TERMS, PAIR_Z = 2048, 8
 _FILTER_BITS = 20
 
 
@@ -61,13 +63,38 @@ class FactorisationMachine:
         return 1 / (1 + np.exp(-np.clip(total, -30, 30)))
 
 
+def z_scores(ones: np.ndarray, zeros: np.ndarray, n1: int, n0: int) -> np.ndarray:
+    """How surely something is more, or less, frequent among ``n1`` toxic texts than among ``n0`` clean ones."""
+    both = (ones + zeros + 1) / (n1 + n0 + 2)
+    return (ones / n1 - zeros / n0) / np.sqrt(both * (1 - both) * (1 / n1 + 1 / n0))
+
+
+def paired_terms(at: np.ndarray, owner: np.ndarray, labels: np.ndarray, z: np.ndarray) -> np.ndarray:
+    """Terms that tell the labels apart together with another one, though hardly alone.
+
+    The most frequent ``PAIRED_TERMS`` that not nearly every text has are counted in pairs, by matrix products.
+    """
+    counts = np.bincount(at, minlength=len(z))
+    frequent = np.argsort(-np.where(counts < 0.9 * len(labels), counts, 0), kind="stable")[:PAIRED_TERMS]
+    place = np.full(len(z), -1)
+    place[frequent] = np.arange(len(frequent))
+    known = place[at] >= 0
+    x = np.zeros((len(labels), len(frequent)), np.float32)
+    x[owner[known], place[at[known]]] = 1
+    toxic, clean = x[labels == 1], x[labels == 0]
+    pairs = np.abs(z_scores(toxic.T @ toxic, clean.T @ clean, len(toxic), len(clean)))
+    own = np.abs(z[frequent])
+    return frequent[(pairs - np.maximum(own[:, None], own[None, :])).max(1) >= PAIR_Z]
+
+
 def fit_machine(
     terms: list[np.ndarray], labels: np.ndarray, n_terms: int = 512, rank: int = 4, steps: int = 300, seed: int = 7
 ) -> FactorisationMachine | None:
     """Fit by Adam on the logistic loss, both labels weighing the same.
 
     ``terms`` has each text's distinct term hashes. The terms whose presence tells the labels
-    apart best (by the z score of their frequencies, ``MIN_Z`` at least) take part. ``None`` without both labels or such terms.
+    apart best (by the z score of their frequencies, ``MIN_Z`` at least) take part, and so do those of ``paired_terms``. ``None``
+    without both labels or such terms.
     """
     if not 0 < labels.sum() < len(labels):
         return None
@@ -75,11 +102,9 @@ def fit_machine(
     names, at = np.unique(np.concatenate(terms), return_inverse=True)
     ones = labels[owner] == 1
     n1, n0 = labels.sum(), len(labels) - labels.sum()
-    p1, p0 = np.bincount(at[ones], minlength=len(names)) / n1, np.bincount(at[~ones], minlength=len(names)) / n0
-    both = (p1 * n1 + p0 * n0 + 1) / (len(labels) + 2)
-    z = (p1 - p0) / np.sqrt(both * (1 - both) * (1 / n1 + 1 / n0))
+    z = z_scores(np.bincount(at[ones], minlength=len(names)), np.bincount(at[~ones], minlength=len(names)), n1, n0)
     best = np.argsort(-np.abs(z), kind="stable")[:n_terms]
-    best = np.sort(best[np.abs(z[best]) >= MIN_Z])
+    best = np.union1d(best[np.abs(z[best]) >= MIN_Z], paired_terms(at, owner, labels, z)).astype(np.int64)
     if not len(best):
         return None
     place = np.full(len(names), -1)
