@@ -31,11 +31,11 @@ def split_by(order: np.ndarray, values: np.ndarray) -> Iterator[tuple[int, np.nd
 def shared_fingerprints(
     documents: DataFrame, fingerprints: Callable[[Texts], tuple[np.ndarray, np.ndarray]], buckets: int, chunk: int = 1 << 21
 ) -> DataFrame:
-    """``(doc_id, key)`` for every fingerprint that two or more rows of ``documents`` (``doc_id`` long, ``text``) have.
+    """``(doc_id, key, holders)`` for every fingerprint that two or more rows of ``documents`` (``doc_id`` long, ``text``) have.
 
     ``fingerprints`` gives a batch's 64-bit keys and the text of each, no key twice for a text. A task compares about ``chunk``
     keys at a time and asks for each only once, however many of its documents have it; so a key that most documents have
-    is a row per chunk for its bucket. ``key`` is ``in_bucket`` of the fingerprint. With buckets in proportion to the input, about one key
+    is a row per chunk for its bucket. ``key`` is ``in_bucket`` of the fingerprint and ``holders`` the number of rows that have it. With buckets in proportion to the input, about one key
     in 10,000 is reported though only one document has it; none is missed.
     """
 
@@ -90,10 +90,11 @@ def shared_fingerprints(
             out_keys.append(low[new])
             out_docs.append(ids[new])
         found = np.concatenate(out_keys).astype(U64) | bucket
-        return pa.table({"doc_id": np.concatenate(out_docs), "key": found.view(np.int64)})
+        _, at, holders = np.unique(found, return_inverse=True, return_counts=True)
+        return pa.table({"doc_id": np.concatenate(out_docs), "key": found.view(np.int64), "holders": holders[at]})
 
     asked = documents.select("doc_id", "text").mapInArrow(ask, _ASK)
-    return asked.groupBy("bucket").applyInArrow(answer, "doc_id long, key long")
+    return asked.groupBy("bucket").applyInArrow(answer, "doc_id long, key long, holders long")
 
 
 def bucket_count(df: DataFrame) -> int:

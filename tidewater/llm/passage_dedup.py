@@ -15,6 +15,8 @@ from tidewater.llm.storage import stored
 from tidewater.llm.text_arrays import BYTE_VALUES, U64, Texts, mix, owned, powers, prefix_hashes, range_hashes, repeated, slices
 
 ANCHOR = 20
+#: Documents that may share an anchor before its strings are compared one by one.
+COMMON = 1000
 _PIECES = "bucket int, keys binary, docs binary, starts binary, sizes binary, data binary, done boolean"
 
 
@@ -219,6 +221,39 @@ def earlier_strings(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, keys
     return owner[first], at[first], at[last]
 
 
+_OTHER_VALUES = mix(BYTE_VALUES)
+
+
+def strings_of(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every string of ``length`` bytes in the stretches: two unrelated hashes as one row, its stretch and its place there."""
+    counts = sizes - length + 1
+    stretch = np.repeat(np.arange(len(starts)), counts)
+    place = np.arange(len(stretch)) - np.repeat(np.cumsum(counts) - counts, counts)
+    at = starts[stretch] + place
+    hashes = [mix(range_hashes(prefix_hashes(values[data]), at, at + length)) for values in (BYTE_VALUES, _OTHER_VALUES)]
+    return np.stack(hashes, 1), stretch, place
+
+
+def behind_a_smaller_document(hashes: np.ndarray, docs: np.ndarray) -> np.ndarray:
+    """Whether a smaller document has a string, too."""
+    order = np.lexsort((docs, hashes[:, 1], hashes[:, 0]))
+    ordered = hashes[order]
+    head = np.concatenate(([True], (ordered[1:] != ordered[:-1]).any(1))) if len(order) else np.zeros(0, bool)
+    smallest = docs[order][np.maximum.accumulate(np.where(head, np.arange(len(order)), 0))]
+    out = np.zeros(len(docs), bool)
+    out[order] = smallest < docs[order]
+    return out
+
+
+def joined_runs(docs: np.ndarray, places: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Document, begin and end of the ranges that strings at neighbouring places cover."""
+    order = np.lexsort((places, docs))
+    docs, places = docs[order], places[order]
+    apart = (docs[1:] != docs[:-1]) | (places[1:] > places[:-1] + 1)
+    first, last = np.concatenate(([True], apart))[: len(docs)], np.concatenate((apart, [True]))[: len(docs)]
+    return docs[first], places[first], places[last] + length
+
+
 def documents_packed(documents: DataFrame) -> DataFrame:
     """``(doc_id, n_bytes, packed)``: texts in compressed form, as they are twice dealt out by document."""
 
@@ -245,16 +280,20 @@ def unpacked(batches: Iterator[pa.RecordBatch], size: int = 1 << 22) -> Iterator
             yield part.set_column(part.schema.get_field_index("packed"), "text", pa.array(texts, pa.binary()))
 
 
-def remove_earlier_passages(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = 50) -> DataFrame:
+def remove_earlier_passages(
+    documents: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = 50, common: int = COMMON
+) -> DataFrame:
     """``(doc_id, n_bytes, n_removed, n_spans, kept)``: every document without the passages that an earlier one has.
 
     A byte goes if a string of ``length`` bytes covers it that also starts in a document with a smaller id; all strings are
     judged on the input. ``kept`` has the UTF-8 bytes that remain. Null texts are empty; rows without an id keep all their
-    text and take it from none. One row per input row with an id.
+    text and take it from none. One row per input row. Ids are unique: rows that share one lose what either of them loses.
 
     1. A document that repeats an earlier one as a whole is settled by its digest.
     2. Of every other text, the stretches are sought whose key another document has (``shared_fingerprints``).
     3. Stretches of one key meet in one task, equal ones of a task's documents only once; a suffix sort finds the common strings.
+       An anchor that more than ``common`` documents have, such as a set phrase, would fill one task. Of its stretches, hashes of
+       the single strings are sent instead, dealt out by hash, and of equal ones only the smallest document's.
     4. The covered ranges return to their document.
     """
     buckets = bucket_count(documents)
@@ -265,21 +304,26 @@ def remove_earlier_passages(documents: DataFrame, doc_id: str = "doc_id", text:
     copies = digests.join(firsts, "digest").where("doc_id > first").select("doc_id").distinct()
 
     shared = shared_fingerprints(known, anchors(length), buckets, chunk=1 << 20)
-    sought = shared.groupBy("doc_id").agg(F.collect_list("key").alias("keys")).join(copies, "doc_id", "left_anti")
+    often = F.when(F.col("holders") > common, F.col("key"))
+    sought = shared.groupBy("doc_id").agg(F.collect_list("key").alias("keys"), F.collect_list(often).alias("often")).join(copies, "doc_id", "left_anti")
 
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in unpacked(batches):
             rows = []
-            found = []
+            found, single = [], []
             for part in slices(iter([batch]), "text"):
                 texts = Texts(part.column("text"))
                 keys, starts, ends, owner = stretches(texts, length)
                 keys = in_bucket(keys, buckets)
-                lists = part.column("keys")
-                wanted = owned(lists.flatten().to_numpy().view(U64), np.repeat(np.arange(len(texts)), lists.value_lengths().to_numpy()))
-                hit = np.isin(owned(keys, owner), wanted)
-                keys, starts, ends, owner = keys[hit], starts[hit], ends[hit], owner[hit]
+                own = owned(keys, owner)
+                hit, many = (np.isin(own, owned(part.column(c).flatten().to_numpy().view(U64), np.repeat(np.arange(len(texts)), part.column(c).value_lengths().to_numpy()))) for c in ("keys", "often"))
                 docs = part.column("doc_id").to_numpy()
+                if many.any():
+                    hashes, stretch, place = strings_of(texts.data, starts[many], (ends - starts)[many], length)
+                    of = owner[many][stretch]
+                    single.append((hashes, docs[of], starts[many][stretch] + place - texts.starts[of]))
+                hit &= ~many
+                keys, starts, ends, owner = keys[hit], starts[hit], ends[hit], owner[hit]
                 sizes = ends - starts
                 found.append((keys, docs[owner], starts - texts.starts[owner], sizes, gather(texts.data, starts, sizes)))
             keys, docs, starts, sizes, data = (np.concatenate(x) for x in zip(*found, strict=True))
@@ -292,6 +336,16 @@ def remove_earlier_passages(documents: DataFrame, doc_id: str = "doc_id", text:
                     size = sizes[at]
                     body = b"" if is_done else gather(data, offset[at], size).tobytes()
                     rows.append((b, keys[at].astype("<u4").tobytes(), docs[at].tobytes(), starts[at].astype("<u4").tobytes(), size.astype("<u4").tobytes(), pa.compress(body, "zstd", asbytes=True), is_done))
+            if single:
+                hashes, docs, places = (np.concatenate(x) for x in zip(*single, strict=True))
+                later = behind_a_smaller_document(hashes, docs)
+                of, begins, ends = joined_runs(docs[later], places[later], length)
+                if len(of):
+                    rows.append((int(of[0] % buckets), b"", of.tobytes(), begins.astype("<u4").tobytes(), (ends - begins).astype("<u4").tobytes(), b"", True))
+                hashes, docs, places = hashes[~later], docs[~later], places[~later]
+                bucket = (hashes[:, 0] % U64(buckets)).astype(np.int64) + buckets
+                for b, at in split_by(np.argsort(bucket, kind="stable"), bucket):
+                    rows.append((b, hashes[at].tobytes(), docs[at].tobytes(), places[at].astype("<u4").tobytes(), b"", b"", None))
             columns = [*zip(*rows, strict=True)] or [[]] * 7
             kinds = [pa.int32(), *[pa.binary()] * 5, pa.bool_()]
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], [x.split()[0] for x in _PIECES.split(", ")])
@@ -307,11 +361,13 @@ def remove_earlier_passages(documents: DataFrame, doc_id: str = "doc_id", text:
 
     def compare(pieces: pa.Table) -> pa.Table:
         out: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
-        open_ = []
+        open_, single = [], []
         for row in pieces.to_pylist():
             keys, starts, sizes = (np.frombuffer(row[c], "<u4").astype(np.int64) for c in ("keys", "starts", "sizes"))
             docs = np.frombuffer(row["docs"], np.int64)
-            if row["done"]:
+            if row["done"] is None:
+                single.append((np.frombuffer(row["keys"], U64).reshape(-1, 2), docs, starts))
+            elif row["done"]:
                 out.append((docs, starts, starts + sizes))
             else:
                 open_.append((keys, docs, starts, sizes, np.frombuffer(pa.decompress(row["data"], int(sizes.sum()), "zstd", asbytes=True), np.uint8)))
@@ -320,6 +376,10 @@ def remove_earlier_passages(documents: DataFrame, doc_id: str = "doc_id", text:
             offset = np.cumsum(sizes) - sizes
             for part in by_key(keys, sizes):
                 out += ranges_in(gather(data, offset[part], sizes[part]), keys[part], docs[part], starts[part], sizes[part])
+        if single:
+            hashes, docs, places = (np.concatenate(x) for x in zip(*single, strict=True))
+            later = behind_a_smaller_document(hashes, docs)
+            out.append(joined_runs(docs[later], places[later], length))
         docs, begins, ends = (np.concatenate(x) for x in zip(*out, strict=True))
         return pa.table({"doc_id": docs, "begin": begins.astype(np.int64), "end": ends.astype(np.int64)})
 
