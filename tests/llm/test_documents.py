@@ -68,11 +68,33 @@ def test_runs_merge_in_rounds(spark):
     assert [(r.keep_id, r.group_size) for r in merge_runs(runs, 70, fan_in=4).collect()] == [(5, 1000)]
 
 
-def test_earlier_passages(documents, texts):
-    got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in remove_earlier_passages(documents).collect()}
+@pytest.mark.parametrize("common", [0, 3, 1000])
+def test_earlier_passages(documents, texts, common):
+    got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in remove_earlier_passages(documents, common=common).collect()}
     assert got == without_earlier_passages(texts)
 
 
+def test_a_set_phrase_fills_no_single_task(spark, monkeypatch):
+    """Random texts that share a phrase, but no string of 50 bytes; a few also repeat each other's end."""
+    rng = random.Random(2)
+    prose = lambda n: " ".join("".join(rng.choice("abcdefghijklmnop") for _ in range(6)) for _ in range(n))
+    end = prose(12)
+    rows = [(i, f"{prose(20)} in the United States of America {prose(20)}" + f" {end}" * (i % 100 == 7)) for i in range(3000)]
+    largest = []
+    frame = type(spark.range(1).groupBy("id"))
+    apply = frame.applyInArrow
+
+    def counted(self, work, schema):
+        if "begin" in schema:
+            largest.append(self.agg(F.sum(F.when(F.expr("done is null"), 0).otherwise(F.octet_length("docs") / 8)).alias("n")).agg(F.max("n")).first()[0])
+        return apply(self, work, schema)
+
+    monkeypatch.setattr(frame, "applyInArrow", counted)
+    got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in remove_earlier_passages(spark.createDataFrame(rows, "doc_id long, text string").repartition(8), common=500).collect()}
+    assert got == without_earlier_passages(rows)
+    assert largest[0] < 300
+
+
 @pytest.mark.parametrize(("words", "percent"), [(4, 85), (5, 80), (2, 60)])
 def test_similar_documents(documents, texts, words, percent):
     got = {r.doc_id: (r.n_shingles, r.component_id, r.n_links) for r in similar_documents(documents, words=words, percent=percent).collect()}
@@ -137,7 +159,6 @@ def test_one_very_long_document_does_not_spoil_the_mix(spark):
 @pytest.mark.parametrize("orders", [1, 3001])
 def test_gaps_are_filled_until_nothing_fits(spark, monkeypatch, orders):
     monkeypatch.setattr("tidewater.llm.source_mixing.CELLS", 64)
-    monkeypatch.setattr("tidewater.llm.source_mixing.LARGE_GAP", 100)
     rows = [(0, (None, i), i * 7919 % orders, i % 90 + 5) for i in range(3000)]
     frame = spark.createDataFrame(rows, "pattern int, key struct<doc_id:long,row:long>, order long, size long")
     got = fill_gaps(frame, {0: 20_000}, {0: sum(r[3] for r in rows)}).collect()
@@ -185,10 +206,36 @@ def test_packer_keeps_all_limits():
     packer = Packer(tokens=100, segments=5, loss=60, pool_size=32)
     sequences = []
     for i in range(300):
-        sequences += packer.add(Piece(i, 0, 0, np.zeros(rng.randint(1, 150), np.uint32), rng.random() < 0.5))
+        sequences += packer.add(Piece(i, 0, 0, np.zeros(rng.randint(1, 150), np.uint32), rng.choice((0, 150, 40))))
     sequences += packer.finish()
     for s in sequences[:-8]:
-        assert sum(len(p.ids) for p in s) <= 100 and len(s) <= 5 and sum(len(p.ids) for p in s if p.has_loss) <= 60
+        assert sum(len(p.ids) for p in s) <= 100 and len(s) <= 5 and sum(max(0, len(p.ids) - p.masked) for p in s) <= 60
+
+
+@pytest.mark.parametrize("length", [1, 5, 10, 300])
+def test_short_texts_leave_no_padding(length):
+    import numpy as np
+
+    packer, sequences, n = Packer(), [], max(3000, 60_000 // length)
+    for i in range(n):
+        sequences += packer.add(Piece(i, 0, length, np.zeros(length, np.uint32)))
+    *full, _ = sequences
+    assert sum(sum(len(p.ids) for p in s) for s in full) > 0.99 * 2048 * len(full)
+    assert sum(len(p.ids) for s in [*sequences, *packer.finish()] for p in s) == n * length
+
+
+def test_masked_prompts_keep_the_loss_limit(spark):
+    """Prompts of any length with an answer of 20 tokens at most, made up for this test."""
+    rows = [(i, "word " * (i * 37 % 900), i % 21) for i in range(400)] + [(-1, "word " * 5000, None), (-2, None, 0)]
+    packed = pack_documents(spark.createDataFrame(rows, "doc_id long, text string, answer int").coalesce(1), segments=40, loss=100, loss_tokens="answer")
+    answers = {i: a for i, _, a in rows}
+    sequences: dict[int, list] = {}
+    for r in packed.collect():
+        learnt = r.doc_tokens if answers[r.doc_id] is None else answers[r.doc_id]
+        loss = max(0, r.start + r.length - max(r.start, r.doc_tokens - learnt))
+        sequences.setdefault(r.sequence_id, []).append((r.length, loss))
+    assert all(len(s) <= 40 and sum(n for n, _ in s) <= 2048 and sum(x for _, x in s) <= 100 for s in sequences.values())
+    assert sum(n for s in sequences.values() for n, _ in s) == sum({r.doc_id: r.doc_tokens for r in packed.collect()}.values())
 
 
 @pytest.mark.parametrize("job", [repeated_texts, drop_repeated_texts, remove_earlier_passages, similar_documents, keep_one_of_each, judge_documents, pack_documents])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 
 from pyspark.sql import functions as F
 
@@ -127,3 +128,45 @@ def test_scores_without_labels(spark):
     assert {r.predicted for r in score_toxicity(documents, none, F.lit(True)).collect()} == {0}
     assert keep_good_documents(documents, none, F.lit(True)).count() == 902
     assert score_quality(documents.where("false"), labels, F.lit(True)).collect() == []
+
+
+def test_toxicity_that_only_a_pair_of_terms_tells(spark):
+    """Made-up texts in which either word is as frequent in clean texts as in toxic ones."""
+    rng = random.Random(4)
+    rows = []
+    for i in range(4000):
+        first, second = rng.random() < 0.5, rng.random() < 0.5
+        words = [f"word{rng.randint(1, 300)}" for _ in range(30)] + ["blorgs"] * first + ["vuntish"] * second
+        rng.shuffle(words)
+        rows.append((i, " ".join(words), int(first == second)))
+    documents = spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, same) for i, _, same in rows], "doc_id long, toxic int")
+    scored = score_toxicity(documents, labels, F.col("doc_id") % 2 == 0).join(labels, "doc_id").where("doc_id % 2 = 1")
+    assert scored.where("predicted = toxic").count() > 0.95 * scored.count()
+
+
+def test_long_broken_pages_are_read_in_linear_time():
+    """A megabyte each of markup that is broken on purpose; any rescan of the page would take hours."""
+    begun = time.process_time()
+    for part in ("<a ", '<a " ', "<nav>x", "<!x ", "<a<a", "<a '\" "):
+        page_blocks(part * (1_000_000 // len(part)))
+    page_blocks("<nav>" * 100_000 + "</b>" * 100_000)
+    assert time.process_time() - begun < 60
+
+
+def test_windows_of_one_long_conversation(spark):
+    """Made-up turns; what a turn costs does not grow with the conversation."""
+    turns = spark.range(12_000).selectExpr("1L conv_id", "id turn", "if(id % 2 = 0, 'user', 'assistant') role", "concat('word ', id, repeat(' word', cast(id % 30 as int))) text")
+    (back,) = read_back(format_windows(turns, budget=200, history=60)).collect()
+    assert len(back.turns) == 12_000 and back.turns[7].text.startswith("word 7 ")
+
+
+def test_empty_page_chat_and_label_tables(spark):
+    """Further columns have names that the operators also use inside."""
+    more = "host string, article string, window int, home int, score double, terms binary"
+    pages = spark.createDataFrame([], f"page_id long, url string, html string, {more}")
+    turns = spark.createDataFrame([], f"conv_id long, turn int, role string, text string, {more}")
+    documents = spark.createDataFrame([], f"doc_id long, text string, {more}")
+    labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
+    assert extract_main_text(pages).collect() == [] and read_back(format_windows(turns)).collect() == []
+    assert score_quality(documents, labels, F.lit(True)).collect() == [] and score_toxicity(documents, labels, F.lit(True)).collect() == []

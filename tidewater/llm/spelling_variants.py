@@ -93,9 +93,8 @@ def group_variants(words: DataFrame, times: int = 5) -> DataFrame:
     """
     words = stored(words.select("word", "n"), "words")
     pairs = near_pairs(words)
-    both = pairs.select("word", F.struct((-F.col("other_n")).alias("less"), F.col("other").alias("form")).alias("near")).unionByName(
-        pairs.select(F.col("other").alias("word"), F.struct((-F.col("n")).alias("less"), F.col("word").alias("form")).alias("near"))
-    )
+    near = lambda word, other, n: F.struct(F.col(word).alias("word"), F.struct((-F.col(n)).alias("less"), F.col(other).alias("form")).alias("near"))
+    both = pairs.select(F.inline(F.array(near("word", "other", "other_n"), near("other", "word", "n"))))
     best = both.groupBy("word").agg(F.count(F.lit(1)).alias("n_near"), F.min("near").alias("near"))
     found = words.join(best, "word", "left")
     commoner = -F.col("near.less") >= times * F.col("n")
