@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm.fingerprints import bucket_count, in_bucket, shared_fingerprints, split_by
-from tidewater.llm.storage import stored
+from tidewater.llm.storage import shuffle_width, stored
 from tidewater.llm.text_arrays import BYTE_VALUES, U64, Texts, mix, owned, powers, prefix_hashes, range_hashes, repeated, slices
 
 ANCHOR = 20
@@ -296,7 +296,7 @@ def remove_earlier_passages(
        the single strings are sent instead, dealt out by hash, and of equal ones only the smallest document's.
     4. The covered ranges return to their document.
     """
-    buckets = bucket_count(documents)
+    buckets, string_buckets = bucket_count(documents), shuffle_width(documents)
     named = documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     known = named.where("doc_id is not null")
     digests = stored(known.select("doc_id", F.unhex(F.sha2("text", 256)).alias("digest")), "passage-digests")
@@ -343,7 +343,7 @@ def remove_earlier_passages(
                 if len(of):
                     rows.append((int(of[0] % buckets), b"", of.tobytes(), begins.astype("<u4").tobytes(), (ends - begins).astype("<u4").tobytes(), b"", True))
                 hashes, docs, places = hashes[~later], docs[~later], places[~later]
-                bucket = (hashes[:, 0] % U64(buckets)).astype(np.int64) + buckets
+                bucket = (hashes[:, 0] % U64(string_buckets)).astype(np.int64) + buckets
                 for b, at in split_by(np.argsort(bucket, kind="stable"), bucket):
                     rows.append((b, hashes[at].tobytes(), docs[at].tobytes(), places[at].astype("<u4").tobytes(), b"", b"", None))
             columns = [*zip(*rows, strict=True)] or [[]] * 7
