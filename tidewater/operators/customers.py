@@ -149,8 +149,9 @@ def first_purchase_cohorts(transactions: DataFrame) -> DataFrame:
 def duplicate_user_emails(users: DataFrame) -> DataFrame:
     """Normalised e-mail addresses held by two or more customer ids, with the ids ascending."""
     pairs = users.select(email_norm().alias("email_norm"), "id").where(F.col("email_norm").isNotNull()).distinct()
+    held_twice = pairs.groupBy("email_norm").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
     return (
-        pairs.groupBy("email_norm")
+        pairs.join(held_twice.select("email_norm"), "email_norm", "left_semi").groupBy("email_norm")
         .agg(F.count(F.lit(1)).alias("user_count"), F.array_sort(F.collect_list("id")).alias("user_ids"))
         .where(F.col("user_count") >= 2)
     )
