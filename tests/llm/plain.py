@@ -44,13 +44,13 @@ def shingles(text: str | None, n: int) -> frozenset:
 
 
 def components(rows: list[tuple[int, str | None]], n: int = 4, percent: int = 85) -> dict[int, tuple]:
-    """id -> (shingles, smallest id reachable by links, own links)."""
+    """id -> (shingles, smallest id reachable by links)."""
     sets = {i: shingles(t, n) for i, t in rows}
     holders: dict[tuple, list[int]] = {}
     for i, s in sets.items():
         for x in s:
             holders.setdefault(x, []).append(i)
-    label, links = {i: i for i in sets}, Counter()
+    label = {i: i for i in sets}
 
     def root(i: int) -> int:
         while label[i] != i:
@@ -60,10 +60,9 @@ def components(rows: list[tuple[int, str | None]], n: int = 4, percent: int = 85
     for i, s in sets.items():
         for j, both in Counter(j for x in s for j in holders[x] if j > i).items():
             if 100 * both >= percent * (len(s) + len(sets[j]) - both):
-                links.update((i, j))
                 a, b = sorted((root(i), root(j)))
                 label[b] = a
-    return {i: (len(s), root(i), links[i]) for i, s in sets.items()}
+    return {i: (len(s), root(i)) for i, s in sets.items()}
 
 
 def measures(text: str | None) -> tuple[int, ...]:

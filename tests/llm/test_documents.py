@@ -97,10 +97,52 @@ def test_a_set_phrase_fills_no_single_task(spark, monkeypatch):
 
 @pytest.mark.parametrize(("words", "percent"), [(4, 85), (5, 80), (2, 60)])
 def test_similar_documents(documents, texts, words, percent):
-    got = {r.doc_id: (r.n_shingles, r.component_id, r.n_links) for r in similar_documents(documents, words=words, percent=percent).collect()}
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_documents(documents, words=words, percent=percent).collect()}
     assert got == components(texts, words, percent)
 
 
+def rows_compared(monkeypatch, spark) -> list[int]:
+    """Fills up with the number of rows that each comparison of shingle sets gets."""
+    seen: list[int] = []
+    frame = type(spark.range(1).groupBy("id"))
+    apply = frame.applyInArrow
+
+    def counted(self, work, schema):
+        if "near" in schema:
+            seen.append(self.agg(F.count(F.lit(1)).alias("n")).agg(F.sum("n")).first()[0] or 0)
+        return apply(self, work, schema)
+
+    monkeypatch.setattr(frame, "applyInArrow", counted)
+    return seen
+
+
+@pytest.mark.parametrize("copies", [5000, 20000])
+def test_rows_grow_with_a_family_of_near_copies(spark, monkeypatch, copies):
+    base = [f"w{k}" for k in range(50)]
+    rows = [(i, " ".join([*base, f"end{i}"])) for i in range(copies)]
+    seen = rows_compared(monkeypatch, spark)
+    got = similar_documents(spark.createDataFrame(rows, "doc_id long, text string").repartition(8))
+    assert [(r.component_id, r["count"]) for r in got.groupBy("component_id").count().collect()] == [(0, copies)]
+    assert sum(seen) < 1.3 * copies
+
+
+def test_large_families_of_several_components(spark, monkeypatch):
+    """Chunks of a few documents, so that small families take the way of large ones."""
+    monkeypatch.setattr("tidewater.llm.group_join.CHUNK", 20)
+    monkeypatch.setattr("tidewater.llm.group_join.PIVOTS", 3)
+    rng = random.Random(6)
+    base = [f"w{k}" for k in range(80)]
+    rows = []
+    for i in range(400):
+        words = base[: 80 - 12 * (i % 3)] + [f"g{i % 3}x{k}" for k in range(12 * (i % 3))]
+        for _ in range(rng.randint(0, 4)):
+            words[rng.randrange(len(words))] = f"new{rng.randrange(60)}"
+        rows.append((i, " ".join(words)))
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_documents(spark.createDataFrame(rows, "doc_id long, text string"), percent=80).collect()}
+    assert got == components(rows, 4, 80)
+    assert len({c for _, c in got.values()}) > 3
+
+
 def test_one_of_each_group_stays(documents, texts):
     kept = keep_one_of_each(documents)
     assert kept.columns == documents.columns

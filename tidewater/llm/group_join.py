@@ -18,6 +18,8 @@ from tidewater.operators.components import connected_components
 SMALL = 100
 BANDS, BAND_ROWS = 64, 6
 GROUP, CHUNK = 64, 1024
+#: About so many documents of a large family are compared with all of it.
+PIVOTS = 64
 
 
 def shingle_sets(texts: Texts, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -63,35 +65,34 @@ def band_keys(keys: np.ndarray, first: np.ndarray) -> np.ndarray:
     return out
 
 
-def linked_components(sets: list[np.ndarray], ids: np.ndarray, copies: np.ndarray, queries: np.ndarray, members: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Smallest linked id and number of linked documents for each set, comparing ``queries`` with ``members``.
+def linked_components(sets: list[np.ndarray], ids: np.ndarray, known: np.ndarray, queries: np.ndarray, members: np.ndarray, percent: int) -> np.ndarray:
+    """Smallest id that links lead to for each set, comparing ``queries`` with ``members``.
 
     Members are split into groups of similar sets, and a matrix holds which group has which shingle. A query's
     overlap with a group's shingles bounds its overlap with every member, so only groups that reach the
-    threshold are opened; there, a matrix product counts all overlaps at once. ``copies`` weigh the counts.
+    threshold are opened; there, a matrix product counts all overlaps at once. Sets of equal ``known`` are
+    connected already, and a query never asks a group that it is connected with as a whole.
     """
-    n = len(sets)
     sizes = np.array([len(s) for s in sets])
     names, tokens = np.unique(np.concatenate(sets), return_inverse=True)
     first = np.concatenate(([0], np.cumsum(sizes)))
-    parent = np.arange(n)
-    links = np.zeros(n, np.int64)
-
-    def root(i: int) -> int:
-        while parent[i] != i:
-            parent[i] = i = parent[parent[i]]
-        return i
+    _, at, inverse = np.unique(known, return_index=True, return_inverse=True)
+    label = at[inverse]
 
     same_side = queries is members
     lowest = np.minimum.reduceat(tokens, first[:-1])
     members = members[np.lexsort((ids[members], lowest[members]))]
     groups = [members[k : k + GROUP] for k in range(0, len(members), GROUP)]
     for g, group in enumerate(groups):
+        asking = np.concatenate(groups[g:]) if same_side else queries
+        if (label[group] == label[group[0]]).all():
+            asking = asking[label[asking] != label[group[0]]]
+            if not len(asking):
+                continue
         own = [tokens[first[i] : first[i + 1]] for i in group]
         union = np.unique(np.concatenate(own))
         column = np.full(len(names), -1, np.int32)
         column[union] = np.arange(len(union))
-        asking = np.concatenate(groups[g:]) if same_side else queries
         has = np.concatenate(([0], np.cumsum(column[tokens] >= 0)))
         bound = has[first[asking + 1]] - has[first[asking]]
         asking = asking[100 * bound >= percent * sizes[asking]]
@@ -105,12 +106,7 @@ def linked_components(sets: list[np.ndarray], ids: np.ndarray, copies: np.ndarra
                 at = column[tokens[first[i] : first[i + 1]]]
                 rows[r, at[at >= 0]] = 1
             both = np.rint(rows @ inner.T).astype(np.int64)
-            linked = (100 * both >= percent * (sizes[part][:, None] + sizes[group][None, :] - both)) & (part[:, None] != group[None, :])
-            if not linked.any():
-                continue
-            twice = np.isin(part, group) if same_side else np.zeros(len(part), bool)
-            links[part] += linked @ copies[group]
-            links[group] += linked[~twice].T @ copies[part[~twice]]
+            linked = 100 * both >= percent * (sizes[part][:, None] + sizes[group][None, :] - both)
             # Components of the opened block: labels run back and forth over its links until they settle.
             left, right = np.arange(len(part)), np.full(len(group), len(part))
             while True:
@@ -119,29 +115,88 @@ def linked_components(sets: list[np.ndarray], ids: np.ndarray, copies: np.ndarra
                 if (after == left).all():
                     break
                 left = after
-            for nodes, labels in ((part, left), (group, right)):
-                for i, label in zip(nodes, labels, strict=True):
-                    if label < len(part):
-                        a, b = root(i), root(part[label])
-                        if a != b:
-                            parent[max(a, b)] = min(a, b)
+            nodes, heads = np.concatenate((part, group[right < len(part)])), part[np.concatenate((left, right[right < len(part)]))]
+            apart = label[nodes] != label[heads]
+            for i, j in zip(nodes[apart], heads[apart], strict=True):
+                if label[i] != label[j]:
+                    label[label == max(label[i], label[j])] = min(label[i], label[j])
     smallest = ids.copy()
-    top = np.array([root(i) for i in range(n)])
-    np.minimum.at(smallest, top, ids)
-    return smallest[top], links
+    np.minimum.at(smallest, label, ids)
+    return smallest[label]
+
+
+def family_links(opened: DataFrame, families: DataFrame, percent: int) -> DataFrame:
+    """``(doc_id, near)`` links that connect the documents of every family (``doc_id``, ``family``) as all their links would.
+
+    A small family is compared in one task. A large one is dealt out in chunks, each with the family's pivots, which
+    connects nearly all near copies of one text. Then only documents outside the family's largest component are compared with the
+    rest of it, so the rows sent grow with the family, unless much of it lies outside that component.
+    """
+    buckets = bucket_count(opened)
+    sizes = families.groupBy("family").agg(F.count(F.lit(1)).alias("n"))
+    members = families.join(sizes, "family").withColumn("chunks", F.ceil(F.col("n") / CHUNK).cast("int"))
+    is_pivot = F.pmod(F.xxhash64("doc_id", F.lit("pivot")), F.ceil(F.col("n") / PIVOTS)) == 0
+    own = F.pmod(F.xxhash64("doc_id"), F.col("chunks")).cast("int")
+    whole = F.col("chunks") == 1
+    in_chunks = members.withColumn("side", F.explode(F.when(is_pivot, F.sequence(F.lit(0), F.col("chunks") - 1)).otherwise(F.array(own)))).select(
+        "doc_id", "family", "side", F.col("doc_id").alias("known"),
+        F.struct(F.when(whole, F.pmod(F.xxhash64("family"), F.lit(buckets))).otherwise(F.col("family")).alias("task"), whole.alias("whole"), F.col("side").alias("i"), F.col("side").alias("j")).alias("pair"),
+    )
+
+    def join_groups(rows: pa.Table) -> pa.Table:
+        pair = rows.column("pair")[0].as_py()
+        ids, known, family, side = (rows.column(c).to_numpy() for c in ("doc_id", "known", "family", "side"))
+        order = np.lexsort((ids, family))
+        shingles = rows.column("shingles")
+        near = ids.copy()
+        for part in np.split(order, np.flatnonzero(np.diff(family[order])) + 1):
+            queries = members = np.arange(len(part))
+            if pair["i"] != pair["j"]:
+                queries, members = np.flatnonzero(side[part] == pair["i"]), np.flatnonzero(side[part] == pair["j"])
+            if len(queries) and len(members):
+                sets = [np.frombuffer(shingles[int(i)].as_py(), U64) for i in part]
+                near[part] = linked_components(sets, ids[part], known[part], queries, members, percent)
+        return pa.table({"doc_id": ids, "near": near, "whole": np.full(len(ids), pair["whole"])})
+
+    def compared(dealt: DataFrame) -> DataFrame:
+        rows = opened.select("doc_id", "shingles").join(dealt, "doc_id")
+        return stored(rows.groupBy("pair").applyInArrow(join_groups, "doc_id long, near long, whole boolean"), "shingle-links")
+
+    found = compared(in_chunks)
+    large = members.where("chunks > 1").select("doc_id", "family")
+    if large.isEmpty():
+        return found.select("doc_id", "near")
+    labels = connected_components(found.where("not whole"), "doc_id", "near").select(F.col("id").alias("doc_id"), F.col("label").alias("known"))
+    large = large.join(labels, "doc_id", "left").withColumn("known", F.coalesce("known", "doc_id"))
+    parts = large.groupBy("family", "known").agg(F.count(F.lit(1)).alias("n"))
+    main = parts.groupBy("family").agg(F.max(F.struct("n", "known")).alias("main"), F.sum("n").alias("n")).where("n > main.n").select(
+        "family", F.col("main.known").alias("main"), F.ceil((F.col("n") - F.col("main.n")) / CHUNK).cast("int").alias("outer"), F.ceil(F.col("main.n") / CHUNK).cast("int").alias("inner")
+    )
+    outside = F.col("known") != F.col("main")
+    place = F.xxhash64("doc_id", F.lit("rest"))
+    left_over = (
+        large.join(main, "family")
+        .withColumn("side", F.when(outside, F.pmod(place, F.col("outer"))).otherwise(F.col("outer") + F.pmod(place, F.col("inner"))).cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.when(outside, F.col("outer") + F.col("inner")).otherwise(F.col("outer")) - 1)))
+        .select(
+            "doc_id", "family", "side", "known",
+            F.struct(F.col("family").alias("task"), F.lit(False).alias("whole"), F.least("side", "other").alias("i"), F.greatest("side", "other").alias("j")).alias("pair"),
+        )
+    )
+    return found.unionByName(compared(left_over)).select("doc_id", "near")
 
 
 def similar_documents(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", words: int = 4, percent: int = 85) -> DataFrame:
-    """``(doc_id, n_shingles, component_id, n_links)`` for every document.
+    """``(doc_id, n_shingles, component_id)`` for every document.
 
     Two documents link when their sets of word shingles have at least ``percent`` per cent of their union in common;
-    ``component_id`` is the smallest id that links lead to and ``n_links`` counts a document's own links, copies included.
+    ``component_id`` is the smallest id that links lead to.
     Documents without words link with nothing. Ids are unique longs; of rows that share one, the largest set counts. Rows without an id are left out.
 
     1. Documents of equal sets are one class, led by its smallest id.
     2. A class can have a link only if other documents have enough of its shingles; others need no comparison.
     3. Of the rest, those that share a min-hash band form families (at 80 per cent or more, a pair is missed with a chance below 1 in 10 million; far lower thresholds miss some).
-    4. Families are joined with their groups (``linked_components``); a large one is dealt out as pairs of chunks.
+    4. Families are joined with their groups of similar documents (``family_links``, ``linked_components``).
     """
     named = documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")).where("doc_id is not null")
 
@@ -162,7 +217,7 @@ def similar_documents(documents: DataFrame, doc_id: str = "doc_id", text: str =
     sized = stored(named.mapInArrow(describe, "doc_id long, n_shingles long, quarter long, a long, b long"), "shingle-sets")
     sized = sized.groupBy("doc_id").agg(F.max(F.struct("n_shingles", "quarter", "a", "b")).alias("s")).select("doc_id", "s.*")
     same = ["n_shingles", "a", "b"]
-    classes = sized.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("leader"), F.count(F.lit(1)).alias("copies"), F.first("quarter").alias("quarter"))
+    classes = sized.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("leader"), F.first("quarter").alias("quarter"))
 
     shared = shared_fingerprints(named, posted(words), bucket_count(documents)).groupBy("doc_id").agg(
         F.count(F.lit(1)).alias("all_shared"), F.count(F.when(F.col("key").bitwiseAND(F.lit(3)) == 0, 1)).alias("quarter_shared")
@@ -172,7 +227,7 @@ def similar_documents(documents: DataFrame, doc_id: str = "doc_id", text: str =
     candidates = (
         classes.join(shared, F.col("leader") == F.col("doc_id"))
         .where(100 * alone <= (100 - percent) * F.col("n_shingles"))
-        .select("doc_id", "copies", "n_shingles")
+        .select("doc_id", "n_shingles")
     )
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -187,59 +242,20 @@ def similar_documents(documents: DataFrame, doc_id: str = "doc_id", text: str =
             lists = pa.ListArray.from_arrays(np.arange(0, len(full) * BANDS + 1, BANDS, dtype=np.int32), pa.array(bands.ravel().view(np.int64)))
             chosen = batch.take(pa.array(full))
             yield pa.RecordBatch.from_arrays(
-                [chosen.column("doc_id"), chosen.column("copies"), pa.array([keys[first[i] : first[i + 1]].tobytes() for i in full], pa.binary()), lists],
-                ["doc_id", "copies", "shingles", "bands"],
+                [chosen.column("doc_id"), pa.array([keys[first[i] : first[i + 1]].tobytes() for i in full], pa.binary()), lists],
+                ["doc_id", "shingles", "bands"],
             )
 
     opened = stored(
-        named.join(candidates, "doc_id").mapInArrow(vectors, "doc_id long, copies long, shingles binary, bands array<long>"), "shingle-vectors"
+        named.join(candidates, "doc_id").mapInArrow(vectors, "doc_id long, shingles binary, bands array<long>"), "shingle-vectors"
     ).dropDuplicates(["doc_id"])
     bands = opened.select("doc_id", F.explode("bands").alias("band"))
     heads = bands.groupBy("band").agg(F.min("doc_id").alias("head"), F.max("doc_id").alias("last")).where("head < last").select("band", "head")
     families = connected_components(bands.join(heads, "band").where("head < doc_id").select("doc_id", "head"), "doc_id", "head")
     families = families.select(F.col("id").alias("doc_id"), F.col("label").alias("family"))
-    chunks = families.groupBy("family").agg(F.ceil(F.count(F.lit(1)) / CHUNK).cast("int").alias("chunks"))
-    own = F.pmod(F.xxhash64("doc_id"), F.col("chunks")).cast("int")
-    task = F.when(F.col("chunks") == 1, F.pmod(F.xxhash64("family"), F.lit(bucket_count(documents)))).otherwise(F.col("family"))
-    dealt = (
-        opened.drop("bands")
-        .join(families.join(chunks, "family"), "doc_id")
-        .withColumn("chunk", own)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
-        .select(
-            "doc_id", "copies", "shingles", "family", "chunk",
-            F.struct(task.alias("task"), (F.col("chunks") == 1).alias("whole"), F.least("chunk", "other").alias("i"), F.greatest("chunk", "other").alias("j")).alias("pair"),
-        )
-    )
-
-    def join_groups(rows: pa.Table) -> pa.Table:
-        pair = rows.column("pair")[0].as_py()
-        ids, copies, family, chunk = (rows.column(c).to_numpy() for c in ("doc_id", "copies", "family", "chunk"))
-        order = np.lexsort((ids, family))
-        shingles = rows.column("shingles")
-        out = []
-        for part in np.split(order, np.flatnonzero(np.diff(family[order])) + 1):
-            sets = [np.frombuffer(shingles[int(i)].as_py(), U64) for i in part]
-            every = np.arange(len(part))
-            queries = members = every
-            if pair["i"] != pair["j"]:
-                queries, members = every[chunk[part] == pair["i"]], every[chunk[part] == pair["j"]]
-            if len(queries) and len(members):
-                out.append((ids[part], *linked_components(sets, ids[part], copies[part], queries, members, percent)))
-        none = np.zeros(0, np.int64)
-        columns = [np.concatenate(x) for x in zip(*out, strict=True)] if out else [none] * 3
-        return pa.table(dict(zip(("doc_id", "near", "links"), columns, strict=True)))
-
-    found = stored(dealt.groupBy("pair").applyInArrow(join_groups, "doc_id long, near long, links long"), "shingle-links")
-    joined = connected_components(found, "doc_id", "near")
-    counts = found.groupBy(F.col("doc_id").alias("leader")).agg(F.sum("links").alias("links"))
-    classes = classes.join(joined.select(F.col("id").alias("leader"), "label"), "leader", "left").join(counts, "leader", "left")
-    return sized.join(classes.drop("quarter"), same, "left").select(
-        "doc_id",
-        "n_shingles",
-        F.coalesce("label", "leader", "doc_id").alias("component_id"),
-        (F.coalesce("links", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1).alias("n_links"),
-    )
+    joined = connected_components(family_links(opened, families, percent), "doc_id", "near")
+    classes = classes.join(joined.select(F.col("id").alias("leader"), "label"), "leader", "left")
+    return sized.join(classes.drop("quarter"), same, "left").select("doc_id", "n_shingles", F.coalesce("label", "leader", "doc_id").alias("component_id"))
 
 
 def keep_one_of_each(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
