@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.plain import components, equal_texts, measures, shingles, without_earlier_passages
-from tidewater.llm.digest_merge import drop_repeated_texts, merge_runs, repeated_texts
+from tidewater.llm.digest_merge import drop_repeated_texts, merge_runs, repeated_texts, text_identity
 from tidewater.llm.group_join import keep_one_of_each, similar_documents
 from tidewater.llm.line_rules import judge_documents
 from tidewater.llm.passage_dedup import remove_earlier_passages
@@ -62,10 +62,18 @@ def test_repeated_rows_and_missing_ids_keep_one_row(spark):
     assert sorted(((r.doc_id, r.text) for r in drop_repeated_texts(frame).collect()), key=str) == [(1, "same"), (5, None), (None, "other")]
 
 
-def test_runs_merge_in_rounds(spark):
-    runs = spark.range(1000).select(F.lit("d").alias("digest"), F.lit(1).alias("n_bytes"), F.lit(1).alias("check"),
-                                    F.pmod("id", F.lit(70)).cast("int").alias("node"), (F.col("id") + 5).alias("keep_id"), F.lit(1).alias("group_size"))
-    assert [(r.keep_id, r.group_size) for r in merge_runs(runs, 70, fan_in=4).collect()] == [(5, 1000)]
+@pytest.mark.parametrize("nodes, fan_in", [(1, 16), (7, 2), (20, 3), (20, 16)])
+def test_sorted_runs_merge_in_rounds(spark, nodes, fan_in):
+    """A third of the rows has one text, which every node holds; some ids are missing."""
+    text = F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise((F.col("id") * 7 % 501).cast("string"))
+    keep_id = F.when(F.col("id") % 10 != 1, 5000 - F.col("id"))
+    rows = spark.range(3000, numPartitions=nodes).select(text.alias("text"), F.spark_partition_id().alias("node"), keep_id.alias("keep_id"))
+    runs = text_identity(rows, "text").withColumn("group_size", F.lit(1).cast("long")).drop("text")
+    merged = merge_runs(runs, nodes, fan_in).withColumn("part", F.spark_partition_id()).collect()
+    plain = runs.groupBy("digest").agg(F.min("keep_id"), F.count("*")).collect()
+    assert sorted((r.digest, r.keep_id, r.group_size) for r in merged) == sorted(map(tuple, plain))
+    assert [r.digest for r in sorted(merged, key=lambda r: r.node)] == sorted(r.digest for r in plain)
+    assert len({r.part for r in merged}) >= nodes / 2
 
 
 @pytest.mark.parametrize("common", [0, 3, 1000])

@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,19 +35,51 @@ def text_identity(df: DataFrame, text: str) -> DataFrame:
     )
 
 
-def merge_runs(runs: DataFrame, nodes: int, fan_in: int = 8) -> DataFrame:
-    """One row per text from the runs of ``nodes`` partitions: its smallest id and its number of rows.
-
-    In each round, ``fan_in`` neighbouring nodes hand their runs on, dealt out by digest, and
-    the merged run keeps the smallest id of each text. A text with any number of copies is thus
-    never more than ``fan_in`` rows for a task, and rounds grow with the logarithm of the nodes.
+def merge_equal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sorted rows with one row for each node and text: the first, which has the smallest id, with the number of documents of all."""
+    held = None  # the last text, which may go on in the next batch
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        rows = batch if held is None else pa.concat_batches([held, batch])
+        begins = np.ones(rows.num_rows, bool)
+        if rows.num_rows > 1:
+            same = [pc.equal(rows.column(c)[1:], rows.column(c)[:-1]).to_numpy(zero_copy_only=False) for c in ("node", *_KEY)]
+            begins[1:] = ~np.logical_and.reduce(same)
+        first = np.flatnonzero(begins)
+        sizes = np.add.reduceat(rows.column("group_size").to_numpy(), first)
+        merged = rows.take(pa.array(first))
+        merged = merged.set_column(merged.schema.get_field_index("group_size"), "group_size", pa.array(sizes, pa.int64()))
+        held = merged[-1:]
+        yield merged[:-1]
+    if held is not None:
+        yield held
+
+
+def merge_runs(runs: DataFrame, nodes: int, fan_in: int = 16) -> DataFrame:
+    """One row per text from the rows of ``nodes`` nodes: its smallest id and its number of documents.
+
+    ``runs`` has ``node`` (from 0), the identity of a text, ``keep_id`` and ``group_size``; a node's rows lie in one partition.
+    Each node sorts its rows into a run without repeats. Then nodes exchange parts of their runs in rounds, each with at most
+    ``fan_in - 1`` partners that are ever further away: a node gets the same range of digests from all of them and merges these
+    sorted parts into its next run. After as many rounds as the logarithm of ``nodes``, every node has one range of digests,
+    complete and in order. A text with any number of copies is never more than ``fan_in`` rows for a node after the first sort,
+    which may spill to disk.
     """
-    while True:
-        runs = runs.groupBy(*_KEY, "node").agg(F.min("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size"))
-        if nodes <= 1:
-            return runs.drop("node")
-        nodes = -(-nodes // fan_in)
-        runs = runs.withColumn("node", F.floor(F.col("node") / fan_in).cast("int"))
+    rounds = next(r for r in range(nodes + 1) if fan_in**r >= nodes)
+    radix = next(r for r in range(2, fan_in + 1) if r**rounds >= nodes)
+    size = radix**rounds
+    kind = runs.schema["keep_id"].dataType.simpleString()
+    runs = runs.select("node", *_KEY, "keep_id", "group_size")
+    digest_range = F.floor(F.conv(F.hex(F.substring("digest", 1, 4)), 16, 10).cast("long") * size / 2**32).cast("long")
+    for k in range(rounds + 1):
+        if k:
+            place = radix ** (k - 1)
+            own, wanted = (F.floor(n / place).cast("long") % radix for n in (F.col("node"), digest_range))
+            runs = runs.withColumn("node", (F.col("node") + (wanted - own) * place).cast("int")).repartitionById(size, F.col("node"))
+        in_order = runs.sortWithinPartitions("node", *_KEY, F.asc_nulls_last("keep_id"))
+        runs = in_order.mapInArrow(merge_equal, f"node int, digest binary, n_bytes int, check long, keep_id {kind}, group_size long")
+    return runs
 
 
 def repeated_texts(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -60,7 +97,7 @@ def repeated_texts(documents: DataFrame, doc_id: str = "doc_id", text: str = "te
     runs = marked.select(
         *_KEY, F.spark_partition_id().alias("node"), F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size")
     )
-    groups = merge_runs(runs, marked.rdd.getNumPartitions()).where("group_size > 1")
+    groups = merge_runs(runs, marked.rdd.getNumPartitions()).where("group_size > 1").drop("node")
     joined = marked.distinct().join(groups, _KEY, "left")
     keep = F.when(F.col("group_size").isNull(), F.col("doc_id")).otherwise(F.col("keep_id"))
     return joined.select(
