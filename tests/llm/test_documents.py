@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.plain import components, equal_texts, measures, shingles, without_earlier_passages
-from tidewater.llm.digest_merge import drop_repeated_texts, merge_runs, repeated_texts, text_identity
+from tidewater.llm.digest_merge import drop_repeated_texts, merge_equal, merge_runs, repeated_texts, text_identity
 from tidewater.llm.group_join import keep_one_of_each, similar_documents
 from tidewater.llm.line_rules import judge_documents
 from tidewater.llm.passage_dedup import remove_earlier_passages
@@ -62,6 +63,16 @@ def test_repeated_rows_and_missing_ids_keep_one_row(spark):
     assert sorted(((r.doc_id, r.text) for r in drop_repeated_texts(frame).collect()), key=str) == [(1, "same"), (5, None), (None, "other")]
 
 
+@pytest.mark.parametrize("size", [1, 2, 5, 100])
+def test_texts_go_on_across_batches(size):
+    fields = [("node", pa.int32()), ("digest", pa.binary()), ("n_bytes", pa.int32()), ("check", pa.int64()), ("keep_id", pa.int64()), ("group_size", pa.int64())]
+    schema = pa.schema([pa.field(name, kind, nullable=name == "keep_id") for name, kind in fields])
+    texts = [b"a"] * 7 + [b"b"] + [b"c"] * 3
+    rows = pa.RecordBatch.from_pylist([{"node": 0, "digest": d, "n_bytes": 1, "check": 2, "keep_id": k, "group_size": 2} for k, d in enumerate(texts)], schema)
+    merged = [r for batch in merge_equal(rows[k : k + size] for k in range(0, len(texts), size)) for r in batch.to_pylist()]
+    assert [(r["digest"], r["keep_id"], r["group_size"]) for r in merged] == [(b"a", 0, 14), (b"b", 7, 2), (b"c", 8, 6)]
+
+
 @pytest.mark.parametrize("nodes, fan_in", [(1, 16), (7, 2), (20, 3), (20, 16)])
 def test_sorted_runs_merge_in_rounds(spark, nodes, fan_in):
     """A third of the rows has one text, which every node holds; some ids are missing."""

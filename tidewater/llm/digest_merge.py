@@ -48,8 +48,8 @@ def merge_equal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             begins[1:] = ~np.logical_and.reduce(same)
         first = np.flatnonzero(begins)
         sizes = np.add.reduceat(rows.column("group_size").to_numpy(), first)
-        merged = rows.take(pa.array(first))
-        merged = merged.set_column(merged.schema.get_field_index("group_size"), "group_size", pa.array(sizes, pa.int64()))
+        columns = [pa.array(sizes, pa.int64()) if c == "group_size" else rows.column(c).take(pa.array(first)) for c in rows.schema.names]
+        merged = pa.RecordBatch.from_arrays(columns, schema=rows.schema)
         held = merged[-1:]
         yield merged[:-1]
     if held is not None:
