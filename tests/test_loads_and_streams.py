@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.compare import duck, rows
 from tidewater.operators.components import connected_components
 from tidewater.operators.sales import abandoned_carts
+from tidewater.plans import stream_jobs
 from tidewater.session import new_scratch_dir, work_root
 from tidewater.sinks.staging import StagingArea
 from tidewater.sinks.versioned import VersionedTable
@@ -47,6 +48,20 @@ def test_ticket_streams_lose_nothing_whatever_the_files_hold(spark, sf0001, new_
     assert sorted(rows(hourly.read()), key=str) == sorted(want, key=str)
 
 
+def stored_as_folders(spark, source, *tables):
+    """A source folder in which each table is a folder of several files."""
+    root = new_scratch_dir(spark, "folders-test")
+    for name in tables:
+        spark.read.parquet(f"{source}/{name}.parquet").repartition(3).write.parquet(f"{root}/{name}.parquet")
+    return root
+
+
+def test_purchases_stored_as_a_folder_of_files_are_kept_once(spark, sf0001):
+    root = stored_as_folders(spark, sf0001, "event_transactions")
+    purchases = spark.read.parquet(f"{sf0001}/event_transactions.parquet")
+    assert sorted(rows(stream_jobs.stream_event_transactions_dedupe(spark, root)), key=str) == sorted(rows(purchases.distinct()), key=str)
+
+
 def test_upsert_with_a_new_checkpoint_on_an_existing_target(spark, sf0001):
     root = new_scratch_dir(spark, "stream-test")
     checkouts = spark.read.parquet(f"{sf0001}/product_transactions.parquet")
