@@ -62,6 +62,14 @@ def test_purchases_stored_as_a_folder_of_files_are_kept_once(spark, sf0001):
     assert sorted(rows(stream_jobs.stream_event_transactions_dedupe(spark, root)), key=str) == sorted(rows(purchases.distinct()), key=str)
 
 
+def test_checkouts_stored_as_a_folder_of_files_reach_the_fact(spark, sf0001):
+    root = stored_as_folders(spark, sf0001, "product_transactions", "cart_items", "product_variants", "products")
+    sql = """SELECT t.id, t.user_id, v.product_id, p.category_id, t.tracsaction_date, c.quantity, t.total_amount, t.transaction_status, t.transaction_method
+        FROM product_transactions t JOIN cart_items c USING (cart_id) JOIN product_variants v ON c.product_variant_id = v.id JOIN products p ON v.product_id = p.id"""
+    want = [tuple(float(x) if hasattr(x, "as_tuple") else x for x in r) for r in duck(sf0001, sql)[0]]
+    assert sorted(rows(stream_jobs.stream_product_fact(spark, root)), key=str) == sorted(want, key=str)
+
+
 def test_upsert_with_a_new_checkpoint_on_an_existing_target(spark, sf0001):
     root = new_scratch_dir(spark, "stream-test")
     checkouts = spark.read.parquet(f"{sf0001}/product_transactions.parquet")
