@@ -70,6 +70,12 @@ def test_checkouts_stored_as_a_folder_of_files_reach_the_fact(spark, sf0001):
     assert sorted(rows(stream_jobs.stream_product_fact(spark, root)), key=str) == sorted(want, key=str)
 
 
+def test_purchases_stored_as_a_folder_of_files_are_counted_by_the_hour(spark, sf0001):
+    root = stored_as_folders(spark, sf0001, "event_transactions")
+    found = stream_jobs.stream_ticket_sales_hourly(spark, root)
+    assert sorted(rows(found), key=str) == sorted(rows(stream_jobs.stream_ticket_sales_hourly(spark, sf0001)), key=str) != []
+
+
 def test_upsert_with_a_new_checkpoint_on_an_existing_target(spark, sf0001):
     root = new_scratch_dir(spark, "stream-test")
     checkouts = spark.read.parquet(f"{sf0001}/product_transactions.parquet")
