@@ -76,6 +76,11 @@ def test_purchases_stored_as_a_folder_of_files_are_counted_by_the_hour(spark, sf
     assert sorted(rows(found), key=str) == sorted(rows(stream_jobs.stream_ticket_sales_hourly(spark, sf0001)), key=str) != []
 
 
+def test_checkouts_stored_as_a_folder_of_files_are_upserted(spark, sf0001):
+    root = stored_as_folders(spark, sf0001, "product_transactions")
+    assert stream_jobs.streaming_upsert(spark, root).count() == spark.read.parquet(f"{sf0001}/product_transactions.parquet").count() > 0
+
+
 def test_upsert_with_a_new_checkpoint_on_an_existing_target(spark, sf0001):
     root = new_scratch_dir(spark, "stream-test")
     checkouts = spark.read.parquet(f"{sf0001}/product_transactions.parquet")
