@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.predicates import change_filter, watermark_literal
 from tidewater.functions.text import email_norm, full_name, is_blank, normalized_status, phone_norm
+from tidewater.operators import sales
 from tidewater.operators.merge import MergeConflictError, changed_rows, merge_upsert, replace_groups
 from tidewater.session import new_scratch_dir
 from tidewater.sinks import fs
@@ -312,3 +313,17 @@ def test_user_history_chains_versions_of_a_hot_customer_like_a_lead_window(spark
     )
     assert len(got) == 3000 + 1 + 2 + 1 + 2
     assert got == expected
+
+
+def test_the_sales_cube_counts_buyers_without_copying_them_for_each_subtotal(spark):
+    cells = spark.sql("""select date(m) month, c channel, p province, u user_id, n, cast(a as decimal(26,2)) amount from values
+        ('2026-01-01', 'products', 'Bali', 1, 2L, 5), ('2026-02-01', 'products', 'Bali', 1, 1L, 1), ('2026-01-01', 'tickets', null, 1, 1L, 2),
+        ('2026-01-01', 'tickets', null, 2, 1L, 4), ('2026-01-01', 'tickets', null, null, 3L, null) t(m, c, p, u, n, a)""")
+    cube = sales._cube_by_buyer(cells)
+    assert "Expand" not in cube._jdf.queryExecution().executedPlan().toString()
+    found = {(str(r.month or ""), r.channel, r.province, r.month_total, r.channel_total, r.province_total): (r.sales, r.buyers, r.revenue) for r in cube.collect()}
+    assert found["", None, None, True, True, True] == (8, 2, 12)
+    assert found["", "products", "Bali", True, False, False] == (3, 1, 6)
+    assert found["2026-01-01", None, None, False, True, False] == (5, 2, 6)
+    assert found["2026-01-01", None, None, False, True, True] == (7, 2, 11)
+    assert len(found) == len(cube.collect())
