@@ -327,3 +327,12 @@ def test_the_sales_cube_counts_buyers_without_copying_them_for_each_subtotal(spa
     assert found["2026-01-01", None, None, False, True, False] == (5, 2, 6)
     assert found["2026-01-01", None, None, False, True, True] == (7, 2, 11)
     assert len(found) == len(cube.collect())
+
+
+def test_items_of_paid_carts_are_dealt_out_anew_before_repeats_are_dropped(spark):
+    checkouts = spark.createDataFrame([(1, "paid"), (1, " PAID"), (2, "expired"), (None, "paid")], "cart_id long, transaction_status string")
+    items = spark.createDataFrame([(1, 1, 7, 2), (1, 1, 7, 2), (1, 1, 7, 3), (None, 1, 7, 1), (2, 2, 7, 1), (3, None, 7, 1)], "id long, cart_id long, product_variant_id long, quantity int")
+    paid = sales.paid_cart_items(checkouts, items)
+    assert sorted(r.quantity for r in paid.collect()) == [1, 2, 3]
+    plan = paid._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Aggregate") < plan.index("Exchange hashpartitioning(id") < plan.index("Join")
