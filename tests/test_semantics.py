@@ -336,3 +336,12 @@ def test_items_of_paid_carts_are_dealt_out_anew_before_repeats_are_dropped(spark
     assert sorted(r.quantity for r in paid.collect()) == [1, 2, 3]
     plan = paid._jdf.queryExecution().executedPlan().toString()
     assert plan.index("Aggregate") < plan.index("Exchange hashpartitioning(id") < plan.index("Join")
+
+
+def test_top_products_count_repeated_items_once_and_deal_them_out_anew(spark):
+    checkouts = spark.createDataFrame([(1, "paid"), (2, "paid")], "cart_id long, transaction_status string")
+    items = spark.createDataFrame([(1, 1, 7, 2), (1, 1, 7, 2), (2, 2, 8, 3), (3, 2, 7, 0)], "id long, cart_id long, product_variant_id long, quantity int")
+    variants = spark.createDataFrame([(7, 70), (8, 80)], "id long, product_id long")
+    top = sales.top_products_by_units(checkouts, items, variants)
+    assert [tuple(r) for r in top.orderBy("rank").collect()] == [(1, 80, 3), (2, 70, 2)]
+    assert "Exchange hashpartitioning(id" in top._jdf.queryExecution().executedPlan().toString()
