@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 from tidewater.functions.predicates import change_filter, watermark_literal
 from tidewater.functions.text import email_norm, full_name, is_blank, normalized_status, phone_norm
 from tidewater.operators import sales
-from tidewater.operators.merge import MergeConflictError, changed_rows, merge_upsert, replace_groups
+from tidewater.operators.facts import PRODUCT_FACT_COLUMNS, TICKET_FACT_COLUMNS
+from tidewater.operators.merge import MergeConflictError, changed_keys, changed_rows, merge_upsert, replace_groups
+from tidewater.plans import refresh
 from tidewater.session import new_scratch_dir
 from tidewater.sinks import fs
 from tidewater.sinks.csv_transfer import read_csv_typed, write_csv
 from tidewater.sinks.loads import Warehouse, load_batch, staged_load
-from tidewater.sinks.staging import StagingArea
+from tidewater.sinks.staging import StagingArea, written_once
 from tidewater.sinks.versioned import VersionedTable
 
 W = datetime(2024, 1, 21)
@@ -345,3 +347,18 @@ def test_top_products_count_repeated_items_once_and_deal_them_out_anew(spark):
     top = sales.top_products_by_units(checkouts, items, variants)
     assert [tuple(r) for r in top.orderBy("rank").collect()] == [(1, 80, 3), (2, 70, 2)]
     assert "Exchange hashpartitioning(id" in top._jdf.queryExecution().executedPlan().toString()
+
+
+def test_changed_keys_are_found_by_shuffling_hashes_only(spark):
+    target = spark.range(100).selectExpr("id", "'old' AS v")
+    batch = spark.createDataFrame([(1, "old"), (3, "new"), (200, "old"), (None, "old")], "id long, v string")
+    found = changed_keys(target, batch, "id", True)
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert {tuple(r) for r in found.collect()} == {(3, True), (200, False), (None, False)}
+
+
+def test_only_facts_are_stored_again_before_they_are_loaded(spark, sf0001, monkeypatch):
+    stored = []
+    monkeypatch.setattr(refresh, "written_once", lambda rows: stored.append(rows.columns) or written_once(rows))
+    refresh.warehouse_refresh_job(spark, sf0001)
+    assert sorted(stored) == sorted([PRODUCT_FACT_COLUMNS, TICKET_FACT_COLUMNS])

@@ -154,9 +154,11 @@ def refresh_warehouse(
     outputs = build_outputs(extracts, source, lookups)
 
     def load(name: str, how: str, on_duplicate: str | None) -> str:
-        batch, remove = written_once(outputs[name])
+        # Facts are joined once and stored; the other batches only pick columns of what is staged already.
+        batch, remove = written_once(outputs[name]) if how == "replace_groups" else (outputs[name], None)
         load_batch(warehouse.table(name), batch, "id", how, on_duplicate or "error", _VERSION_ORDER)
-        remove()
+        if remove:
+            remove()
         if on_loaded is not None:
             on_loaded(name)
         return name
