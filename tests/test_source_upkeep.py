@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 
 from tests.compare import rows
 from tidewater.operators.facts import join_variant_products, product_sales_fact
+from tidewater.plans import fact_upkeep
 from tidewater.plans.fact_upkeep import keep_fact_current
 from tidewater.plans.profiles import column_profiles, profile_new_rows
 from tidewater.session import new_scratch_dir
@@ -76,6 +77,20 @@ def test_fact_follows_its_lookups(spark):
     assert len(fact.committed()) == versions
 
 
+def test_corrected_fact_rows_are_joined_once_and_stored_before_they_are_loaded(spark, monkeypatch):
+    time = "timestamp_ntz'2026-01-02 10:00:00'"
+    checkouts = spark.sql(f"select 1L as id, 1L as cart_id, 1L as user_id, {time} as tracsaction_date, 5.00 as total_amount, 'paid' as transaction_status, 'card' as transaction_method")
+    items = spark.createDataFrame([(1, 1, 10, 1)], "id long, cart_id long, product_variant_id long, quantity int")
+    variants, products = spark.createDataFrame([(10, 100)], "id long, product_id long"), spark.createDataFrame([(100, 1)], "id long, category_id long")
+    root = new_scratch_dir(spark, "upkeep-test")
+    fact, used = VersionedTable(spark, f"{root}/fact"), VersionedTable(spark, f"{root}/used")
+    load_batch(used, join_variant_products(variants, products.withColumn("category_id", F.lit(9).cast("long"))), key="variant_id")
+    plans = []
+    monkeypatch.setattr(fact_upkeep, "load_batch", lambda table, batch, *a, **b: plans.append(batch._jdf.queryExecution().optimizedPlan().toString()) or load_batch(table, batch, *a, **b))
+    keep_fact_current(fact, used, checkouts, items, variants, products, f"{root}/changes")
+    assert fact.read().count() == 1 and len(plans) == 2 and not any("Join" in plan for plan in plans)
+
+
 # A delivery made up for this test; most of its records are broken on purpose.
 DELIVERY = r'''id,name,day,note
 1,"a, ""b""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tidewater.operators.facts import join_transaction_cart_items, join_variant_products, product_sales_fact, sold_items
 from tidewater.sinks.loads import load_batch
+from tidewater.sinks.staging import written_once
 from tidewater.sinks.versioned import VersionedTable
 
 
@@ -33,13 +34,16 @@ def keep_fact_current(
     replaced together, and ``used`` is updated last, so a run that stopped can be repeated. Soft-deleted variants and
     products stay in their tables, so no fact row loses its lookup.
     """
-    now = join_variant_products(variants, products)
+    now, remove_now = written_once(join_variant_products(variants, products))
     changed = changed_variants(used.read(), now)
     items = cart_items.join(changed.select(F.col("variant_id").alias("product_variant_id")), "product_variant_id", "left_semi")
     sold_items(join_transaction_cart_items(checkouts, items), changed, "change").write.parquet(changes_to)
     rows = fact.spark.read.parquet(changes_to)
     if not rows.isEmpty():
         affected = checkouts.join(rows.select("id"), "id", "left_semi")
-        load_batch(fact, product_sales_fact(affected, cart_items, variants, products), how="replace_groups")
+        batch, remove_batch = written_once(product_sales_fact(affected, cart_items, variants, products))
+        load_batch(fact, batch, how="replace_groups")
+        remove_batch()
     load_batch(used, now, key="variant_id")
+    remove_now()
     return rows
