@@ -4,13 +4,16 @@ restarted, and the streams across restarts."""
 from __future__ import annotations
 
 import os
+import time
 from datetime import datetime
+from threading import Event
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import duck, rows
 from tidewater.plans import load_jobs, warehouse_jobs
+from tidewater.plans.parallel import run_concurrently
 from tidewater.plans.refresh import LOADED_TABLES, refresh_warehouse, warehouse_row_counts
 from tidewater.session import new_scratch_dir
 from tidewater.sinks.loads import Warehouse
@@ -72,6 +75,36 @@ def test_stopped_run_keeps_watermark_and_restart_equals_clean_run(spark, sf0001)
     assert _contents(warehouse) == _contents(clean)
 
 
+def test_run_that_stops_at_a_dimension_has_not_begun_the_facts(spark, sf0001):
+    warehouse, staging, store = _fresh(spark)
+    others_loaded = Event()
+
+    def stop(name):
+        if name == "event_locations":
+            others_loaded.set()
+        if name == "users":
+            others_loaded.wait(120)
+            time.sleep(2)  # time enough for the other thread to begin another load
+            raise _Stop(name)
+
+    with pytest.raises(_Stop):
+        refresh_warehouse(spark, ParquetSource(spark, sf0001), warehouse, staging, store, CLOCK, on_loaded=stop, parallelism=2)
+    assert {t for t in LOADED_TABLES if warehouse.table(t).exists()} == set(LOADED_TABLES) - {"product_transactions", "event_transactions"}
+
+
+def test_no_task_begins_after_a_failure():
+    begun = []
+
+    def fail():
+        time.sleep(0.01)  # until the caller waits
+        raise _Stop
+
+    for _ in range(50):
+        with pytest.raises(_Stop):
+            run_concurrently({"fails": fail, "next": lambda: begun.append(1)}, 1)
+    assert not begun
+
+
 def test_second_run_at_same_watermark_changes_nothing(spark, sf0001):
     source = ParquetSource(spark, sf0001)
     warehouse, staging, store = _fresh(spark)

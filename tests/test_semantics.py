@@ -15,7 +15,7 @@ from tidewater.operators.facts import PRODUCT_FACT_COLUMNS, TICKET_FACT_COLUMNS
 from tidewater.operators.merge import MergeConflictError, changed_keys, changed_rows, merge_upsert, replace_groups
 from tidewater.plans import refresh
 from tidewater.session import new_scratch_dir
-from tidewater.sinks import fs
+from tidewater.sinks import fs, loads
 from tidewater.sinks.csv_transfer import read_csv_typed, write_csv
 from tidewater.sinks.loads import Warehouse, load_batch, staged_load
 from tidewater.sinks.staging import StagingArea, written_once
@@ -357,6 +357,24 @@ def test_changed_keys_are_found_by_shuffling_hashes_only(spark):
     assert {tuple(r) for r in found.collect()} == {(3, True), (200, False), (None, False)}
 
 
+@pytest.mark.parametrize("how", [{"how": "replace_groups"}, {"on_duplicate": "replace"}])
+def test_batch_is_compared_by_key_only_in_ranges_that_differ(spark, monkeypatch, how):
+    table = VersionedTable(spark, new_scratch_dir(spark, "table"))
+    batch = spark.range(10_000).selectExpr("id", "nullif(id % 7, 0) AS v").unionByName(spark.sql("SELECT 5L AS id, 1L AS v"))
+    load_batch(table, batch, **how)
+    compared = []
+    monkeypatch.setattr(loads, "changed_keys", lambda before, rows, *a: compared.append((before.count(), rows.count())) or changed_keys(before, rows, *a))
+    assert not load_batch(table, batch, **how)
+    edited = batch.withColumn("v", F.when(F.col("id") == 9_000, -1).otherwise(F.col("v")))
+    assert load_batch(table, edited, **how)
+    size = table.key_ranges().size
+    assert size < 1_000 and compared == [(0, 0), (size, size)]
+    assert table.read().exceptAll(edited).isEmpty() and table.read().count() == 10_001
+    keyless = spark.sql("SELECT cast(null AS long) AS id, 3L AS v")
+    assert load_batch(table, keyless, **how) and load_batch(table, keyless, **how)
+    assert table.read().where("id IS NULL").count() == (1 if "how" in how else 2)
+
+
 def test_only_facts_are_stored_again_before_they_are_loaded(spark, sf0001, monkeypatch):
     stored = []
     monkeypatch.setattr(refresh, "written_once", lambda rows: stored.append(rows.columns) or written_once(rows))

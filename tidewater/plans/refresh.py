@@ -11,7 +11,8 @@ Order of a run:
 4. shape dimensions from the staged extracts and build the facts from the staged checkouts
    and purchases joined to the *whole* lookup tables (``lookups="full"``), so a new sale of an
    unchanged variant is not lost; ``lookups="extracted"`` joins the extracts instead;
-5. merge dimensions and copied tables by id, and replace fact rows per transaction id;
+5. merge dimensions and copied tables by id, and then replace fact rows per transaction id, so
+   that no sale is loaded before the rows it refers to;
 6. store the run's clock as the new watermark, only after every load has succeeded.
 
 A run that stops early leaves the watermark where it was, so the next run redoes the same
@@ -125,9 +126,9 @@ def refresh_warehouse(
     the stored watermark when every load has succeeded. ``on_loaded`` is called with each
     table name right after its load (for progress reporting).
 
-    Tables are independent, so up to ``parallelism`` stagings (and then loads) are submitted
-    at once; Spark shares the cluster between them. When one fails, loads not yet started are
-    cancelled, the error is raised and the watermark stays.
+    Up to ``parallelism`` stagings, then loads of dimensions and copies, then loads of facts are
+    submitted at once; Spark shares the cluster between them. When one fails, loads not yet
+    started are cancelled, the error is raised and the watermark stays.
     """
     require_valid_sources(source, list(SOURCE_TABLES))
     watermark = resolve_watermark(store, clock, lookback)
@@ -163,10 +164,10 @@ def refresh_warehouse(
             on_loaded(name)
         return name
 
-    done = run_concurrently(
-        {name: (lambda n=name, h=how, d=dup: load(n, h, d)) for name, how, dup in LOADS if name in outputs},
-        parallelism,
-    )
+    done: dict[str, object] = {}
+    for facts_turn in (False, True):
+        tables = [load_of for load_of in LOADS if load_of[0] in outputs and (load_of[1] == "replace_groups") == facts_turn]
+        done |= run_concurrently({name: (lambda n=name, h=how, d=dup: load(n, h, d)) for name, how, dup in tables}, parallelism)
     store.write(clock)
     for batch in staged.values():
         batch.clear()
